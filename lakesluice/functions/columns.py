@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly ``value`` computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters will use.
+
+    Catalyst pushes a filter below a projection by copying the expression into it, which repeats the
+    work. It never pushes one below the generator that makes the column.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

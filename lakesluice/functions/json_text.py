@@ -17,9 +17,11 @@ from lakesluice.functions.text import is_blank, skip_white_space
 MALFORMED = "malformed"
 MISTYPED = "mistyped"
 
+# Further options for Spark's JSON parser.
+Options = Mapping[str, str] | None
+
 # Spark copies an object's text into this field when anything in it fails to parse.
 _REJECTED = "_rejected_text"
-_REJECTED_FIELD = T.StructField(_REJECTED, T.StringType())
 _OPTIONS = {
     "columnNameOfCorruptRecord": _REJECTED,
     "allowNonNumericNumbers": "false",
@@ -42,39 +44,56 @@ _ACCEPTED_TYPES = (
 
 def starts_with_object(text: Column) -> Column:
     """Whether the text starts with a complete JSON object. No value is converted to find out."""
-    parsed = F.from_json(text, T.StructType([_REJECTED_FIELD]), _OPTIONS)
-    return ~is_blank(text) & parsed[_REJECTED].isNull()
+    not_rejected = F.expr(f"named_struct('{_REJECTED}', CAST(NULL AS STRING))")
+    return read_object(text, T.StructType()).eqNullSafe(not_rejected)
 
 
 def json_objects(text: Column) -> Column:
-    """The text of each object in a payload; none for a malformed one."""
-    return F.filter(_elements(text), starts_with_object)
+    """The text of each object in a payload; null if it is blank or malformed."""
+    return F.when(starts_with_object(text), F.array(text)).otherwise(_array_elements(text))
 
 
 def is_malformed(text: Column) -> Column:
-    return ~(is_blank(text) | _is_array_of_objects(text) | starts_with_object(text))
+    return ~(starts_with_object(text) | is_blank(text) | _is_array_of_objects(text))
 
 
 def json_row_count(text: Column) -> Column:
-    return F.size(_elements(text))
+    """How many rows :func:`json_rows` gives. Only arrays need parsing to tell."""
+    elements = F.when(_is_array_of_objects(text), F.json_array_length(text))
+    return F.when(is_blank(text), 0).otherwise(F.coalesce(elements, F.lit(1)))
 
 
-def json_rows(
-    text: Column, schema: T.StructType, options: Mapping[str, str] | None = None
-) -> Column:
-    """A payload's rows, as an array of ``struct<fields, fault>``.
+def read_object(text: Column, schema: T.StructType, options: Options = None) -> Column:
+    """Spark's own reading of the text as one object, which :func:`json_rows` then completes."""
+    flagged_schema = T.StructType([*schema, T.StructField(_REJECTED, T.StringType())])
+    return F.from_json(text, flagged_schema, {**_OPTIONS, **(options or {})})
+
+
+def json_rows(reading: Column, schema: T.StructType, options: Options = None) -> Column:
+    """A payload's rows as an array of ``struct<fields, fault>``, given its :func:`read_object`.
 
     A malformed payload gives one row without fields. A value of the wrong type nulls only its own
-    field, and makes the row's fault ``mistyped``. ``options`` go to Spark's JSON parser.
+    field, and makes the row's fault ``mistyped``. A blank payload gives null.
 
-    A clean object is parsed once. Only those that Spark flags get a closer look.
+    A clean object is done after that one reading. Only what Spark rejected is parsed again.
     """
-    options = {**_OPTIONS, **(options or {})}
-    flagged_schema = T.StructType([*schema, _REJECTED_FIELD])
-    parsed = F.transform(_elements(text), lambda one: F.from_json(one, flagged_schema, options))
+    text = reading[_REJECTED]
+    elements = F.transform(_array_elements(text), lambda one: read_object(one, schema, options))
     if any(isinstance(leaf, T.DecimalType) for leaf in _leaf_types(schema)):
-        parsed = _with_exact_decimals(parsed, text, schema, options)
-    return F.transform(parsed, lambda one: _row(one, schema))
+        elements = _with_exact_decimals(elements, text, schema, options)
+    reviewed = F.transform(F.coalesce(elements, F.array(reading)), lambda one: json_row(one, schema))
+    clean = F.array(_fields_and_fault(reading, F.lit(None)))
+    return F.when(text.isNotNull(), reviewed).when(reading.isNotNull(), clean)
+
+
+def json_row(reading: Column, schema: T.StructType) -> Column:
+    """The ``struct<fields, fault>`` of a text that is no array, given its :func:`read_object`."""
+    text = reading[_REJECTED]
+    return (
+        F.when(text.isNull(), _fields_and_fault(reading, F.lit(None)))
+        .when(starts_with_object(text), _mistyped_row(reading, schema))
+        .otherwise(_fields_and_fault(F.lit(None), F.lit(MALFORMED)))
+    )
 
 
 def outline(object_text: Column) -> Column:
@@ -139,34 +158,19 @@ def _is_array_of_objects(text: Column) -> Column:
     return skip_white_space(text).startswith("[") & all_objects
 
 
-def _elements(text: Column) -> Column:
-    """One text for each row that the payload gives. A malformed payload is its own element."""
-    return (
-        F.when(is_blank(text), F.array())
-        .when(_is_array_of_objects(text), F.from_json(text, T.ArrayType(T.StringType()), _OPTIONS))
-        .otherwise(F.array(text))
-    )
+def _array_elements(text: Column) -> Column:
+    return F.when(_is_array_of_objects(text), F.from_json(text, "array<string>", _OPTIONS))
 
 
 def _with_exact_decimals(
-    parsed: Column, text: Column, schema: T.StructType, options: Mapping[str, str]
+    elements: Column, text: Column, schema: T.StructType, options: Options
 ) -> Column:
     """Splitting an array passes its fractions through doubles, so take them from the whole text."""
-    exact = F.from_json(text, T.ArrayType(schema), options)
-    flagged = F.zip_with(exact, parsed, lambda row, one: row.withField(_REJECTED, one[_REJECTED]))
-    return F.when(_is_array_of_objects(text), flagged).otherwise(parsed)
-
-
-def _row(parsed: Column, schema: T.StructType) -> Column:
-    rejected = parsed[_REJECTED]
-    return (
-        F.when(rejected.isNull(), _fields_and_fault(parsed, F.lit(None)))
-        .when(~starts_with_object(rejected), _fields_and_fault(F.lit(None), F.lit(MALFORMED)))
-        .otherwise(_mistyped_row(parsed, schema))
-    )
+    exact = F.from_json(text, T.ArrayType(schema), {**_OPTIONS, **(options or {})})
+    return F.zip_with(elements, exact, lambda one, row: row.withField(_REJECTED, one[_REJECTED]))
 
 
-def _mistyped_row(parsed: Column, schema: T.StructType) -> Column:
+def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
     """Judge each field by its last value, where Spark keeps and flags any of a repeated name's."""
     typed = [field for field in schema if not isinstance(field.dataType, T.StringType)]
     may_fail_inside = any(
@@ -176,7 +180,7 @@ def _mistyped_row(parsed: Column, schema: T.StructType) -> Column:
     )
 
     def judged(last: Column) -> Column:
-        values = {name: parsed[name] for name in (*schema.names, _REJECTED)}
+        values = {name: reading[name] for name in (*schema.names, _REJECTED)}
         for field in typed:
             fitting = fits(json_type(last[field.name]), field.dataType)
             values[field.name] = F.when(fitting, values[field.name])
@@ -184,7 +188,7 @@ def _mistyped_row(parsed: Column, schema: T.StructType) -> Column:
         fields = F.struct(*(value.alias(name) for name, value in values.items()))
         return _fields_and_fault(fields, F.when(lost | F.lit(may_fail_inside), MISTYPED))
 
-    return using(value_outlines(parsed[_REJECTED], [field.name for field in typed]), judged)
+    return using(value_outlines(reading[_REJECTED], [field.name for field in typed]), judged)
 
 
 def _fields_and_fault(fields: Column, fault: Column) -> Column:

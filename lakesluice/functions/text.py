@@ -24,6 +24,19 @@ def decode(payload: Column, charset: str = UTF_8) -> Column:
     return F.decode(payload, charset)
 
 
+def decode_for_json(payload: Column, charset: str = UTF_8) -> Column:
+    """Text that Spark's JSON parser reads just as it would read :func:`decode`, but sooner.
+
+    That parser replaces invalid UTF-8 itself, so most payloads need no pass to check them first.
+    It differs only on encoded surrogates, which all start with the byte ED.
+    """
+    if not is_utf8(charset):
+        return decode(payload, charset)
+    unchecked = payload.cast("string")
+    may_hold_surrogate = unchecked.contains(F.lit(b"\xed").cast("string"))
+    return F.when(may_hold_surrogate, decode(payload)).otherwise(unchecked)
+
+
 def is_valid_utf8(payload: Column) -> Column:
     return F.is_valid_utf8(payload.cast("string"))
 

@@ -11,7 +11,7 @@ from lakesluice.maintenance.rewrite import RewriteConflict, finish_rewrites, rep
 from lakesluice.reports.files import describe_folders
 from lakesluice.sinks.dataset import Dataset, FolderValues
 
-# Rows are dealt to files by a hash, so files are planned a little below their limit.
+# Each task deals out its own rows, so files differ a little and are planned below their limit.
 _PLANNED_FILL = 0.95
 
 
@@ -65,7 +65,8 @@ def _deal_to_files(
 ) -> DataFrame:
     """Give each planned file a task of its own, so a crowded folder is written by many tasks.
 
-    A row's file depends on where it was read, not on its values, so repeated rows spread out too.
+    Rows go to their folder's files in turn, so repeated rows spread out like any others. A row's
+    turn is its place in the files being scanned, which is the same when a task is run again.
     """
     entries, tasks = [], 0
     for values, files in planned_files.items():
@@ -73,6 +74,7 @@ def _deal_to_files(
         tasks += files
     types = {"_folder": pa.list_(pa.string()), "_first_task": pa.int32(), "_files": pa.int32()}
     plan = rows.sparkSession.createDataFrame(pa.Table.from_pylist(entries, pa.schema(types)))
-    placed = rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
+    first_turn = F.hash(F.spark_partition_id())
+    placed = rows.withColumn("_place", F.monotonically_increasing_id() + first_turn)
     task = F.col("_first_task") + F.pmod("_place", "_files").cast("int")
     return placed.join(plan, F.array(*dataset.folders) == plan["_folder"]).repartitionById(tasks, task)

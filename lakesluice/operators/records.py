@@ -1,6 +1,6 @@
 """From raw payloads to typed rows. No shuffle and no Python, on batches and streams alike."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,16 @@ from pyspark.sql.types import StructType
 
 from lakesluice.errors import JobRefused
 from lakesluice.formats import CSV, INPUT_FORMATS, JSON, require_flat, require_format
-from lakesluice.functions.columns import quoted
+from lakesluice.functions.columns import computed_once, quoted
 from lakesluice.functions.csv_text import csv_cells, csv_fault, csv_fields
-from lakesluice.functions.json_text import json_objects, json_row_count, json_rows
-from lakesluice.functions.text import UTF_8, decode, is_blank, is_valid_utf8
+from lakesluice.functions.json_text import (
+    Options,
+    json_objects,
+    json_row_count,
+    json_rows,
+    read_object,
+)
+from lakesluice.functions.text import UTF_8, decode, decode_for_json, is_blank, is_valid_utf8
 
 
 def with_text(records: DataFrame, charset: str = UTF_8) -> DataFrame:
@@ -38,7 +44,7 @@ def parse_records(
     *,
     keep: Sequence[str] = (),
     charset: str = UTF_8,
-    json_options: Mapping[str, str] | None = None,
+    json_options: Options = None,
 ) -> DataFrame:
     """Parse the ``payload`` column into the columns of ``keep``, then the fields of ``schema``.
 
@@ -56,7 +62,7 @@ def parse_records(
     texts = with_text(records, charset)
     if input_format == CSV:
         return _parse_csv(texts, schema, keep)
-    return _parse_json(texts, schema, keep, json_options)
+    return _parse_json(texts, schema, keep, charset, json_options)
 
 
 def with_row_count(records: DataFrame, input_format: str = JSON) -> DataFrame:
@@ -82,17 +88,17 @@ def require_distinct(schema: StructType, added: Sequence[str], reason: str) -> N
 
 
 def _parse_json(
-    texts: DataFrame, schema: StructType, keep: Sequence[str], options: Mapping[str, str] | None
+    texts: DataFrame, schema: StructType, keep: Sequence[str], charset: str, options: Options
 ) -> DataFrame:
-    # A plain explode would make Catalyst add a filter on "_rows" that parses every payload again.
-    rows = (
-        texts.withColumn("_rows", json_rows(F.col("text"), schema, options))
-        .withColumn("record_fault", F.array_max("_rows.fault"))
-        .select("*", F.posexplode_outer("_rows").alias("element_index", "_row"))
-        .where("element_index IS NOT NULL")
-    )
+    text = decode_for_json(F.col("payload"), charset)
+    read = texts.withColumn("_reading", read_object(text, schema, options))
+    rows = json_rows(F.col("_reading"), schema, options)
+    if "record_fault" in keep:
+        read = computed_once(read, "_rows", rows)
+        read, rows = read.withColumn("record_fault", F.array_max("_rows.fault")), F.col("_rows")
+    exploded = read.select("*", F.posexplode(rows).alias("element_index", "_row"))
     kept = ("_row.fault" if name == "fault" else quoted(name) for name in keep)
-    return rows.selectExpr(*kept, *(f"_row.fields.{quoted(name)}" for name in schema.names))
+    return exploded.selectExpr(*kept, *(f"_row.fields.{quoted(name)}" for name in schema.names))
 
 
 def _parse_csv(texts: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:

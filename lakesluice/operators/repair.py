@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 from lakesluice.functions.columns import all_of
 from lakesluice.functions.json_text import (
     json_objects,
+    json_row,
     json_rows,
     json_type,
+    read_object,
     starts_with_object,
     value_outlines,
     value_texts,
@@ -18,6 +20,8 @@ from lakesluice.functions.json_text import (
 from lakesluice.functions.text import LATIN_1, decode, is_blank, is_valid_utf8
 from lakesluice.operators.records import with_text
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
 
 def recover_rows(
     records: DataFrame, schema: T.StructType, record_id: Sequence[str], lenient: Collection[str]
@@ -33,23 +37,23 @@ def recover_rows(
     """
     payload, text = F.col("payload"), F.col("text")
     is_utf8 = is_valid_utf8(payload)
-    mended = F.regexp_replace(
-        F.when(is_utf8, text).otherwise(decode(payload, LATIN_1)), r"\A﻿", ""
-    )
+    redecoded = F.when(is_utf8, text).otherwise(decode(payload, LATIN_1))
+    mended = F.regexp_replace(redecoded, _BYTE_ORDER_MARK, "")
     is_suspect = ~is_utf8 | text.contains("\n") | F.array_max("normal.fault").isNotNull()
     objects = (
         with_text(records)
-        .withColumn("normal", json_rows(text, schema))
+        .withColumn("reading", read_object(text, schema))
+        .withColumn("normal", json_rows(F.col("reading"), schema))
         .withColumn("mended", F.when(is_suspect, mended))
         .select("*", F.posexplode(_objects(F.col("mended"))).alias("element_index", "object"))
     )
 
     found = F.col("object")
-    readings = objects.select(
+    readings = objects.withColumn("reading", read_object(found, schema)).select(
         *record_id,
         "element_index",
         F.get("normal", F.col("element_index")).alias("normal"),
-        json_rows(found, schema)[0]["fields"].alias("strict"),
+        json_row(F.col("reading"), schema)["fields"].alias("strict"),
         value_texts(found, list(lenient)).alias("texts"),
         value_outlines(found, list(lenient)).alias("outlines"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesluice.functions.columns import computed_once
 from lakesluice.functions.times import date_from_parts, event_time
 from lakesluice.operators.folders import DATE_FOLDERS
 from lakesluice.operators.records import parse_records
@@ -12,9 +13,8 @@ from lakesluice.schemas import INGEST_FOLDERS, REQUEST, only
 def timed_requests(records: DataFrame, *fields: str) -> DataFrame:
     """The JSON request logs that have an event time: ``arrival_ts``, ``event_ts`` and ``fields``."""
     logs = parse_records(records, only(REQUEST, "timeStamp", *fields), keep=["arrival_ts"])
-    # A filter on a projected column would be pushed below it and parse each time twice.
-    parsed_once = F.explode(F.array(event_time(F.col("timeStamp")))).alias("event_ts")
-    return logs.select("arrival_ts", parsed_once, *fields).where("event_ts IS NOT NULL")
+    timed = computed_once(logs, "event_ts", event_time(F.col("timeStamp")))
+    return timed.where("event_ts IS NOT NULL").select("arrival_ts", "event_ts", *fields)
 
 
 def ingest_date() -> Column:

@@ -12,13 +12,14 @@ from lakesluice.operators.folders import DATE_FOLDERS, with_date_folders
 from lakesluice.operators.records import parse_records
 from lakesluice.schemas import FLAT_REQUEST, PRODUCT, RECORD_ID, REQUEST, only
 from lakesluice.sinks.dataset import Dataset
-from lakesluice.sources.streams import union_streams
+from lakesluice.sources.streams import read_capture, union_streams
 from lakesluice.sources.tables import (
     PRODUCT_STREAM,
     REQUEST_CSV_STREAM,
     REQUEST_STREAM,
     STREAM_FORMATS,
     stream_table,
+    table_path,
 )
 from lakesluice.storage import new_work_folder
 from lakesluice.streaming.fan_out import land_in_formats
@@ -41,7 +42,7 @@ def stream_scan(
     payload_column: str = "payload",
 ) -> DataFrame:
     """Archive a stream's records undecoded by arrival date, before the stream forgets them."""
-    records = stream_table(spark, data_dir, stream, payload_column=payload_column)
+    records = read_capture(spark, table_path(data_dir, stream), payload_column=payload_column)
     records = records.select(*RECORD_ID, "partition_key", "arrival_ts", "payload")
     return archive_records(records, path or new_work_folder(spark, "archive")).drain()
 

@@ -1,9 +1,19 @@
-"""Preset schemas for request logs and product documents."""
+"""Preset schemas for captured records, request logs and product documents."""
 
 from pyspark.sql import types as T
 
 from lakesluice.operators.inference import schema_from_sample
 
+# A captured record: one delivery of a payload by a shard.
+RECORD = T.StructType(
+    [
+        T.StructField("sequence_number", T.LongType()),
+        T.StructField("shard_id", T.StringType()),
+        T.StructField("partition_key", T.StringType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("payload", T.BinaryType()),
+    ]
+)
 RECORD_ID = ("shard_id", "sequence_number")
 ROW_ID = (*RECORD_ID, "element_index")
 

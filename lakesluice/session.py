@@ -4,17 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Python call sites are otherwise recorded for every column expression, which slows planning.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without Hadoop's native library, the default checkpoint manager forks a process for each rename.
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Local files are cheap to open, so even small inputs are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Without Hadoop's native library, the default manager forks a process for each rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"

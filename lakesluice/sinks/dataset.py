@@ -31,7 +31,7 @@ _TEXT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_CSV_DIALECT = {"header": "false", "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {"header": "false", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     PARQUET: {"compression": "snappy"},
     JSON: {**_TEXT_TIMES, "compression": "none", "ignoreNullFields": "true"},

@@ -1,12 +1,16 @@
 """A data folder: one ``NAME.parquet`` file or folder per table or captured stream."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesluice.errors import JobRefused
 from lakesluice.formats import CSV, JSON
-from lakesluice.sources.streams import read_capture
+from lakesluice.schemas import RECORD
+from lakesluice.sources.streams import stream_files
+from lakesluice.storage import Location
 
 REQUEST_STREAM = "request_stream"
 REQUEST_CSV_STREAM = "request_csv_stream"
@@ -16,12 +20,18 @@ LANDED_REQUESTS = "landed_requests"
 STREAM_FORMATS = {REQUEST_STREAM: JSON, REQUEST_CSV_STREAM: CSV, PRODUCT_STREAM: JSON}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(RECORD) if name in STREAM_FORMATS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    return read_capture(spark, f"{data_dir}/{name}.parquet", **options)
+    """A captured stream from its oldest record. ``options`` go to Spark's file source."""
+    return stream_files(spark, table_path(data_dir, name), RECORD, **options)
 
 
 @dataclass(frozen=True)
@@ -34,6 +44,12 @@ class CapturedStreams:
     data_dir: str
     names: tuple[str, ...] = tuple(STREAM_FORMATS)
 
+    @classmethod
+    def found_in(cls, spark: SparkSession, data_dir: str) -> CapturedStreams:
+        """Take every table in the folder for a captured stream."""
+        entries = Location(spark, data_dir).glob("*.parquet")
+        return cls(data_dir, tuple(entry.removesuffix(".parquet") for entry in entries))
+
     def __call__(self, spark: SparkSession, stream_name: str, region: str, role: str) -> DataFrame:
         if stream_name not in self.names:
             raise JobRefused("unknown_stream", f"{stream_name!r} is not one of {self.names}")

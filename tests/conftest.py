@@ -15,7 +15,14 @@ _DATA_SETS = os.environ.get("TEST_DATA_SETS", "handmade,sf0.001").split(",")
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with a half-hour offset and summer time, which must change no result."""
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.driver.memory": "3g"}
+    settings = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.memory": "3g",
+        # The tests run many tiny jobs, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
+        ),
+    }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
