@@ -21,7 +21,7 @@ MISTYPED = "mistyped"
 Options = Mapping[str, str] | None
 
 # Spark copies an object's text into this field when anything in it fails to parse.
-_REJECTED = "_rejected_text"
+_REJECTED = "_lakesluice_rejected_text"
 _OPTIONS = {
     "columnNameOfCorruptRecord": _REJECTED,
     "allowNonNumericNumbers": "false",
@@ -81,7 +81,8 @@ def json_rows(reading: Column, schema: T.StructType, options: Options = None) ->
     elements = F.transform(_array_elements(text), lambda one: read_object(one, schema, options))
     if any(isinstance(leaf, T.DecimalType) for leaf in _leaf_types(schema)):
         elements = _with_exact_decimals(elements, text, schema, options)
-    reviewed = F.transform(F.coalesce(elements, F.array(reading)), lambda one: json_row(one, schema))
+    readings = F.coalesce(elements, F.array(reading))
+    reviewed = F.transform(readings, lambda one: json_row(one, schema))
     clean = F.array(_fields_and_fault(reading, F.lit(None)))
     return F.when(text.isNotNull(), reviewed).when(reading.isNotNull(), clean)
 

@@ -66,6 +66,11 @@ def period_start(instant: Column, period: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) - period_offset(instant, period))
 
 
+def shifted(instant: Column, span: timedelta) -> Column:
+    """The instant exactly ``span`` later. Adding an interval would follow summer time instead."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def micros_between(earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

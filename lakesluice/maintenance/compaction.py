@@ -77,4 +77,5 @@ def _deal_to_files(
     first_turn = F.hash(F.spark_partition_id())
     placed = rows.withColumn("_place", F.monotonically_increasing_id() + first_turn)
     task = F.col("_first_task") + F.pmod("_place", "_files").cast("int")
-    return placed.join(plan, F.array(*dataset.folders) == plan["_folder"]).repartitionById(tasks, task)
+    planned = placed.join(plan, F.array(*dataset.folders) == plan["_folder"])
+    return planned.repartitionById(tasks, task)

@@ -98,5 +98,18 @@ def describe_stream(records: DataFrame) -> DataFrame:
         .select("field_name", F.inline(F.array(describe("examples"))))
         .where(F.col("data_type").isNotNull())
     )
+    # By now there is one row per field of the schema, so one task can number them.
     position = F.row_number().over(Window.orderBy("field_name"))
     return fields.select(position.alias("position"), "*")
+
+
+def sample_for_stream(records: DataFrame) -> DataFrame:
+    """One row with a ``record_sample`` under which no value in ``records`` is dropped or nulled."""
+    quoted_name = F.regexp_extract(F.to_json(F.array("field_name")), r"(?s)\A\[(.*)\]\z", 1)
+    entry = F.concat(quoted_name, F.lit(": "), "example")
+    fields = describe_stream(records).select(F.struct("position", entry.alias("entry")).alias("f"))
+    entries = F.sort_array(F.collect_list("f"))["entry"]
+    return fields.agg(
+        F.count("*").alias("fields"),
+        F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")).alias("record_sample"),
+    )

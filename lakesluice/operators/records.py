@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,6 +79,17 @@ def explode_objects(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_text(records).select(*keep, objects.alias("object_text"))
 
 
+def message_digest() -> Column:
+    """32 bytes that are equal for records with the same partition key and the same payload."""
+
+    def sha256(value: Column | str) -> Column:
+        return F.unhex(F.sha2(value, 256))
+
+    # Hashing the key first gives it a fixed length, so key and payload cannot run into each other.
+    parts = (F.coalesce(part, F.lit(b"")) for part in (sha256("partition_key"), "payload"))
+    return sha256(F.concat(*parts))
+
+
 def require_distinct(schema: StructType, added: Sequence[str], reason: str) -> None:
     """Refuse to add columns whose names the schema has in any case, since one would be lost."""
     taken = {name.lower() for name in added}

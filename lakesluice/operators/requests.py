@@ -11,7 +11,7 @@ from lakesluice.schemas import INGEST_FOLDERS, REQUEST, only
 
 
 def timed_requests(records: DataFrame, *fields: str) -> DataFrame:
-    """The JSON request logs that have an event time: ``arrival_ts``, ``event_ts`` and ``fields``."""
+    """The JSON request logs with an event time: ``arrival_ts``, ``event_ts`` and ``fields``."""
     logs = parse_records(records, only(REQUEST, "timeStamp", *fields), keep=["arrival_ts"])
     timed = computed_once(logs, "event_ts", event_time(F.col("timeStamp")))
     return timed.where("event_ts IS NOT NULL").select("arrival_ts", "event_ts", *fields)

@@ -70,4 +70,5 @@ def with_running(
         total.merge(F.col(f"own.{name}"), F.col(f"carried.{name}")).alias(name)
         for name, total in totals.items()
     )
-    return own.join(carried, same_slice, "left").select(*(f"own.{c}" for c in rows.columns), *merged)
+    kept = (f"own.{name}" for name in rows.columns)
+    return own.join(carried, same_slice, "left").select(*kept, *merged)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesluice.operators.running import running_count, with_running
@@ -25,8 +25,8 @@ def shard_ancestors(shards: DataFrame) -> DataFrame:
         listed, ["stream_name", "ancestor_id"], "left_semi"
     )
     work_path = new_work_folder(shards.sparkSession, "shard-ancestors")
-    reach = longest = 1
-    while longest == reach:
+    reach = 1
+    while True:
         lower = chains.where(F.col("links") == reach).selectExpr(*_SHARD, "ancestor_id AS via")
         upper = chains.withColumnRenamed("shard_id", "via")
         joined = lower.join(upper, ["stream_name", "via"]).drop("via")
@@ -36,11 +36,9 @@ def shard_ancestors(shards: DataFrame) -> DataFrame:
             .agg(F.max("links").alias("links"))
         )
         reach *= 2
-        depth = Observation()
-        observed = extended.observe(depth, F.max("links").alias("longest"))
-        chains = materialize(observed, f"{work_path}/{reach}")
-        longest = depth.get.get("longest")
-    return chains
+        chains = materialize(extended, f"{work_path}/{reach}")
+        if chains.where(F.col("links") == reach).isEmpty():
+            return chains
 
 
 def describe_lineage(shards: DataFrame, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,11 +77,11 @@ def order_by_key(records: DataFrame, shards: DataFrame) -> DataFrame:
     ``shards`` are those of the records' stream. A key moves only from a shard to its children, so
     the shard's generation orders records across shards, and the sequence number within one.
     """
-    generations = shard_ancestors(shards).groupBy("shard_id").agg(F.max("links").alias("generation"))
+    depths = shard_ancestors(shards).groupBy("shard_id").agg(F.max("links").alias("generation"))
     work_path = new_work_folder(records.sparkSession, "key-order")
     # As a table, the generations have a known size. Spark broadcasts them while that is small,
     # and otherwise splits the join's tasks for a hot shard.
-    generations = materialize(generations, f"{work_path}/generations")
+    generations = materialize(depths, f"{work_path}/generations")
     placed = (
         records.select(*RECORD_ID, "partition_key")
         .distinct()

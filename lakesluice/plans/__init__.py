@@ -1,9 +1,9 @@
 """Ready-made jobs over a data folder, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds one ``NAME.parquet`` per table or captured stream. A job that writes takes an
-optional ``path``, and otherwise uses a new folder under ``spark.checkpoint.dir``; it returns what it
-wrote, as read back. Streaming jobs drain what has arrived and stop. Given the same ``path`` again,
-they continue from their saved position.
+optional ``path``, and otherwise uses a new folder under ``spark.checkpoint.dir``; its result comes
+from the written files. Streaming jobs drain what has arrived and stop. Given the same ``path``
+again, they continue from their saved position.
 
 Where SQL can state a job's result, that SQL (in DuckDB's dialect) stands beside the job as an
 independent definition, and the tests compare the two.

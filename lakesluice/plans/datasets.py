@@ -56,7 +56,7 @@ FROM documents
 def rebalance(
     spark: SparkSession, data_dir: str, path: str | None = None, files: int = 10
 ) -> DataFrame:
-    """Write the request logs as one batch of equal files; returns the rows in each, largest first."""
+    """Write the request logs as one batch of equal files; returns each one's rows, by rank."""
     dataset = Conversion(REQUEST, files_per_batch=files).append(
         read_table(spark, data_dir, REQUEST_STREAM), path or new_work_folder(spark, "balanced")
     )
@@ -105,7 +105,7 @@ WHERE environment_name = 'prod'
 def relayout_by_event_date(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Rewrite the landed requests under the day they happened; returns where each day's came from."""
+    """Rewrite the landed requests under the day they happened; returns how many rows moved."""
     happened_at = event_time(F.col("time_stamp"))
     dataset = write_by_event_date(
         read_table(spark, data_dir, LANDED_REQUESTS),

@@ -140,11 +140,12 @@ def stream_drop_producer_retries(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
     """Land each CSV request log once, although producers send some again under new numbers."""
-    return land_without_retries(
+    job = land_without_retries(
         stream_table(spark, data_dir, REQUEST_CSV_STREAM).select("partition_key", "payload"),
         Conversion(FLAT_REQUEST, CSV, keep=["partition_key"]),
         path or new_work_folder(spark, "sent-once"),
-    ).drain().drop(*DATE_FOLDERS)
+    )
+    return job.drain().drop(*DATE_FOLDERS)
 
 
 def _quarantine(

@@ -165,6 +165,27 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.delivery_lag_by_day(timed_requests(read_table(spark, data_dir, REQUEST_STREAM)))
 
 
+def repeat_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily redeliveries and retries of requests, and how long a job must remember to catch all."""
+    return capacity.repeats_by_day(read_table(spark, data_dir, REQUEST_STREAM))
+
+
+REPEATS_SQL = """
+SELECT timezone('UTC', first_arrival)::DATE AS first_sent, count(*) AS messages,
+    sum(deliveries - sendings)::BIGINT AS redeliveries, sum(sendings - 1)::BIGINT AS retries,
+    ceil(max(epoch_us(last_arrival) - epoch_us(first_arrival)) / 1e6)::BIGINT
+        AS longest_retry_seconds
+FROM (
+    SELECT min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival,
+        count(*) AS deliveries, count(DISTINCT (shard_id, sequence_number)) AS sendings
+    FROM request_stream
+    WHERE NOT regexp_full_match(hex(payload), '(20|09|0D|0A)*')
+    GROUP BY partition_key, payload
+)
+GROUP BY first_sent
+"""
+
+
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and trailing-week users in the landed requests."""
     return landed.distinct_users_by_day(read_table(spark, data_dir, LANDED_REQUESTS))

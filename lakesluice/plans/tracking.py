@@ -41,7 +41,7 @@ GROUP BY stream_name, shard_id
 
 
 def stream_buffer_volumes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Request records and bytes per shard and five minutes, for sizing buffers, files and shards."""
+    """Request records and bytes per shard and five minutes, to size buffers, files and shards."""
     records = stream_table(spark, data_dir, REQUEST_STREAM)
     return monitors.track_buffer_volumes(records, path or new_work_folder(spark, "volumes")).drain()
 
@@ -60,7 +60,8 @@ def stream_event_time_traffic(
 ) -> DataFrame:
     """Hourly request counts by event time and environment, corrected as late logs come in."""
     requests = timed_requests(stream_table(spark, data_dir, REQUEST_STREAM), "environmentName")
-    return monitors.track_hourly_traffic(requests, path or new_work_folder(spark, "traffic")).drain()
+    path = path or new_work_folder(spark, "traffic")
+    return monitors.track_hourly_traffic(requests, path).drain()
 
 
 def stream_malformed_alerts(
@@ -86,7 +87,8 @@ def stream_stale_documents(
         parse_records(stream_table(spark, data_dir, name), schema, keep=[*ROW_ID, "arrival_ts"])
         for name in (REQUEST_STREAM, PRODUCT_STREAM)
     )
-    return track_stale_requests(requests, documents, path or new_work_folder(spark, "stale")).drain()
+    path = path or new_work_folder(spark, "stale")
+    return track_stale_requests(requests, documents, path).drain()
 
 
 def upsert_latest_documents(

@@ -19,45 +19,41 @@ _SLOT = timedelta(minutes=15)
 _SLOTS_PER_HOUR = HOUR // _SLOT
 _SLOTS_PER_DAY = DAY // _SLOT
 
-# Turns a median absolute deviation into a standard deviation, for normally distributed noise.
-_MAD_TO_DEVIATION = 1.4826
+# Nine in ten normally distributed values lie within this many standard deviations.
+_NINE_IN_TEN = 1.645
 # Sizes are compared as logarithms, and are taken to vary by at least this much.
-_LEAST_SIZE_DEVIATION = 0.05
+_LEAST_SIZE_SPREAD = 0.05
 
 
-def find_anomalies(streams: Mapping[str, DataFrame], min_score: float = 5.0) -> DataFrame:
+def find_anomalies(streams: Mapping[str, DataFrame], min_score: float = 4.0) -> DataFrame:
     """One row per incident in the named streams, whose records need an ``is_bad`` column.
 
-    ============  =======================================  ========================
-    anomaly       in every quarter hour of the incident    observed and expected
-    ============  =======================================  ========================
-    outage        under a quarter of the normal records    records per quarter hour
-    spike         over twice the normal records            records per quarter hour
-    bad_records   over three times the normal bad share    bad ones per quarter hour
-    payload_size  payloads over 1.5 times larger/smaller   typical bytes per payload
-    ============  =======================================  ========================
+    ============  ========================================  =========================
+    anomaly       in every quarter hour of the incident     observed and expected
+    ============  ========================================  =========================
+    outage        under a quarter of the normal records     records per quarter hour
+    spike         over twice the normal records             records per quarter hour
+    bad_records   over three times the normal bad share     bad ones per quarter hour
+    payload_size  payloads 1.5 times larger or smaller      median bytes per payload
+    ============  ========================================  =========================
 
     ``score`` pools the evidence of the incident's quarter hours, in standard deviations. Incidents
-    below ``min_score`` are taken for chance, so a quiet stream needs a longer pause to alarm.
+    below ``min_score`` are taken for chance, so a quiet or bursty stream needs a longer pause to
+    raise an alarm than a busy, steady one.
     """
-    slots = _with_empty_slots(_slot_totals(streams))
-    deviations = _with_normal_values(slots).select("stream_name", "slot", F.inline(_checks()))
-
-    # Real traffic is burstier than the Poisson noise that the raw deviations assume.
-    each_check = Window.partitionBy("stream_name", "anomaly")
-    usual = _MAD_TO_DEVIATION * F.median(F.when(F.col("is_active"), F.abs("deviation"))).over(each_check)
-    suspects = deviations.withColumn("score", F.abs("deviation") / F.greatest(usual, F.lit(1.0)))
-    spell = F.col("slot") - F.row_number().over(each_check.orderBy("slot"))
+    slots = _with_normal_values(_with_empty_slots(_slot_totals(streams)))
+    in_order = Window.partitionBy("stream_name", "anomaly").orderBy("slot")
     return (
-        suspects.where("is_suspect")
-        .withColumn("spell", spell)
+        slots.select("stream_name", "slot", F.inline(_checks()))
+        .where("is_suspect")
+        .withColumn("spell", F.col("slot") - F.row_number().over(in_order))
         .groupBy("stream_name", "anomaly", "spell")
         .agg(
             F.timestamp_seconds(F.min("slot") * _SLOT.seconds).alias("started_at"),
             F.timestamp_seconds((F.max("slot") + 1) * _SLOT.seconds).alias("ended_at"),
             F.avg("observed").alias("observed"),
             F.avg("expected").alias("expected"),
-            (F.sum("score") / F.sqrt(F.count("*"))).alias("score"),
+            (F.sum("deviation") / F.sqrt(F.count("*"))).alias("score"),
         )
         .where(F.col("score") >= min_score)
         .drop("spell")
@@ -68,7 +64,8 @@ def _slot_totals(streams: Mapping[str, DataFrame]) -> DataFrame:
     size = byte_count(F.col("payload"))
     measures = [
         F.floor(F.unix_seconds("arrival_ts") / _SLOT.seconds).alias("slot"),
-        F.when(~F.col("is_bad") & (size > 0), F.log(size)).alias("log_size"),
+        # In steps of 1%, so that exact quartiles need only a small histogram.
+        F.when(~F.col("is_bad") & (size > 0), F.rint(100 * F.log(size)) / 100).alias("log_size"),
         "is_bad",
     ]
     return (
@@ -78,7 +75,7 @@ def _slot_totals(streams: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("records"),
             F.count_if("is_bad").alias("bad"),
             F.count("log_size").alias("sized"),
-            F.percentile_approx("log_size", [0.25, 0.5, 0.75], 200).alias("size_quartiles"),
+            F.percentile("log_size", [0.25, 0.5, 0.75]).alias("size_quartiles"),
         )
     )
 
@@ -101,38 +98,55 @@ def _with_empty_slots(totals: DataFrame) -> DataFrame:
 
 
 def _with_normal_values(slots: DataFrame) -> DataFrame:
-    """Volume is learnt per hour of the day, the rest per stream, all from days with records."""
-    hour_of_day = F.pmod(F.floor(F.col("slot") / _SLOTS_PER_HOUR), F.lit(24))
+    """Volume is learnt per hour of the day, the rest per stream, all from days with records.
+
+    Requests come in visits, so their counts swing more than chance arrivals would. ``burstiness``
+    is the factor by which they do.
+    """
+    hour, day = (F.floor(F.col("slot") / size) for size in (_SLOTS_PER_HOUR, _SLOTS_PER_DAY))
     same_stream = Window.partitionBy("stream_name")
-    same_hour = Window.partitionBy("stream_name", hour_of_day)
-    same_day = Window.partitionBy("stream_name", F.floor(F.col("slot") / _SLOTS_PER_DAY))
-    day_records, day_bad = F.sum("records").over(same_day), F.sum("bad").over(same_day)
-    daily = {"is_active": day_records > 0, "day_bad_share": F.try_divide(day_bad, day_records)}
-    return slots.withColumns(daily).withColumns(
-        {
-            "normal_records": F.median(F.when(F.col("is_active"), F.col("records"))).over(same_hour),
-            "normal_bad_share": F.median("day_bad_share").over(same_stream),
-            "normal_log_size": F.median("log_size").over(same_stream),
-            "normal_size_spread": F.median("size_spread").over(same_stream),
-        }
+    same_day = Window.partitionBy("stream_name", day)
+    same_hour = Window.partitionBy("stream_name", hour)
+    same_hour_of_day = Window.partitionBy("stream_name", F.pmod(hour, F.lit(24)))
+
+    day_records = F.sum("records").over(same_day)
+    seen = {
+        "hour_records": F.when(day_records > 0, F.avg("records").over(same_hour) * _SLOTS_PER_HOUR),
+        "day_bad_share": F.try_divide(F.sum("bad").over(same_day), day_records),
+    }
+    hour_deviation = _count_deviation(F.col("hour_records"), F.col("normal_hour_records"))
+    burstiness = F.percentile(hour_deviation, 0.9).over(same_stream) / _NINE_IN_TEN
+    normal = {
+        "burstiness": F.greatest(burstiness, F.lit(1.0)),
+        "normal_bad_share": F.median("day_bad_share").over(same_stream),
+        "normal_log_size": F.median("log_size").over(same_stream),
+        "normal_size_spread": F.median("size_spread").over(same_stream),
+    }
+    return (
+        slots.withColumns(seen)
+        .withColumn("normal_hour_records", F.median("hour_records").over(same_hour_of_day))
+        .withColumns(normal)
     )
 
 
 def _checks() -> Column:
-    records, normal = F.col("records"), F.col("normal_records")
-    bad, normal_bad = F.col("bad"), F.col("records") * F.col("normal_bad_share")
+    records, normal = F.col("records"), F.col("normal_hour_records") / _SLOTS_PER_HOUR
+    volume_deviation = _count_deviation(records, normal) / F.col("burstiness")
+
+    bad, normal_bad = F.col("bad"), records * F.col("normal_bad_share")
+    bad_deviation = _count_deviation(bad, normal_bad)
+
     size, normal_size = F.exp("log_size"), F.exp("normal_log_size")
-    size_shift = F.col("log_size") - F.col("normal_log_size")
-    size_noise = F.greatest("normal_size_spread", F.lit(_LEAST_SIZE_DEVIATION))
+    size_shift = F.abs(F.col("log_size") - F.col("normal_log_size"))
+    size_spread = F.greatest("normal_size_spread", F.lit(_LEAST_SIZE_SPREAD))
     # A median is only as sure as a vote among its payloads, however far off a few of them are.
-    size_deviation = F.least(F.abs(size_shift) / size_noise, F.lit(1.0)) * F.sqrt("sized")
-    is_resized = (size > 1.5 * normal_size) | (normal_size > 1.5 * size)
-    volume_deviation = _count_deviation(records, normal)
+    size_deviation = F.least(size_shift / size_spread, F.lit(1.0)) * F.sqrt("sized")
+
     return F.array(
         _check("outage", records, normal, volume_deviation, records < normal / 4),
         _check("spike", records, normal, volume_deviation, records > normal * 2),
-        _check("bad_records", bad, normal_bad, _count_deviation(bad, normal_bad), bad > normal_bad * 3),
-        _check("payload_size", size, normal_size, size_deviation, is_resized),
+        _check("bad_records", bad, normal_bad, bad_deviation, bad > normal_bad * 3),
+        _check("payload_size", size, normal_size, size_deviation, F.exp(size_shift) > 1.5),
     )
 
 
@@ -145,10 +159,9 @@ def _check(
         expected.alias("expected"),
         deviation.alias("deviation"),
         is_suspect.alias("is_suspect"),
-        "is_active",
     )
 
 
 def _count_deviation(observed: Column, expected: Column) -> Column:
-    """Standard deviations between two Poisson counts, by Anscombe's transform."""
-    return 2 * (F.sqrt(observed + 0.375) - F.sqrt(expected + 0.375))
+    """Standard deviations between a Poisson count and its mean, by Anscombe's transform."""
+    return 2 * F.abs(F.sqrt(observed + 0.375) - F.sqrt(expected + 0.375))

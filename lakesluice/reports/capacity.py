@@ -1,4 +1,4 @@
-"""Load, delay and expected volume of a stream, for sizing its shards and the cluster."""
+"""Load, delay, repeats and expected volume of a stream, for sizing its shards and jobs."""
 
 import math
 from collections.abc import Sequence
@@ -6,7 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesluice.functions.times import DAY, HOUR, micros, period_start, utc_date, utc_hour
+from lakesluice.functions.text import is_blank
+from lakesluice.functions.times import (
+    DAY,
+    HOUR,
+    micros,
+    micros_between,
+    period_start,
+    utc_date,
+    utc_hour,
+)
+from lakesluice.operators.records import message_digest
+from lakesluice.schemas import RECORD_ID
 
 
 def hot_keys_by_day(records: DataFrame, hot_share: float = 0.01) -> DataFrame:
@@ -48,6 +59,33 @@ def delivery_lag_by_day(
     return days.select("arrival_date", "measured_rows", *lags)
 
 
+def repeats_by_day(records: DataFrame) -> DataFrame:
+    """How often the messages first sent on each UTC day came again, and how much later at most.
+
+    A redelivery repeats a record; a retry repeats its key and payload under another number. Blank
+    payloads are no messages and are left out. Only digests are shuffled, after each task has
+    counted its own copies.
+    """
+    arrival = F.col("arrival_ts")
+    sendings = (
+        records.where(~is_blank(F.col("payload").cast("string")))
+        .groupBy(*RECORD_ID, "arrival_ts", message_digest().alias("message"))
+        .agg(F.count("*").alias("deliveries"))
+    )
+    messages = sendings.groupBy("message").agg(
+        utc_date(F.min(arrival)).alias("first_sent"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        (F.count("*") - 1).alias("retries"),
+        micros_between(F.min(arrival), F.max(arrival)).alias("retry_micros"),
+    )
+    return messages.groupBy("first_sent").agg(
+        F.count("*").alias("messages"),
+        F.sum("redeliveries").alias("redeliveries"),
+        F.sum("retries").alias("retries"),
+        F.ceil(F.max("retry_micros") / 1_000_000).alias("longest_retry_seconds"),
+    )
+
+
 def hourly_forecast(records: DataFrame) -> DataFrame:
     """Forecast the last day's 24 hourly counts from the earlier days, beside the actual counts.
 
@@ -55,14 +93,13 @@ def hourly_forecast(records: DataFrame) -> DataFrame:
     earlier days that have records. A stream is retained for about a week, which is too short to
     tell a trend or a weekday effect from noise.
     """
-    arrival, hours = F.col("arrival_ts"), range(24)
+    arrival = F.col("arrival_ts")
+    counts = F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(24)))
     days = (
-        records.groupBy(period_start(arrival, DAY).alias("day"), utc_hour(arrival).alias("hour"))
-        .count()
+        records.select(period_start(arrival, DAY).alias("day"), utc_hour(arrival).alias("hour"))
         .groupBy("day")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"))
-        .select("day", "counts", F.explode(F.lit(list(hours))).alias("hour"))
-        .withColumn("records", F.coalesce(F.try_element_at("counts", "hour"), F.lit(0)))
+        .agg(counts.alias("counts"))
+        .select("day", F.posexplode("counts").alias("hour", "records"))
     )
     totals = days.groupBy("hour").agg(
         F.max("day").alias("last_day"),

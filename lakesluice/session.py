@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A task's rows mostly go to one or two folders, so it need not sort them by folder before writing.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 _SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows planning.
@@ -16,7 +20,8 @@ _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Local files are cheap to open, so even small inputs are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # Without Hadoop's native library, the default manager forks a process for each rename.
+    # Without Hadoop's native library, each checksum file and checkpoint rename forks a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
@@ -33,3 +38,12 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     """A session on this machine, for development and tests."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return cluster_session({**_LOCAL_SETTINGS, **sizing, **(settings or {})})
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` on the same cluster, with some settings changed for it alone."""
+    sibling = spark.newSession()
+    inherited = {k: v for k, v in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
+    for key, value in {**inherited, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling

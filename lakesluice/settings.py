@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lakesluice.errors import JobRefused
 from lakesluice.formats import INPUT_FORMATS, OUTPUT_FORMATS, require_format
 from lakesluice.operators.inference import schema_from_files, schema_from_sample
+from lakesluice.session import sibling_session
 from lakesluice.streaming.job import DEFAULT_INTERVAL, StreamJob
 from lakesluice.streaming.landing import Conversion
 
@@ -100,6 +102,8 @@ class JobSettings:
         else:
             schema = schema_from_files(spark, self.sample_path)
         conversion = Conversion(schema, self.input_format, self.output_format)
+        if _needs_case_sensitivity(schema):
+            spark = sibling_session(spark, {"spark.sql.caseSensitive": "true"})
         records = open_stream(spark, self.stream_name, self.region_name, self.reader_role)
         logger.info("%s: every %s to %s as %s", self, interval, self.path, schema.simpleString())
         return conversion.stream(
@@ -128,3 +132,13 @@ class JobSettings:
         if not digits or int(digits[1]) > _MAX_INTERVAL_MINUTES:
             raise JobRefused("bad_interval", f"{self.interval_minutes!r} is no count of minutes")
         return timedelta(minutes=int(digits[1]))
+
+
+def _needs_case_sensitivity(data_type: DataType) -> bool:
+    """Whether two fields differ only in case, which a default session cannot tell apart."""
+    if isinstance(data_type, ArrayType):
+        return _needs_case_sensitivity(data_type.elementType)
+    if not isinstance(data_type, StructType):
+        return False
+    has_twins = len({name.lower() for name in data_type.names}) < len(data_type)
+    return has_twins or any(_needs_case_sensitivity(field.dataType) for field in data_type)

@@ -18,11 +18,12 @@ from lakesluice.functions.columns import named
 from lakesluice.functions.times import date_from_parts
 from lakesluice.operators.folders import DATE_FOLDERS
 from lakesluice.operators.records import require_distinct
-from lakesluice.storage import Location, escape_glob, unique_name
+from lakesluice.storage import Location, escape_glob, unique_name, write_once
 
 BATCH_FOLDER = "batch"
 
 _COMMIT_LOG = "_spark_metadata"
+_PREPARED_BATCHES = "_batches"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark's defaults would cut times to milliseconds, trim CSV text and rewrite its line breaks.
@@ -31,7 +32,12 @@ _TEXT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_CSV_DIALECT = {"header": "false", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_CSV_DIALECT = {
+    "header": "false",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+}
 _WRITE_OPTIONS = {
     PARQUET: {"compression": "snappy"},
     JSON: {**_TEXT_TIMES, "compression": "none", "ignoreNullFields": "true"},
@@ -96,23 +102,23 @@ class Dataset:
     def append_once(self, rows: DataFrame, batch_name: str) -> None:
         """Add a named batch, which may be offered again after a failure without doubling rows.
 
-        The files are written out of readers' sight. Each folder's share then appears by one
-        rename, unless an earlier attempt has put it there already.
+        The batch is first written whole under ``_batches/``, where readers do not look. Each
+        folder's share is then moved into view by one rename. The emptied folder stays as a receipt,
+        so a repeat only moves what is left, even if the rest has been compacted since.
         """
         if not self.batch_folders:
             raise ValueError("append_once needs a dataset with batch folders")
-        root = Location(rows.sparkSession, self.path)
-        self.require_plain_folders(root.spark)
-        staging = root / f"_staging-{unique_name()}"
-        staged = replace(self, path=staging.path, batch_folders=False)
-        try:
-            staged.append(rows)
-            for folder in staged.list_folders(root.spark).values():
-                published = root / folder / f"{BATCH_FOLDER}={batch_name}"
-                if not published.exists():
-                    (staging / folder).move_to(published)
-        finally:
-            staging.remove()
+        spark = rows.sparkSession
+        self.require_plain_folders(spark)
+        root = Location(spark, self.path)
+        prepared = root / _PREPARED_BATCHES / batch_name
+
+        def hidden(path: str) -> Dataset:
+            return replace(self, path=path, batch_folders=False)
+
+        write_once(rows, prepared, lambda path: hidden(path).append(rows))
+        for folder in hidden(prepared.path).list_folders(spark).values():
+            (prepared / folder).move_to(root / folder / f"{BATCH_FOLDER}={batch_name}")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds every batch of a stream exactly once.
@@ -135,13 +141,14 @@ class Dataset:
         """The rows of some folders from :meth:`list_folders`. No other folder is even listed."""
         self.require_plain_folders(spark)
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
-        reader = self._reader(spark)
-        return self._own_columns(reader.load(paths, basePath=self.path) if paths else reader.load([]))
+        base = {"basePath": self.path} if paths else {}
+        return self._own_columns(self._reader(spark).load(paths, **base))
 
     def read_range(self, spark: SparkSession, first: date, last: date) -> DataFrame:
         """The rows from day ``first`` to day ``last``, both included. No other file is opened."""
         if self.has_commit_log(spark):
-            return self.read(spark).where(date_from_parts(*DATE_FOLDERS).between(first, last))
+            in_range = date_from_parts(*DATE_FOLDERS).between(first.isoformat(), last.isoformat())
+            return self.read(spark).where(in_range)
         return self.read_folders(spark, self.folders_between(spark, first, last).values())
 
     def list_folders(self, spark: SparkSession) -> dict[FolderValues, str]:

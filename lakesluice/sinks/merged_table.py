@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakesluice.storage import Location, unique_name
+from lakesluice.storage import Location, consume, write_once
 
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
@@ -36,8 +36,7 @@ class MergedTable:
         root = Location(changes.sparkSession, self.path)
         parts = self._current_parts(root)
         if parts and batch_id <= _batch_id(parts[-1]):
-            # A streaming aggregation saves its state only when its batch is consumed.
-            changes.write.format("noop").mode("append").save()
+            consume(changes)
             return
         parts.append(self._publish(changes, root, f"{_CHANGES}/{batch_id}"))
         if len(parts) > self.snapshot_every:
@@ -63,9 +62,7 @@ class MergedTable:
         return self.reduce(rows) if len(parts) > 1 else rows
 
     def _publish(self, rows: DataFrame, root: Location, part: str) -> str:
-        staging = root / f"_staging-{unique_name()}"
-        rows.write.parquet(staging.path)
-        staging.move_to(root / part)
+        write_once(rows, root / part, rows.write.parquet)
         self._written.add(part)
         return part
 

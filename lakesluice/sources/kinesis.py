@@ -4,8 +4,10 @@ The connector's jar must be on the class path. It finds the shards, follows thei
 merges, and assumes the role.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesluice.errors import JobRefused
 from lakesluice.sources.streams import read_stream
 
 CONNECTOR = "aws-kinesis"
@@ -36,5 +38,10 @@ def read_kinesis(
 ) -> DataFrame:
     """Open a stream, optionally through a role in another account."""
     options = {**kinesis_options(stream_name, region, role), **overrides}
-    records = read_stream(spark, CONNECTOR, options, payload_column="data")
+    try:
+        records = read_stream(spark, CONNECTOR, options, payload_column="data")
+    except Py4JJavaError as error:
+        if "DATA_SOURCE_NOT_FOUND" not in str(error):
+            raise
+        raise JobRefused("no_connector", f"add the {CONNECTOR} connector with --jars") from error
     return records.withColumnsRenamed(_RECORD_COLUMNS)

@@ -40,8 +40,11 @@ def stream_files(
 ) -> DataFrame:
     """Stream a Parquet file or folder, oldest file first, and follow files that are added later.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
+    ``options`` go to Spark's file source. Unless they say otherwise, a backlog is cut into batches
+    of a terabyte, so that a failure late in a long catch-up does not repeat all of it.
     """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(2**40))
     schema = schema or spark.read.parquet(path).schema
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the one file by a pattern.

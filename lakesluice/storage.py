@@ -6,6 +6,7 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -69,7 +74,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.{unique_name()}")
+        draft = self.parent / f"_draft-{unique_name()}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
@@ -118,3 +123,24 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new table at ``path`` and read it, to cut lineage and fix the rows."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_once(rows: DataFrame, target: Location, write: Callable[[str], None]) -> None:
+    """Have ``write`` put the rows in a folder that then appears whole as ``target``.
+
+    If an earlier attempt has made ``target``, it stays as it is.
+    """
+    if target.exists():
+        consume(rows)
+        return
+    draft = target.parent / f"_draft-{unique_name()}"
+    try:
+        write(draft.path)
+        draft.move_to(target)
+    finally:
+        draft.remove()
+
+
+def consume(rows: DataFrame) -> None:
+    """Compute a batch that is not needed, since a stateful stream saves its state only then."""
+    rows.write.format("noop").mode("append").save()

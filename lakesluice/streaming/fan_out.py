@@ -46,7 +46,9 @@ def fan_out(
     return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(write_batch), position, read)
 
 
-def land_in_formats(rows: DataFrame, path: str, formats: Sequence[str] = OUTPUT_FORMATS) -> StreamJob:
+def land_in_formats(
+    rows: DataFrame, path: str, formats: Sequence[str] = OUTPUT_FORMATS
+) -> StreamJob:
     """Land dated rows once per format, under ``path/parquet``, ``path/json`` and ``path/csv``.
 
     The job's output is all of the datasets, with an ``output_format`` column.

@@ -1,5 +1,6 @@
 """A declared streaming job, and the ways to run it."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakesluice.errors import JobRefused
+from lakesluice.session import WRITE_SETTINGS
 from lakesluice.storage import safe_name
 
 DEFAULT_INTERVAL = timedelta(minutes=5)
 DEFAULT_NAME = "landing"
 
 _POLL_SECONDS = 0.05
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -64,27 +67,31 @@ class StreamJob:
                 _wait_until(query, lambda: query.lastProgress is not None)
                 end = time.monotonic() + duration.total_seconds()
                 _wait_until(query, lambda: time.monotonic() >= end)
-                flushed = query.lastProgress["timestamp"]
-                _wait_until(
-                    query,
-                    lambda: not query.status["isTriggerActive"]
-                    or query.lastProgress["timestamp"] != flushed,
-                )
+                _finish_flush(query)
         finally:
             query.stop()
         return self.read()
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", self.position).trigger(**trigger)
-        with _defaults(self.spark, self.session_defaults):
+        with _starting, _defaults(self.spark, {**WRITE_SETTINGS, **self.session_defaults}):
             return writer.start()
 
 
 def position_of(output_path: str, name: str = DEFAULT_NAME) -> str:
-    """Where a job saves its read position: beside its output, so that neither outlives the other."""
+    """Where a job saves its read position: beside its output, so neither outlives the other."""
     return f"{output_path}/_positions/{safe_name(name)}"
 
 
+def _finish_flush(query: StreamingQuery) -> None:
+    """Wait for the flush in hand. A job that is behind starts its next one without a pause."""
+    previous = query.lastProgress["timestamp"]
+    _wait_until(
+        query,
+        lambda: not query.status["isTriggerActive"] or query.lastProgress["timestamp"] != previous,
+    )
+
+
 def _wait_until(query: StreamingQuery, condition: Callable[[], bool]) -> None:
     """Wait for the condition, or for the query's end. Raises if the query fails."""
     while not query.awaitTermination(_POLL_SECONDS) and not condition():

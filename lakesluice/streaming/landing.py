@@ -51,6 +51,7 @@ class Conversion:
         folders: The names of the year, month and day folders.
         keep: Record columns to land before the fields.
         files_per_batch: Spreads each batch evenly over that many files, at the cost of a shuffle.
+        gather_days: Instead brings each day's rows together, for batches that mix many days.
         charset: The character set of the payloads.
         json_options: Further options for Spark's JSON parser.
     """
@@ -63,6 +64,7 @@ class Conversion:
     folders: Sequence[str] = DATE_FOLDERS
     keep: Sequence[str] = ()
     files_per_batch: int | None = None
+    gather_days: bool = False
     charset: str = UTF_8
     json_options: Mapping[str, str] | None = None
 
@@ -72,6 +74,8 @@ class Conversion:
         require_distinct(self.schema, self.folders, "partition_clash")
         if CSV in (self.input_format, self.output_format):
             require_flat(self.schema)
+        if self.gather_days and self.files_per_batch:
+            raise ValueError("choose either files_per_batch or gather_days")
 
     @classmethod
     def from_sample(cls, sample: str, *formats: str, **choices) -> Conversion:
@@ -97,6 +101,8 @@ class Conversion:
             rows = with_write_date(rows, self.clock, self.folders)
         else:
             rows = with_date_folders(rows, self.date_column, self.folders).drop(*borrowed)
+        if self.gather_days:
+            return gather_by_folder(rows, self.folders)
         return spread_evenly(rows, self.files_per_batch)
 
     def append(self, records: DataFrame, path: str) -> Dataset:
@@ -134,7 +140,7 @@ def land(
         # Spark would silently skip every batch whose number an earlier job has logged.
         dataset.require_plain_folders(spark)
         if not dataset.batch_folders and dataset.list_folders(spark):
-            raise JobRefused("foreign_dataset", f"a commit log would hide the files in {dataset.path}")
+            raise JobRefused("foreign_dataset", f"a commit log would hide files in {dataset.path}")
     return StreamJob(
         spark, dataset.stream_writer(rows), position, lambda: dataset.read(spark), interval
     )

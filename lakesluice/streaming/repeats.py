@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakesluice.formats import PARQUET
 from lakesluice.functions.times import date_parts, utc_date
-from lakesluice.schemas import RECORD_ID
+from lakesluice.operators.records import message_digest
+from lakesluice.schemas import RECORD_ID, ROW_ID
 from lakesluice.sinks.dataset import Dataset
 from lakesluice.streaming.job import StreamJob, position_of
 from lakesluice.streaming.landing import Conversion
@@ -33,7 +34,7 @@ def land_without_redeliveries(records: DataFrame, conversion: Conversion, path:
     only be in one folder, and the dataset itself says what has landed. For the same reason a batch
     that is repeated after a failure adds only the records that did not make it the first time.
     """
-    keep = [*RECORD_ID, "element_index", "arrival_ts"]
+    keep = [*ROW_ID, "arrival_ts"]
     conversion = replace(
         conversion, output_format=PARQUET, date_column="arrival_ts", keep=keep, files_per_batch=None
     )
@@ -46,8 +47,8 @@ def land_without_redeliveries(records: DataFrame, conversion: Conversion, path:
             fresh = fresh.join(landed.select(*RECORD_ID), list(RECORD_ID), "left_anti")
         dataset.append(conversion.convert(fresh))
 
-    spark = records.sparkSession
-    writer = records.select(*RECORD_ID, "arrival_ts", "payload").writeStream.foreachBatch(land_batch)
+    spark, needed = records.sparkSession, records.select(*RECORD_ID, "arrival_ts", "payload")
+    writer = needed.writeStream.foreachBatch(land_batch)
     return StreamJob(spark, writer, position_of(path), lambda: dataset.read(spark))
 
 
@@ -58,9 +59,7 @@ def drop_retries(records: DataFrame, remember_for: timedelta | None = None) -> D
     It is kept for good, or for ``remember_for`` after the job first saw the message. That span is
     processing time, so no record is ever dropped for being late.
     """
-    key = F.unhex(F.sha2("partition_key", 256))
-    digest = F.unhex(F.sha2(F.concat(key, F.coalesce("payload", F.lit(b""))), 256))
-    messages = _thin_copies(records.withColumn("_digest", digest), "_digest")
+    messages = _thin_copies(records.withColumn("_digest", message_digest()), "_digest")
     if remember_for is None:
         return messages.dropDuplicates(["_digest"]).drop("_digest")
     return (

@@ -2,17 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesluice.functions.times import (
-    DAY,
-    date_from_parts,
-    micros,
-    period_offset,
-    period_start,
-    utc_date,
-)
+from lakesluice.functions.times import DAY, period_offset, period_start, shifted
 from lakesluice.operators.folders import DATE_FOLDERS, with_date_folders
 from lakesluice.operators.running import running_max, with_running
 from lakesluice.schemas import ROW_ID
@@ -48,10 +41,10 @@ def find_stale_requests(
     # The turn settles ties, so that a document counts at both ends of its time.
     coming = timeline(documents, arrival, 0, version.alias("coming"))
     asked = timeline(requests, arrival, 1, version.alias("served_version"), *ROW_ID)
-    expiring = timeline(documents, _shifted(arrival, horizon), 2, version.alias("expiring"))
-    events = asked.unionByName(coming, True).unionByName(expiring, True).distinct()
+    expiring = timeline(documents, shifted(arrival, horizon), 2, version.alias("expiring"))
+    changes = coming.unionByName(expiring, allowMissingColumns=True)
     in_force = with_running(
-        events,
+        asked.unionByName(changes, allowMissingColumns=True).distinct(),
         ["skuid", "period"],
         ["offset", "turn", *ROW_ID, "coming", "expiring"],
         work_path,
@@ -84,55 +77,37 @@ def track_stale_requests(
     findings = MergedTable(f"{path}/stale", finding.schema, finding.columns[:-1], [newest])
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = history.read(spark)
-        work = Location(spark, new_work_folder(spark, "stale-requests"))
+        work = Location(batch.sparkSession, new_work_folder(batch.sparkSession, "stale-requests"))
         batch.persist()
         try:
-            spans = _append_and_measure(batch, history)
-            reach = {_REQUEST: (timedelta(0), horizon), _DOCUMENT: (horizon, timedelta(0))}
-            candidates = [
-                batch.unionByName(_around(stored, spans[other], *reach[side])).where(
-                    F.col("side") == side
-                )
-                for side, other in ((_REQUEST, _DOCUMENT), (_DOCUMENT, _REQUEST))
-            ]
-            findings.merge(find_stale_requests(*candidates, work.path, horizon), batch_id)
+            rows = _with_possible_matches(batch, history, horizon)
+            asked, published = (rows.where(F.col("side") == side) for side in sides)
+            findings.merge(find_stale_requests(asked, published, work.path, horizon), batch_id)
+            history.append(batch)
         finally:
             batch.unpersist()
             work.remove()
 
-    session = requests.sparkSession
+    spark = requests.sparkSession
     writer = versions.writeStream.foreachBatch(check_batch)
-    return StreamJob(session, writer, position_of(path), lambda: findings.read(session))
-
-
-def _append_and_measure(batch: DataFrame, history: Dataset) -> dict[str, tuple[int, int] | None]:
-    """Store the batch, and return each side's first and last arrival in microseconds."""
-    arrivals = {
-        side: F.when(F.col("side") == side, F.unix_micros("arrival_ts"))
-        for side in (_REQUEST, _DOCUMENT)
-    }
-    firsts = (F.min(arrival).alias(f"first_{side}") for side, arrival in arrivals.items())
-    lasts = (F.max(arrival).alias(f"last_{side}") for side, arrival in arrivals.items())
-    observation = Observation()
-    history.append(batch.observe(observation, *firsts, *lasts))
-    seen = observation.get
-    spans = {side: (seen.get(f"first_{side}"), seen.get(f"last_{side}")) for side in arrivals}
-    return {side: None if None in span else span for side, span in spans.items()}
-
-
-def _around(
-    stored: DataFrame, span: tuple[int, int] | None, before: timedelta, after: timedelta
-) -> DataFrame:
-    """The stored rows that arrived in a widened span. Other days' folders are not opened."""
-    if span is None:
-        return stored.where(F.lit(False))
-    first = F.timestamp_micros(F.lit(span[0] - micros(before)))
-    last = F.timestamp_micros(F.lit(span[1] + micros(after)))
-    on_those_days = date_from_parts(*DATE_FOLDERS).between(utc_date(first), utc_date(last))
-    return stored.where(on_those_days & F.col("arrival_ts").between(first, last))
+    return StreamJob(spark, writer, position_of(path), lambda: findings.read(spark))
 
 
-def _shifted(instant: Column, span: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+def _with_possible_matches(batch: DataFrame, history: Dataset, horizon: timedelta) -> DataFrame:
+    """The batch, the stored documents before its requests and the requests after its documents."""
+    spark = batch.sparkSession
+    if not history.list_folders(spark):
+        return batch
+    spans = batch.groupBy("side").agg(
+        F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")
+    )
+    rows = batch
+    for span in spans.toArrow().to_pylist():
+        if span["side"] == _REQUEST:
+            side, first, last = _DOCUMENT, span["first"] - horizon, span["last"]
+        else:
+            side, first, last = _REQUEST, span["first"], span["last"] + horizon
+        stored = history.read_range(spark, first.date(), last.date())
+        is_near = (F.col("side") == side) & F.col("arrival_ts").between(first, last)
+        rows = rows.unionByName(stored.where(is_near))
+    return rows

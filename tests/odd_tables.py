@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All tokens, users and damage in it are made up for tests."""
+"""A small data folder of odd rows. All tokens, users and damage in it are made up for tests."""
 
 import json
 import random
@@ -65,7 +65,8 @@ ODD_JSON = [
     '{"host": {"userId": "inner"}, "device": "phone", "statusCode": 2.5, "latencyMs": 7}',
     '{"device": {}, "referrer": false, "latencyMs": "NaN", "statusCode": 200}',
     '{"device": [{"kind": "a"}], "latencyMs": 123456789012345678901234567890}',
-    '{"SKUID": 1, "userid": "a", "\\u017fkuid": 2, "day": "x", "_rejected_text": "y", "": 0}',
+    '{"SKUID": 1, "userid": "a", "\\u017fkuid": 2, "day": "x", "": 0}',
+    '{"_corrupt_record": "x", "_lakesluice_rejected_text": "y"}',
     '{"a1": "x\\":", "b,c": "\\\\", "d\\"2": "\'", "\\u00e9": -0.5e-3, "z": 12345678901234567890}',
     '{"breadcrumb": " a,\\"b\\"\\\\\\n\\r\\n\\r c ", "requestUriQuery": "#\\ud83d\\ude00\\t"}',
     '{"environmentName": "../../up"}',
@@ -232,7 +233,7 @@ def _stream(chance: random.Random, payloads: list) -> list[dict]:
 def _request(chance: random.Random, arrival: datetime) -> str:
     delay = chance.choice([0, 1, 300, 301, 1800, 1801, 3601, 200_000, -90_000])
     log = {
-        "environmentName": chance.choice(["prod", "prod", "prod", "PROD", "prod ", "a/b", "", None]),
+        "environmentName": chance.choice([*["prod"] * 3, "PROD", "prod ", "a/b", "", None]),
         "host": chance.choice([["a", "b"], [], [None], None]),
         "skuid": chance.choice([1, 1, 1, 2, 3, None]),
         "documentversion": chance.choice([None, *range(12)]),
@@ -274,7 +275,8 @@ def _landed(chance: random.Random, requests: list[dict]) -> pa.Table:
 
 
 def _documents() -> pa.Table:
-    texts = [None, "", " ", '"', "a,b\\", "\\\"", "one\ntwo\r\nthree\r", "#é\U0001f600", "x" * 10**6]
+    texts = [None, "", " ", '"', "a,b\\", "\\\"", "one\ntwo\r\nthree\r", "#é\U0001f600"]
+    texts.append("x" * 10**6)
     return pa.table(
         {
             "doc_id": range(len(texts)),

@@ -37,6 +37,11 @@ def json_objects(text: str) -> list[dict] | None:
     return objects if all(isinstance(one, dict) for one in objects) else None
 
 
+def all_objects(records: Iterable[dict]) -> list[tuple[dict, dict]]:
+    """Each object in the records' payloads, after its record."""
+    return [(r, one) for r in records for one in json_objects(text_of(r["payload"])) or []]
+
+
 def json_type(value) -> str:
     if type(value) is int:
         return "integer" if -(2**63) <= value < 2**63 else "number"

@@ -9,7 +9,7 @@ import pytest
 from lakesluice.plans import conversions
 from lakesluice.schemas import FLAT_REQUEST, PRODUCT, REQUEST
 from tests import plain
-from tests.support import RECORD_SCHEMA, assert_rows, data_files, numbered, rows_of, table_rows
+from tests.support import Inbox, assert_rows, data_files, numbered, rows_of, table_rows
 
 _PAIRS = [
     (conversions.stream_json_to_parquet, "request_stream", REQUEST, ".snappy.parquet"),
@@ -66,13 +66,15 @@ def test_run_configured_jobs(spark, tmp_path):
         "../escape": ({"output_path": "/../../../away", "interval_minutes": "1"}, "landed", 4),
         "spare": ({"output_path": "", "fallback_path": "spare"}, "landed", 4),
         "odd-names": ({"record_sample": '{"a.b": 1, "c `d`": "", "payload": 1}'}, "landed", 4),
+        "twins": ({"record_sample": '{"a": 1, "A": [{"b": 1, "B": 1}]}'}, "landed", 4),
+        "nameless": ({"record_sample": '{"": 1}', "output_format": "JSON"}, "landed", 4),
         "no-role": ({"reader_role": None}, "missing_setting", None),
         "retired": ({"stream_name": "job_settings"}, "unknown_stream", None),
     }
     settings = [{"app_name": name, **sound, **changes} for name, (changes, *_) in jobs.items()]
     records = numbered(['{"a": "x"}', "[{}, {}]", "broken", "", None])
     pq.write_table(pa.Table.from_pylist(settings), tmp_path / "job_settings.parquet")
-    pq.write_table(pa.Table.from_pylist(records, RECORD_SCHEMA), tmp_path / "request_stream.parquet")
+    Inbox(spark, tmp_path / "request_stream.parquet").deliver(*records)
 
     outcomes = conversions.run_configured_jobs(spark, str(tmp_path), str(tmp_path / "root"))
 

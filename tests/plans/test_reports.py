@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -17,6 +18,7 @@ _WITH_SQL = {
     reports.daily_request_traffic: reports.DAILY_TRAFFIC_SQL,
     reports.shard_lineage: reports.SHARD_LINEAGE_SQL,
     reports.ordered_key_replay: reports.KEY_ORDER_SQL,
+    reports.repeat_delivery_report: reports.REPEATS_SQL,
     reports.forecast_ingest_volume: reports.HOURLY_FORECAST_SQL,
 }
 
@@ -36,7 +38,7 @@ def test_schema_drift_report(spark, data_dir):
 
     sightings = (
         (name, value, record["arrival_ts"])
-        for record, one in _objects(data_dir)
+        for record, one in plain.all_objects(table_rows(data_dir, "request_stream"))
         for name, value in one.items()
     )
     expected = (
@@ -57,10 +59,11 @@ def test_schema_drift_report(spark, data_dir):
 
 def test_sample_payload_shapes(spark, data_dir):
     expected = []
-    shapes = plain.grouped(_objects(data_dir), lambda found: ",".join(sorted(found[1])))
+    objects = plain.all_objects(table_rows(data_dir, "request_stream"))
+    shapes = plain.grouped(objects, lambda found: ",".join(sorted(found[1])))
     for shape, found in shapes.items():
         records = [record for record, _ in found]
-        earliest = min(records, key=lambda r: (r["arrival_ts"], r["shard_id"], r["sequence_number"]))
+        earliest = min(records, key=itemgetter("arrival_ts", *RECORD_ID))
         example = plain.pick(earliest, *RECORD_ID, "payload")
         expected.append({"shape": shape, "objects": len(found), **example})
     assert_rows(reports.sample_payload_shapes(spark, data_dir), expected)
@@ -124,16 +127,9 @@ def test_approx_distinct_users_is_exact_for_few_users(spark, data_dir):
 def test_detect_ingest_anomalies_reports_true_figures(spark, data_dir):
     for incident in rows_of(reports.detect_ingest_anomalies(spark, data_dir)):
         start, end = incident["started_at"], incident["ended_at"]
-        assert start < end and incident["score"] >= 5
+        assert start < end and incident["score"] >= 4
         if incident["anomaly"] in ("outage", "spike"):
             records = table_rows(data_dir, incident["stream_name"])
             count = sum(start <= record["arrival_ts"] < end for record in records)
-            assert incident["observed"] == pytest.approx(count * timedelta(minutes=15) / (end - start))
-
-
-def _objects(data_dir: str) -> list[tuple[dict, dict]]:
-    return [
-        (record, one)
-        for record in table_rows(data_dir, "request_stream")
-        for one in plain.json_objects(plain.text_of(record["payload"])) or []
-    ]
+            quarter_hours = (end - start) / timedelta(minutes=15)
+            assert incident["observed"] == pytest.approx(count / quarter_hours)

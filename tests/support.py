@@ -2,17 +2,20 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakesluice import read_capture
+from lakesluice.storage import Location
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -76,6 +79,21 @@ def forget_last_entry(log: Path) -> None:
         entry.unlink(missing_ok=True)
 
 
+@contextmanager
+def crash_after_moves(monkeypatch: pytest.MonkeyPatch, moves: int) -> Iterator[None]:
+    """Let the block make that many renames, and expect it to die on the next."""
+    move_to, done = Location.move_to, []
+
+    def crashing_move(source: Location, target: Location) -> None:
+        if len(done) == moves:
+            raise OSError("interrupted")
+        done.append(move_to(source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(Location, "move_to", crashing_move)
+        yield
+
+
 def data_files(path: str) -> set[str]:
     """The files that readers of a dataset's folders see, relative to it."""
     files = (file.relative_to(path) for file in Path(path).rglob("part-*"))

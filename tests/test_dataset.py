@@ -13,7 +13,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lakesluice import CSV, JSON, PARQUET, Conversion, Dataset, JobRefused
 from lakesluice.operators.folders import with_date_folders, with_write_date
 from lakesluice.sinks.dataset import write_dataset
-from tests.support import assert_rows, at, data_files, file_texts, record, rows_of, values_of
+from tests.support import (
+    assert_rows,
+    at,
+    crash_after_moves,
+    data_files,
+    file_texts,
+    record,
+    rows_of,
+    values_of,
+)
 
 _DAYS = ["2023-12-30", "2023-12-31", "2024-01-01", "2024-01-03", "2024-01-04"]
 
@@ -71,14 +80,27 @@ def test_appending_keeps_earlier_files_and_repeats(spark, out):
     assert values_of(dataset.read(spark), "n", "month") == [(1, "03"), (1, "03")]
 
 
-def test_a_named_batch_lands_once_and_leaves_no_staging(spark, out):
+def test_a_named_batch_lands_once_and_leaves_no_copy(spark, out):
     rows = dated(spark, n=[1])
     dataset = Dataset.for_rows(rows, out, batch_folders=True)
     for batch_name in ("a", "a", "b"):
         dataset.append_once(rows, batch_name)
     dataset.append_once(rows.limit(0), "empty")
     assert values_of(dataset.read(spark), "n") == [1, 1]
-    assert [entry.name for entry in Path(out).iterdir()] == ["year=2024"]
+    assert len(list(Path(out).rglob("part-*"))) == 2
+
+
+def test_a_batch_that_was_published_in_part_is_completed(spark, out, monkeypatch):
+    days = spark.sql("SELECT explode(array(DATE '2024-03-01', DATE '2024-03-02')) AS sold")
+    rows = with_date_folders(days, "sold")
+    dataset = Dataset.for_rows(rows, out, batch_folders=True)
+    with crash_after_moves(monkeypatch, 2):
+        dataset.append_once(rows, "a")
+    assert values_of(dataset.read(spark), "day") == ["01"]
+
+    dataset.append_once(rows, "a")
+
+    assert values_of(dataset.read(spark), "day") == ["01", "02"]
 
 
 def test_a_batch_that_fails_halfway_shows_no_row(spark, out):
@@ -119,4 +141,7 @@ def test_files_of_older_schemas_read_as_one_table(spark, out):
     write_dataset(dated(spark, old=["a"], n=[1]), out)
     dataset = write_dataset(dated(spark, n=[2], new=[0.5]), out)
     table = dataset.with_all_fields(spark).read(spark)
-    assert values_of(table, "n", "old", "new", "day") == [(1, "a", None, "05"), (2, None, 0.5, "05")]
+    assert values_of(table, "n", "old", "new", "day") == [
+        (1, "a", None, "05"),
+        (2, None, 0.5, "05"),
+    ]

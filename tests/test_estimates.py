@@ -45,7 +45,8 @@ def test_user_estimates_are_close_and_ignore_repeats_and_order(spark):
     estimates = values_of(distinct_users_by_day(landed), *columns)
     repeated = landed.union(landed.where("user_id LIKE '1%'")).repartition(7)
 
-    assert [n for row in estimates for n in row[1:]] == pytest.approx([2e5, 2e5, 2e5, 3e5], rel=0.02)
+    counts = [count for row in estimates for count in row[1:]]
+    assert counts == pytest.approx([2e5, 2e5, 2e5, 3e5], rel=0.02)
     assert values_of(distinct_users_by_day(repeated), *columns) == estimates
 
 

@@ -42,8 +42,8 @@ def test_a_field_is_never_overwritten_by_a_folder(spark):
 
 
 def test_instants_are_dated_in_utc_and_local_times_as_written(spark):
-    times = spark.sql(
-        "SELECT TIMESTAMP '2024-03-01 00:30:00Z' AS instant, TIMESTAMP_NTZ '2024-03-01 23:30' AS local"
+    times = spark.range(1).selectExpr(
+        "TIMESTAMP '2024-03-01 00:30:00Z' AS instant", "TIMESTAMP_NTZ '2024-03-01 23:30' AS local"
     )
     for column in times.columns:
         assert values_of(with_date_folders(times, column), *DATE_FOLDERS) == [("2024", "03", "01")]

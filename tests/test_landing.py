@@ -87,6 +87,14 @@ def test_files_per_batch_applies_to_streams(inbox, out):
     assert len(data_files(out)) == 3
 
 
+def test_gathered_days_get_one_file_each(inbox, out):
+    for _ in range(3):
+        inbox.deliver(*(record("{}", arrival=f"2024-03-0{day}") for day in (1, 2)))
+    conversion = Conversion(NUMBERS.schema, date_column="arrival_ts", gather_days=True)
+    assert conversion.stream(inbox.stream(), out).drain().count() == 6
+    assert len(data_files(out)) == 2
+
+
 def test_the_timer_flushes_and_rolls_over_at_midnight(inbox, out):
     # This clock runs a day per second, so that midnight passes between any two flushes.
     seconds = F.unix_seconds(F.current_timestamp()) - int(datetime.now(UTC).timestamp())

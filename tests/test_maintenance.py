@@ -2,7 +2,6 @@
 
 import math
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +14,15 @@ from lakesluice.maintenance.reconcile import reconcile
 from lakesluice.maintenance.relayout import convert_format
 from lakesluice.maintenance.rewrite import RewriteConflict, replacing
 from lakesluice.reports.files import describe_folders
-from lakesluice.storage import Location
-from tests.support import data_files, numbered, record, records_frame, rows_of, values_of
+from tests.support import (
+    crash_after_moves,
+    data_files,
+    numbered,
+    record,
+    records_frame,
+    rows_of,
+    values_of,
+)
 
 
 def day_rows(spark, day: str, count: int, files: int = 2):
@@ -40,9 +46,12 @@ def fragmented(spark, out) -> Dataset:
 @pytest.mark.parametrize(
     ("file_format", "batch_folders"), [(PARQUET, False), (JSON, True), (CSV, False)]
 )
-def test_compaction_splits_a_crowded_day_and_merges_the_rest(spark, out, file_format, batch_folders):
+def test_compaction_splits_a_crowded_day_and_merges_the_rest(
+    spark, out, file_format, batch_folders
+):
     days = {"01": (25_000, 1), "02": (1000, 6), "03": (5, 1), "04": (1001, 5)}
-    dataset = Dataset.for_rows(day_rows(spark, "01", 1), out, file_format, batch_folders=batch_folders)
+    example = day_rows(spark, "01", 1)
+    dataset = Dataset.for_rows(example, out, file_format, batch_folders=batch_folders)
     for day, size in days.items():
         dataset.append(day_rows(spark, day, *size))
     tidy_files = {name for name in data_files(out) if "day=03" in name}
@@ -68,15 +77,7 @@ def test_compaction_can_be_limited_to_some_days(spark, fragmented):
 def test_an_interrupted_compaction_can_run_again(
     spark, fragmented, monkeypatch, moves_before_crash, late_rows
 ):
-    move_to, moves = Location.move_to, []
-
-    def crashing_move(source, target):
-        if len(moves) == moves_before_crash:
-            raise OSError("interrupted")
-        moves.append(move_to(source, target))
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
-        patch.setattr(Location, "move_to", crashing_move)
+    with crash_after_moves(monkeypatch, moves_before_crash):
         compact(spark, fragmented, 100)
     fragmented.append(day_rows(spark, "01", late_rows).union(day_rows(spark, "02", late_rows)))
 
@@ -86,6 +87,15 @@ def test_an_interrupted_compaction_can_run_again(
     assert len(data_files(fragmented.path)) == 2
 
 
+def test_a_batch_that_is_repeated_after_compaction_still_lands_once(spark, out):
+    rows = day_rows(spark, "01", 10)
+    dataset = Dataset.for_rows(rows, out, batch_folders=True)
+    dataset.append_once(rows, "a")
+    assert compact(spark, dataset, 100)
+    dataset.append_once(rows, "a")
+    assert rows_by_day(spark, dataset) == {"01": 10}
+
+
 def test_compaction_that_loses_rows_replaces_nothing(spark, fragmented, monkeypatch):
     files = data_files(fragmented.path)
     monkeypatch.setattr(compaction, "_deal_to_files", lambda rows, *_: rows.limit(29))
@@ -123,7 +133,7 @@ def test_backfill_replaces_only_chosen_days_that_have_records(spark, out):
     conversion = Conversion.from_sample('{"n": 0}', date_column="arrival_ts")
     dataset = conversion.append(records.withColumn("payload", F.lit(b"{}")), out)
     other_files = {name for name in data_files(out) if "day=29" not in name}
-    retained = ["2024-02-28T23:59:59.999999", "2024-02-29", "2024-03-02T23:59:59.999999", "2024-03-03"]
+    retained = [*arrivals[:2], "2024-03-02T23:59:59.999999", "2024-03-03"]
     archive = records_frame(spark, [record('{"n": 1}', arrival=text) for text in retained])
 
     for _ in range(2):

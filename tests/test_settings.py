@@ -95,7 +95,8 @@ def launch_settings(spark, out):
         spark.conf.unset(key)
 
 
-def test_the_launcher_reads_its_settings_from_the_session(spark, handmade_dir, out, launch_settings):
+@pytest.mark.usefixtures("launch_settings")
+def test_the_launcher_reads_its_settings_from_the_session(spark, handmade_dir, out):
     arguments = ["--captured", handmade_dir, "--drain"]
     assert main(arguments, spark) == 0
     assert data_files(out)

@@ -2,10 +2,11 @@
 
 import json
 
+import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.types import StructType
 
-from lakesluice import Conversion, read_capture, read_kinesis, read_stream
+from lakesluice import Conversion, JobRefused, read_capture, read_kinesis, read_stream
 from lakesluice.sources.kinesis import CONNECTOR, kinesis_options
 from lakesluice.sources.streams import union_streams
 from tests.support import numbered, record, records_frame, rows_of, values_of
@@ -35,6 +36,11 @@ def test_no_role_means_no_role_options():
     assert not [key for key in kinesis_options("logs", "eu-west-1") if "sts" in key]
 
 
+def test_a_missing_connector_refuses_the_job(spark):
+    with pytest.raises(JobRefused, match="no_connector"):
+        read_kinesis(spark.newSession(), "logs", "eu-west-1")
+
+
 def test_kinesis_settings_reach_the_connector(spark, out):
     """A stub under the connector's name echoes its options; no service is contacted."""
     connector = CONNECTOR
