@@ -1,8 +1,9 @@
 """Small helpers for building column expressions."""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,12 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     work. It never pushes one below the generator that makes the column.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that ``build`` makes from hashable arguments, per Spark context.
+
+    A large expression takes hundreds of calls into the JVM, and some jobs plan every batch anew.
+    """
+    remembered = lru_cache(maxsize=64)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

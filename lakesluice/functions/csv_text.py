@@ -18,6 +18,7 @@ TOO_MANY_FIELDS = "too_many_fields"
 HEADER = "header"
 MISTYPED = "mistyped"
 
+# A comma, any quoted stretches, then plain text. The chain of matches breaks at the line's end.
 _NEXT_CELL = r'\G,((?:"[^"]*+")*+[^,\n]*+)'
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 

@@ -29,6 +29,8 @@ _OPTIONS = {
 }
 
 _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+# Each goes on from its last match, and captures all that it passes on the way to the next string
+# that is no name, or to the next run of at most 18 digits outside a string.
 _NEXT_STRING_VALUE = rf"""\G((?:[^"']++|{_STRING}\s*+:)*+){_STRING}"""
 _NEXT_SHORT_DIGITS = rf"""\G((?:[^"'\d]++|{_STRING}|\d{{19,}}+)*+)\d++"""
 

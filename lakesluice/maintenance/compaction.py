@@ -1,6 +1,7 @@
 """Rewrite the many small files that short buffers leave into a few large ones."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -21,33 +22,35 @@ def compact(
     max_rows_per_file: int,
     first: date = date.min,
     last: date = date.max,
-) -> list[str]:
-    """Compact the folders from day ``first`` to day ``last``, and return those that needed it.
+) -> DataFrame:
+    """Compact the folders from day ``first`` to day ``last`` that have too many or too long files.
 
     Layout, schema and compression stay the same. The new files replace the old only if every
     folder has as many rows as before. An interrupted compaction can simply be run again. Choose
     days that the landing job has moved past.
+
+    Returns each rewritten folder with its ``files_before`` and ``files_after``.
     """
     finish_rewrites(spark, dataset)
     paths = dataset.folders_between(spark, first, last)
     before = _folder_totals(dataset, dataset.read_folders(spark, paths.values()))
-    planned_files = {}
+    planned_files, after = {}, {}
     for values, folder in before.items():
         files = _files_for(folder.row_count, max_rows_per_file)
         if folder.files > files or folder.largest_file_rows > max_rows_per_file:
             planned_files[values] = files
-    chosen = sorted(paths[values] for values in planned_files)
-    if not chosen:
-        return []
 
-    with replacing(spark, dataset, chosen) as staged:
-        rows = _deal_to_files(dataset.read_folders(spark, chosen), dataset, planned_files)
-        staged.append(rows, max_rows_per_file=max_rows_per_file)
-        after = _folder_totals(staged, staged.read(spark))
-        expected = {values: before[values].row_count for values in planned_files}
-        if {values: folder.row_count for values, folder in after.items()} != expected:
-            raise RewriteConflict("the compacted files do not hold the rows that were counted")
-    return chosen
+    if chosen := [paths[values] for values in planned_files]:
+        with replacing(spark, dataset, chosen) as staged:
+            rows = _deal_to_files(dataset.read_folders(spark, chosen), dataset, planned_files)
+            staged.append(rows, max_rows_per_file=max_rows_per_file)
+            after = _folder_totals(staged, staged.read(spark))
+            expected = {values: before[values].row_count for values in planned_files}
+            if {values: folder.row_count for values, folder in after.items()} != expected:
+                raise RewriteConflict("the compacted files do not hold the rows that were counted")
+
+    report = [(*values, before[values].files, after[values].files) for values in after]
+    return _folder_table(spark, dataset.folders, ["files_before", "files_after"], report)
 
 
 def _folder_totals(dataset: Dataset, rows: DataFrame) -> dict[FolderValues, Row]:
@@ -70,12 +73,21 @@ def _deal_to_files(
     """
     entries, tasks = [], 0
     for values, files in planned_files.items():
-        entries.append({"_folder": values, "_first_task": tasks, "_files": files})
+        entries.append((*values, tasks, files))
         tasks += files
-    types = {"_folder": pa.list_(pa.string()), "_first_task": pa.int32(), "_files": pa.int32()}
-    plan = rows.sparkSession.createDataFrame(pa.Table.from_pylist(entries, pa.schema(types)))
+    planned_folder = [f"_{name}" for name in dataset.folders]
+    plan = _folder_table(rows.sparkSession, planned_folder, ["_first_task", "_files"], entries)
     first_turn = F.hash(F.spark_partition_id())
-    placed = rows.withColumn("_place", F.monotonically_increasing_id() + first_turn)
-    task = F.col("_first_task") + F.pmod("_place", "_files").cast("int")
-    planned = placed.join(plan, F.array(*dataset.folders) == plan["_folder"])
+    placed = rows.withColumn("_turn", F.monotonically_increasing_id() + first_turn)
+    task = (F.col("_first_task") + F.pmod("_turn", "_files")).cast("int")
+    planned = placed.join(plan, F.array(*dataset.folders) == F.array(*planned_folder))
     return planned.repartitionById(tasks, task)
+
+
+def _folder_table(
+    spark: SparkSession, folders: Sequence[str], counts: Sequence[str], entries: list[tuple]
+) -> DataFrame:
+    """One row per folder. Spark knows its size, and broadcasts it in a join only if it is small."""
+    schema = pa.schema(dict.fromkeys(folders, pa.string()) | dict.fromkeys(counts, pa.int64()))
+    rows = [dict(zip(schema.names, entry)) for entry in entries]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lakesluice.errors import JobRefused
 from lakesluice.formats import CSV, INPUT_FORMATS, JSON, require_flat, require_format
-from lakesluice.functions.columns import computed_once, quoted
+from lakesluice.functions.columns import built_once, computed_once, quoted
 from lakesluice.functions.csv_text import csv_cells, csv_fault, csv_fields
 from lakesluice.functions.json_text import (
     Options,
@@ -101,9 +101,8 @@ def require_distinct(schema: StructType, added: Sequence[str], reason: str) -> N
 def _parse_json(
     texts: DataFrame, schema: StructType, keep: Sequence[str], charset: str, options: Options
 ) -> DataFrame:
-    text = decode_for_json(F.col("payload"), charset)
-    read = texts.withColumn("_reading", read_object(text, schema, options))
-    rows = json_rows(F.col("_reading"), schema, options)
+    reading, rows = _json_expressions(schema, charset, frozenset((options or {}).items()))
+    read = texts.withColumn("_reading", reading)
     if "record_fault" in keep:
         read = computed_once(read, "_rows", rows)
         read, rows = read.withColumn("record_fault", F.array_max("_rows.fault")), F.col("_rows")
@@ -112,12 +111,23 @@ def _parse_json(
     return exploded.selectExpr(*kept, *(f"_row.fields.{quoted(name)}" for name in schema.names))
 
 
+@built_once
+def _json_expressions(schema: StructType, charset: str, options: frozenset) -> tuple[Column, ...]:
+    reading = read_object(decode_for_json(F.col("payload"), charset), schema, dict(options))
+    return reading, json_rows(F.col("_reading"), schema, dict(options))
+
+
 def _parse_csv(texts: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     require_flat(schema)
-    text, cells = F.col("text"), F.col("_cells")
-    line = F.when(~is_blank(text), F.array(csv_cells(text)))
+    line, *fields = _csv_expressions(schema)
     lines = texts.select("*", F.posexplode(line).alias("element_index", "_cells"))
     if "fault" in keep or "record_fault" in keep:
-        fault = csv_fault(cells, schema)
+        fault = csv_fault(F.col("_cells"), schema)
         lines = lines.withColumns({"fault": fault, "record_fault": fault})
-    return lines.select(*map(quoted, keep), *csv_fields(cells, schema))
+    return lines.select(*map(quoted, keep), *fields)
+
+
+@built_once
+def _csv_expressions(schema: StructType) -> tuple[Column, ...]:
+    text = F.col("text")
+    return F.when(~is_blank(text), F.array(csv_cells(text))), *csv_fields(F.col("_cells"), schema)

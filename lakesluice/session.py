@@ -18,6 +18,9 @@ _SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # One session runs many different jobs, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Local files are cheap to open, so even small inputs are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Without Hadoop's native library, each checksum file and checkpoint rename forks a process.

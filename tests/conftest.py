@@ -17,6 +17,7 @@ def spark():
     """A session in a zone with a half-hour offset and summer time, which must change no result."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "3g",
         # The tests run many tiny jobs, which never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": (

@@ -185,7 +185,7 @@ def _value(token: str, rest: Iterator[str]):
         return [_value(first, rest) for first in _items(rest, "]")]
     if token == "{":
         return dict(_entry(first, rest) for first in _items(rest, "}"))
-    if token[0] in "\"'":
+    if "'" in token:
         pieces = re.findall(r"\\.|.", token[1:-1], re.DOTALL)
         token = '"' + "".join({"\\'": "'", '"': '\\"'}.get(piece, piece) for piece in pieces) + '"'
     return json.loads(token, parse_float=Decimal)
