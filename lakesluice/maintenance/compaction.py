@@ -29,7 +29,7 @@ def compact(
     folder has as many rows as before. An interrupted compaction can simply be run again. Choose
     days that the landing job has moved past.
 
-    Returns each rewritten folder with its ``files_before`` and ``files_after``.
+    Returns each folder of those days with its files before and after, and its longest file now.
     """
     finish_rewrites(spark, dataset)
     paths = dataset.folders_between(spark, first, last)
@@ -49,8 +49,12 @@ def compact(
             if {values: folder.row_count for values, folder in after.items()} != expected:
                 raise RewriteConflict("the compacted files do not hold the rows that were counted")
 
-    report = [(*values, before[values].files, after[values].files) for values in after]
-    return _folder_table(spark, dataset.folders, ["files_before", "files_after"], report)
+    report = [
+        (*values, before[values].files, now.files, now.largest_file_rows)
+        for values, now in (before | after).items()
+    ]
+    counts = ["files_before", "files_after", "largest_file_rows"]
+    return _folder_table(spark, dataset.folders, counts, report)
 
 
 def _folder_totals(dataset: Dataset, rows: DataFrame) -> dict[FolderValues, Row]:

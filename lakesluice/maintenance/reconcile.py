@@ -8,6 +8,11 @@ from lakesluice.operators.records import with_row_count
 from lakesluice.schemas import RECORD_ID
 
 
+def rows_per_record(landed: DataFrame) -> DataFrame:
+    """How many landed rows each record has, for comparing two datasets of the same stream."""
+    return landed.groupBy(*RECORD_ID).agg(F.count("*").alias("landed_rows"))
+
+
 def reconcile(records: DataFrame, landed: DataFrame, input_format: str = JSON) -> DataFrame:
     """The records that are ``lost`` from the landed rows, or ``surplus`` in them.
 

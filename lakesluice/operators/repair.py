@@ -35,35 +35,44 @@ def recover_rows(
     Each row is compared with its normal reading on the spot, so only recovered rows are shuffled,
     to take each ``record_id`` once.
     """
-    payload, text = F.col("payload"), F.col("text")
-    is_utf8 = is_valid_utf8(payload)
-    redecoded = F.when(is_utf8, text).otherwise(decode(payload, LATIN_1))
-    mended = F.regexp_replace(redecoded, _BYTE_ORDER_MARK, "")
-    is_suspect = ~is_utf8 | text.contains("\n") | F.array_max("normal.fault").isNotNull()
-    objects = (
-        with_text(records)
-        .withColumn("reading", read_object(text, schema))
-        .withColumn("normal", json_rows(F.col("reading"), schema))
-        .withColumn("mended", F.when(is_suspect, mended))
-        .select("*", F.posexplode(_objects(F.col("mended"))).alias("element_index", "object"))
-    )
-
     found = F.col("object")
-    readings = objects.withColumn("reading", read_object(found, schema)).select(
-        *record_id,
-        "element_index",
-        F.get("normal", F.col("element_index")).alias("normal"),
-        json_row(F.col("reading"), schema)["fields"].alias("strict"),
-        value_texts(found, list(lenient)).alias("texts"),
-        value_outlines(found, list(lenient)).alias("outlines"),
+    objects = _suspect_objects(records, schema, record_id)
+    readings = objects.withColumn("reading", read_object(found, schema)).withColumns(
+        {
+            "strict": json_row(F.col("reading"), schema)["fields"],
+            "texts": value_texts(found, list(lenient)),
+            "outlines": value_outlines(found, list(lenient)),
+        }
     )
     values = {field.name: _value(field, field.name in lenient) for field in schema}
-    normal = F.col("normal")
+    normal = F.col("normal_row")
     is_known = normal.isNotNull() & all_of(
         value.eqNullSafe(normal["fields"][name]) for name, value in values.items()
     )
-    recovered = F.when(~is_known, F.array(F.struct(*(v.alias(n) for n, v in values.items()))))
-    return readings.select(*record_id, "element_index", F.inline(recovered)).distinct()
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    recovered = F.inline(F.when(~is_known, F.array(row)))
+    return readings.select(*record_id, "element_index", recovered).distinct()
+
+
+def _suspect_objects(records: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
+    """Each ``object`` of the mended payloads, beside the ``normal_row`` in the same place.
+
+    A payload that is one line of UTF-8 and parses without fault has nothing to recover.
+    """
+    payload, text = F.col("payload"), F.col("text")
+    is_utf8 = is_valid_utf8(payload)
+    is_suspect = ~is_utf8 | text.contains("\n") | F.array_max("normal_rows.fault").isNotNull()
+    redecoded = F.when(is_utf8, text).otherwise(decode(payload, LATIN_1))
+    side_by_side = F.transform(
+        _objects(F.col("mended")), lambda one, at: F.struct(at, one, F.get("normal_rows", at))
+    )
+    return (
+        with_text(records)
+        .withColumn("reading", read_object(text, schema))
+        .withColumn("normal_rows", json_rows(F.col("reading"), schema))
+        .withColumn("mended", F.when(is_suspect, F.regexp_replace(redecoded, _BYTE_ORDER_MARK, "")))
+        .select(*keep, F.inline(side_by_side).alias("element_index", "object", "normal_row"))
+    )
 
 
 def _objects(text: Column) -> Column:

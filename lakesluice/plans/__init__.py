@@ -5,6 +5,8 @@ optional ``path``, and otherwise uses a new folder under ``spark.checkpoint.dir`
 from the written files. Streaming jobs drain what has arrived and stop. Given the same ``path``
 again, they continue from their saved position.
 
+The jobs in ``upkeep`` are the exception: they take a stream or dataset instead of a data folder.
+
 Where SQL can state a job's result, that SQL (in DuckDB's dialect) stands beside the job as an
 independent definition, and the tests compare the two.
 """

@@ -6,13 +6,13 @@ the distinct ones only.
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesluice.functions.columns import any_of
-from lakesluice.functions.json_text import fits, json_type, outline, outline_fields
-from lakesluice.operators.records import explode_objects
+from lakesluice.functions.json_text import fits, json_objects, json_type, outline, outline_fields
+from lakesluice.operators.records import explode_objects, with_text
 from lakesluice.schemas import RECORD_ID
 
 
@@ -54,12 +54,25 @@ def schema_drift(records: DataFrame, schema: StructType) -> DataFrame:
 
 def payload_shapes(records: DataFrame) -> DataFrame:
     """Each set of top-level names in the payloads, with the earliest record that shows it."""
-    example = ["arrival_ts", *RECORD_ID, "payload"]
-    names = F.sort_array(F.array_distinct(F.json_object_keys("object_text")))
+    shapes = F.transform(json_objects(F.col("text")), _shape)
+    # Each record counts its own objects, so a long array's payload is not repeated for every one.
+    counted = F.transform(
+        F.array_distinct("shapes"),
+        lambda shape: F.struct(
+            shape.alias("shape"), F.size(F.filter("shapes", lambda one: one == shape)).alias("held")
+        ),
+    )
+    example = F.struct("arrival_ts", *RECORD_ID, "payload")
     return (
-        explode_objects(records, keep=example)
-        .groupBy(F.array_join(names, ",").alias("shape"))
-        .agg(F.count("*").alias("objects"), F.min(F.struct(*example)).alias("earliest"))
+        with_text(records)
+        .withColumn("shapes", shapes)
+        .select("*", F.inline(counted))
+        .groupBy("shape")
+        .agg(F.sum("held").alias("objects"), F.min(example).alias("earliest"))
         .select("shape", "objects", "earliest.*")
         .drop("arrival_ts")
     )
+
+
+def _shape(object_text: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(F.json_object_keys(object_text))), ",")

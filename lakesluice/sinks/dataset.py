@@ -228,6 +228,8 @@ def write_dataset(
 def stream_batch_name(batch: DataFrame, batch_id: int) -> str:
     """A name that a batch keeps across restarts, and that no other job's batch has."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        raise RuntimeError("a batch can only be named on the thread of its streaming query")
     return f"{query_id}-{batch_id}"
 
 

@@ -21,7 +21,8 @@ class MergedTable:
 
     A merge stores only the batch's own rows, so it costs the same however large the table is.
     Reading combines the newest snapshot with the later changes. After ``snapshot_every`` merges a
-    new snapshot is written, which keeps reads short.
+    new snapshot is written, which keeps reads short. Parts from before the newest snapshot are no
+    longer read; the table frees those that this run wrote, and any others may be expired.
     """
 
     path: str

@@ -13,7 +13,7 @@ from lakesluice.formats import PARQUET
 from lakesluice.functions.times import date_parts, utc_date
 from lakesluice.operators.records import message_digest
 from lakesluice.schemas import RECORD_ID, ROW_ID
-from lakesluice.sinks.dataset import Dataset
+from lakesluice.sinks.dataset import Dataset, stream_batch_name
 from lakesluice.streaming.job import StreamJob, position_of
 from lakesluice.streaming.landing import Conversion
 
@@ -31,21 +31,21 @@ def land_without_redeliveries(records: DataFrame, conversion: Conversion, path:
     """Land each shard and sequence number once, as Parquet by arrival date, however late it recurs.
 
     The job keeps no state. A redelivery has the arrival time of its original, so the original can
-    only be in one folder, and the dataset itself says what has landed. For the same reason a batch
-    that is repeated after a failure adds only the records that did not make it the first time.
+    only be in one day's folder, and the dataset itself says what has landed. It has batch folders.
     """
     keep = [*ROW_ID, "arrival_ts"]
     conversion = replace(
         conversion, output_format=PARQUET, date_column="arrival_ts", keep=keep, files_per_batch=None
     )
-    dataset = Dataset.for_rows(conversion.convert(records), path, folders=conversion.folders)
+    rows = conversion.convert(records)
+    dataset = Dataset.for_rows(rows, path, folders=conversion.folders, batch_folders=True)
 
-    def land_batch(batch: DataFrame, _batch_id: int) -> None:
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(list(RECORD_ID))
         landed = _landed_alongside(batch, dataset)
         if landed is not None:
             fresh = fresh.join(landed.select(*RECORD_ID), list(RECORD_ID), "left_anti")
-        dataset.append(conversion.convert(fresh))
+        dataset.append_once(conversion.convert(fresh), stream_batch_name(batch, batch_id))
 
     spark, needed = records.sparkSession, records.select(*RECORD_ID, "arrival_ts", "payload")
     writer = needed.writeStream.foreachBatch(land_batch)

@@ -56,15 +56,18 @@ def test_compaction_splits_a_crowded_day_and_merges_the_rest(
         dataset.append(day_rows(spark, day, *size))
     tidy_files = {name for name in data_files(out) if "day=03" in name}
 
-    assert values_of(compact(spark, dataset, max_rows_per_file=1000), "day") == ["01", "02", "04"]
+    report = compact(spark, dataset, max_rows_per_file=1000)
 
+    assert values_of(report.where("files_before != files_after"), "day") == ["01", "02", "04"]
     folders = rows_of(describe_folders(dataset.read(spark)))
     assert {f["day"]: f["row_count"] for f in folders} == {day: n for day, (n, _) in days.items()}
     for folder in folders:
         assert folder["largest_file_rows"] <= 1000
         assert folder["files"] <= 1.25 * math.ceil(folder["row_count"] / 1000)
-    assert tidy_files <= data_files(out)
-    assert compact(spark, dataset, max_rows_per_file=1000).isEmpty()
+    compacted_files = data_files(out)
+    assert tidy_files <= compacted_files
+    compact(spark, dataset, max_rows_per_file=1000)
+    assert data_files(out) == compacted_files
 
 
 def test_compaction_can_be_limited_to_some_days(spark, fragmented):
@@ -91,7 +94,7 @@ def test_a_batch_that_is_repeated_after_compaction_still_lands_once(spark, out):
     rows = day_rows(spark, "01", 10)
     dataset = Dataset.for_rows(rows, out, batch_folders=True)
     dataset.append_once(rows, "a")
-    assert compact(spark, dataset, 100).count() == 1
+    assert values_of(compact(spark, dataset, 100), "files_before", "files_after") == [(2, 1)]
     dataset.append_once(rows, "a")
     assert rows_by_day(spark, dataset) == {"01": 10}
 
