@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,7 +36,7 @@ def schema_from_files(spark: SparkSession, path: str, *, multi_line: bool = Fals
     unreadable = "_unreadable_sample"
     try:
         files = spark.read.json(path, multiLine=multi_line, columnNameOfCorruptRecord=unreadable)
-    except AnalysisException as error:
+    except (AnalysisException, IllegalArgumentException) as error:
         raise JobRefused("bad_sample", f"no sample can be read from {path}") from error
     if not files.columns or unreadable in files.columns:
         raise JobRefused("bad_sample", f"the samples in {path} are malformed or have no field")

@@ -84,7 +84,7 @@ def timed_buffer_flush(
     without end if that is None. Returns the rows and files in each date folder.
     """
     job = Conversion.from_sample(REQUEST_SAMPLE).stream(
-        stream_table(spark, data_dir, REQUEST_STREAM),
+        stream_table(spark, data_dir, REQUEST_STREAM, batch_bytes=None),
         path or new_work_folder(spark, "timed"),
         interval=interval,
     )

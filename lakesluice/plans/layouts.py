@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesluice.formats import CSV, JSON
+from lakesluice.formats import CSV, JSON, OUTPUT_FORMATS
 from lakesluice.functions.json_text import MALFORMED
 from lakesluice.functions.times import event_time
 from lakesluice.operators.flatten import flatten_documents
@@ -92,12 +92,17 @@ def fan_out_formats(spark: SparkSession, data_dir: str, path: str | None = None)
     logs = Conversion(FLAT_REQUEST).convert(stream_table(spark, data_dir, REQUEST_STREAM))
     landed = land_in_formats(logs, path or new_work_folder(spark, "formats")).drain()
     text = F.concat_ws("", "breadcrumb", "requestUriQuery")
-    return landed.groupBy("output_format").agg(
+    measures = [
         F.count("*").alias("row_count"),
         F.count("skuid").alias("rows_with_sku"),
         F.count_distinct(F.nullif("traceContext", F.lit(""))).alias("distinct_traces"),
-        F.sum(F.length(text)).alias("text_chars"),
-    )
+        F.coalesce(F.sum(F.length(text)), F.lit(0)).alias("text_chars"),
+    ]
+    # Measured one by one, so that a dataset without rows shows zeros instead of going missing.
+    totals = {
+        name: landed.where(F.col("output_format") == name).agg(*measures) for name in OUTPUT_FORMATS
+    }
+    return union_streams(totals, "output_format")
 
 
 def flatten_nested_to_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

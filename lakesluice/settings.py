@@ -29,7 +29,6 @@ CONF_KEYS = {
     "reader_role": "spark.kinesis.assume.role.arn",
     "region_name": "spark.aws.region",
     "record_sample": "spark.input.record.sample",
-    "sample_path": "spark.input.record.sample.path",
     "input_format": "spark.input.record.format",
     "output_format": "spark.output.record.format",
     "interval_minutes": "spark.batch.interval.time.in.minutes",
@@ -78,11 +77,13 @@ class JobSettings:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> JobSettings:
-        """The settings that ``spark-submit`` was given."""
+        """The settings that ``spark-submit`` was given. A sample that is no JSON text is a path."""
         values = {name: spark.conf.get(key, None) for name, key in CONF_KEYS.items()}
         system = spark._jvm.java.lang.System
         values |= {name: system.getProperty(key) for name, key in JVM_PROPERTIES.items()}
         values["app_name"] = values["app_name"] or spark.sparkContext.appName
+        if not (values["record_sample"] or "").lstrip().startswith(("{", "[")):
+            values["sample_path"] = values.pop("record_sample")
         return cls(**values)
 
     @property

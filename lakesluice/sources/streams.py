@@ -29,22 +29,27 @@ def read_capture(
     *,
     payload_column: str = "payload",
     schema: StructType | None = None,
-    **options: str,
+    **options,
 ) -> DataFrame:
     """Open a stream whose records were captured in Parquet files. See :func:`stream_files`."""
     return _as_records(stream_files(spark, path, schema, **options), payload_column)
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    batch_bytes: int | None = 2**40,
+    **options: str,
 ) -> DataFrame:
     """Stream a Parquet file or folder, oldest file first, and follow files that are added later.
 
-    ``options`` go to Spark's file source. Unless they say otherwise, a backlog is cut into batches
-    of a terabyte, so that a failure late in a long catch-up does not repeat all of it.
+    A backlog is cut into batches of ``batch_bytes``, so that a failure late in a long catch-up does
+    not repeat all of it; None takes it at once. ``options`` go to Spark's file source.
     """
-    if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(2**40))
+    if batch_bytes and "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
     schema = schema or spark.read.parquet(path).schema
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the one file by a pattern.

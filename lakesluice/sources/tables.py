@@ -29,8 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A captured stream from its oldest record. ``options`` go to Spark's file source."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """A captured stream from its oldest record, with the options of :func:`stream_files`."""
     return stream_files(spark, table_path(data_dir, name), RECORD, **options)
 
 

@@ -12,7 +12,7 @@ from lakesluice.schemas import ROW_ID
 from lakesluice.sinks.dataset import Dataset
 from lakesluice.sinks.merged_table import MergedTable
 from lakesluice.sources.streams import union_streams
-from lakesluice.storage import Location, new_work_folder
+from lakesluice.storage import Location, materialize, new_work_folder
 from lakesluice.streaming.job import StreamJob, position_of
 
 _REQUEST, _DOCUMENT = "request", "document"
@@ -62,7 +62,7 @@ def track_stale_requests(
     """Run :func:`find_stale_requests` on two streams, which may be read in any order.
 
     Both streams' versions are stored by arrival date. A batch is checked together with just those
-    stored rows that are near enough in time to match one of its own. Findings only ever grow, so
+    stored rows whose time and version could match one of its own. Findings only ever grow, so
     they merge by their maximum, and a repeated batch changes nothing.
     """
     columns = [*ROW_ID, "arrival_ts", "skuid", "documentversion"]
@@ -80,9 +80,10 @@ def track_stale_requests(
         work = Location(batch.sparkSession, new_work_folder(batch.sparkSession, "stale-requests"))
         batch.persist()
         try:
-            rows = _with_possible_matches(batch, history, horizon)
+            rows = _with_possible_matches(batch, history, horizon, f"{work.path}/bounds")
             asked, published = (rows.where(F.col("side") == side) for side in sides)
-            findings.merge(find_stale_requests(asked, published, work.path, horizon), batch_id)
+            stale = find_stale_requests(asked, published, f"{work.path}/slices", horizon)
+            findings.merge(stale, batch_id)
             history.append(batch)
         finally:
             batch.unpersist()
@@ -93,15 +94,17 @@ def track_stale_requests(
     return StreamJob(spark, writer, position_of(path), lambda: findings.read(spark))
 
 
-def _with_possible_matches(batch: DataFrame, history: Dataset, horizon: timedelta) -> DataFrame:
-    """The batch, the stored documents before its requests and the requests after its documents."""
+def _with_possible_matches(
+    batch: DataFrame, history: Dataset, horizon: timedelta, work_path: str
+) -> DataFrame:
+    """The batch, and the stored rows that could make a finding together with one of its own."""
     spark = batch.sparkSession
     if not history.list_folders(spark):
         return batch
     spans = batch.groupBy("side").agg(
         F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")
     )
-    rows = batch
+    nearby = batch.where(F.lit(False))
     for span in spans.toArrow().to_pylist():
         if span["side"] == _REQUEST:
             side, first, last = _DOCUMENT, span["first"] - horizon, span["last"]
@@ -109,5 +112,24 @@ def _with_possible_matches(batch: DataFrame, history: Dataset, horizon: timedelt
             side, first, last = _REQUEST, span["first"], span["last"] + horizon
         stored = history.read_range(spark, first.date(), last.date())
         is_near = (F.col("side") == side) & F.col("arrival_ts").between(first, last)
-        rows = rows.unionByName(stored.where(is_near))
-    return rows
+        nearby = nearby.unionByName(stored.where(is_near))
+    return batch.unionByName(_in_conflict(nearby, batch, work_path))
+
+
+def _in_conflict(stored: DataFrame, batch: DataFrame, work_path: str) -> DataFrame:
+    """Stored requests older than a document of the batch, and documents newer than a request.
+
+    Most requests are served the current version, so this leaves little of a day's history.
+    """
+    version, is_request = F.col("documentversion"), F.col("side") == _REQUEST
+    bounds = batch.groupBy(F.col("skuid").alias("product")).agg(
+        F.min(F.when(is_request, version)).alias("least_served"),
+        F.max(F.when(~is_request, version)).alias("newest"),
+    )
+    conflicts = F.when(is_request, version < F.col("newest")).otherwise(
+        version > F.col("least_served")
+    )
+    # As a table, the bounds have a known size. Spark broadcasts them while that is small, and
+    # otherwise splits the join's tasks for a hot product.
+    same_product = F.col("skuid") == F.col("product")
+    return stored.join(materialize(bounds, work_path), same_product & conflicts, "left_semi")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
+from functools import cache
 
 from pyspark.sql import types as T
 
@@ -24,8 +25,9 @@ def text_of(payload: bytes | None) -> str:
     return (payload or b"").decode(errors="replace")
 
 
+@cache
 def json_objects(text: str) -> list[dict] | None:
-    """The objects of a payload, or None if it is malformed."""
+    """The objects of a payload, or None if it is malformed. Callers must not change them."""
     if not text.strip(WHITE_SPACE):
         return []
     try:

@@ -74,14 +74,6 @@ def test_sound_settings_reach_the_source_and_the_job(spark, inbox, out, caplog,
     assert not Path(out).exists()
 
 
-def test_the_sample_may_be_a_file(spark, inbox, tmp_path, out):
-    (tmp_path / "sample.json").write_text('{"title": ""}')
-    path = str(tmp_path / "sample.json")
-    settings = replace(SOUND, record_sample=None, sample_path=path, output_path=out)
-    job = settings.build(spark, lambda *_: inbox.stream())
-    assert job.read().columns == ["title", "year", "month", "day"]
-
-
 @pytest.fixture
 def launch_settings(spark, out):
     settings = replace(SOUND, output_path=out)
@@ -103,3 +95,15 @@ def test_the_launcher_reads_its_settings_from_the_session(spark, handmade_dir, o
 
     spark.conf.set(CONF_KEYS["stream_name"], "retired_stream")
     assert main(arguments, spark) == 2
+
+
+@pytest.mark.usefixtures("launch_settings")
+def test_the_launchers_sample_may_be_a_file(spark, inbox, tmp_path):
+    (tmp_path / "sample.json").write_text('{"title": ""}')
+    spark.conf.set(CONF_KEYS["record_sample"], str(tmp_path / "sample.json"))
+    job = JobSettings.from_session(spark).build(spark, lambda *_: inbox.stream())
+    assert job.read().columns == ["title", "year", "month", "day"]
+
+    spark.conf.set(CONF_KEYS["record_sample"], "title: neither JSON nor a path")
+    with pytest.raises(JobRefused, match="bad_sample"):
+        JobSettings.from_session(spark).build(spark, pytest.fail)
