@@ -84,9 +84,9 @@ def json_rows(reading: Column, schema: T.StructType, options: Options = None) ->
     if any(isinstance(leaf, T.DecimalType) for leaf in _leaf_types(schema)):
         elements = _with_exact_decimals(elements, text, schema, options)
     readings = F.coalesce(elements, F.array(reading))
-    reviewed = F.transform(readings, lambda one: json_row(one, schema))
+    checked = F.transform(readings, lambda one: json_row(one, schema))
     clean = F.array(_fields_and_fault(reading, F.lit(None)))
-    return F.when(text.isNotNull(), reviewed).when(reading.isNotNull(), clean)
+    return F.when(text.isNotNull(), checked).when(reading.isNotNull(), clean)
 
 
 def json_row(reading: Column, schema: T.StructType) -> Column:
@@ -174,7 +174,7 @@ def _with_exact_decimals(
 
 
 def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
-    """Judge each field by its last value, where Spark keeps and flags any of a repeated name's."""
+    """Settle each field by its last value, where Spark keeps and flags any of a repeated name's."""
     typed = [field for field in schema if not isinstance(field.dataType, T.StringType)]
     may_fail_inside = any(
         not isinstance(leaf, T.StringType) and leaf is not field.dataType
@@ -182,7 +182,7 @@ def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
         for leaf in _leaf_types(field.dataType)
     )
 
-    def judged(last: Column) -> Column:
+    def settled(last: Column) -> Column:
         values = {name: reading[name] for name in (*schema.names, _REJECTED)}
         for field in typed:
             fitting = fits(json_type(last[field.name]), field.dataType)
@@ -191,7 +191,7 @@ def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
         fields = F.struct(*(value.alias(name) for name, value in values.items()))
         return _fields_and_fault(fields, F.when(lost | F.lit(may_fail_inside), MISTYPED))
 
-    return using(value_outlines(reading[_REJECTED], [field.name for field in typed]), judged)
+    return using(value_outlines(reading[_REJECTED], [field.name for field in typed]), settled)
 
 
 def _fields_and_fault(fields: Column, fault: Column) -> Column:

@@ -19,6 +19,8 @@ _SLOT = timedelta(minutes=15)
 _SLOTS_PER_HOUR = HOUR // _SLOT
 _SLOTS_PER_DAY = DAY // _SLOT
 
+# A longer silence means that the stream was out of use, or that a stray record has a wrong time.
+_LONGEST_OUTAGE = timedelta(days=31)
 # Nine in ten normally distributed values lie within this many standard deviations.
 _NINE_IN_TEN = 1.645
 # Sizes are compared as logarithms, and are taken to vary by at least this much.
@@ -81,16 +83,24 @@ def _slot_totals(streams: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _with_empty_slots(totals: DataFrame) -> DataFrame:
-    """Add the slots without records between a stream's first and last."""
-    following = F.lead("slot").over(Window.partitionBy("stream_name").orderBy("slot"))
-    gap = F.sequence("slot", F.coalesce(following - 1, "slot"))
-    filled = totals.withColumn("gap", gap).withColumn("each", F.explode("gap"))
+    """Add the slots in which a running stream had no records.
+
+    The slot in which the stream starts or ends is only partly seen, so it is not ``is_whole``.
+    """
+    in_order, slot = Window.partitionBy("stream_name").orderBy("slot"), F.col("slot")
+    previous, following = F.lag(slot).over(in_order), F.lead(slot).over(in_order)
+    longest = _LONGEST_OUTAGE // _SLOT
+    was_running, runs_on = slot - previous <= longest, following - slot <= longest
+    gap = F.sequence(slot, F.when(runs_on, following - 1).otherwise(slot))
+    spans = totals.withColumns({"gap": gap, "is_inner": was_running & runs_on})
+    filled = spans.withColumn("each", F.explode("gap"))
     is_own = F.col("each") == F.col("slot")
     counts = (F.when(is_own, F.col(c)).otherwise(0).alias(c) for c in ("records", "bad", "sized"))
     quartiles = F.when(is_own, F.col("size_quartiles"))
     return filled.select(
         "stream_name",
         F.col("each").alias("slot"),
+        (~is_own | F.col("is_inner")).alias("is_whole"),
         *counts,
         quartiles[1].alias("log_size"),
         (quartiles[2] - quartiles[0]).alias("size_spread"),
@@ -132,6 +142,7 @@ def _with_normal_values(slots: DataFrame) -> DataFrame:
 def _checks() -> Column:
     records, normal = F.col("records"), F.col("normal_hour_records") / _SLOTS_PER_HOUR
     volume_deviation = _count_deviation(records, normal) / F.col("burstiness")
+    is_quiet = F.col("is_whole") & (records < normal / 4)
 
     bad, normal_bad = F.col("bad"), records * F.col("normal_bad_share")
     bad_deviation = _count_deviation(bad, normal_bad)
@@ -143,7 +154,7 @@ def _checks() -> Column:
     size_deviation = F.least(size_shift / size_spread, F.lit(1.0)) * F.sqrt("sized")
 
     return F.array(
-        _check("outage", records, normal, volume_deviation, records < normal / 4),
+        _check("outage", records, normal, volume_deviation, is_quiet),
         _check("spike", records, normal, volume_deviation, records > normal * 2),
         _check("bad_records", bad, normal_bad, bad_deviation, bad > normal_bad * 3),
         _check("payload_size", size, normal_size, size_deviation, F.exp(size_shift) > 1.5),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -52,6 +52,7 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {PARQUET: {}, JSON: {}, CSV: {**_CSV_DIALECT, "multiLine": "true"}}
 
 FolderValues = tuple[str | None, ...]
+Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
 
 
 @dataclass(frozen=True)
@@ -92,14 +93,13 @@ class Dataset:
 
     def append(self, rows: DataFrame, *, max_rows_per_file: int = 0) -> None:
         """Add a batch of rows as new files. Earlier files stay as they are."""
-        self.require_plain_folders(rows.sparkSession)
-        rows = self._own_columns(rows)
         if self.batch_folders:
-            rows = rows.withColumn(BATCH_FOLDER, F.lit(unique_name()))
-        writer = self._configure(rows.write).option("maxRecordsPerFile", max_rows_per_file)
-        writer.mode("append").save(self.path)
+            self.append_once(rows, unique_name(), max_rows_per_file=max_rows_per_file)
+        else:
+            self.require_plain_folders(rows.sparkSession)
+            self._write(rows, self.path, max_rows_per_file)
 
-    def append_once(self, rows: DataFrame, batch_name: str) -> None:
+    def append_once(self, rows: DataFrame, batch_name: str, *, max_rows_per_file: int = 0) -> None:
         """Add a named batch, which may be offered again after a failure without doubling rows.
 
         The batch is first written whole under ``_batches/``, where readers do not look. Each
@@ -108,16 +108,11 @@ class Dataset:
         """
         if not self.batch_folders:
             raise ValueError("append_once needs a dataset with batch folders")
-        spark = rows.sparkSession
-        self.require_plain_folders(spark)
-        root = Location(spark, self.path)
+        root = Location(rows.sparkSession, self.path)
+        self.require_plain_folders(root.spark)
         prepared = root / _PREPARED_BATCHES / batch_name
-
-        def hidden(path: str) -> Dataset:
-            return replace(self, path=path, batch_folders=False)
-
-        write_once(rows, prepared, lambda path: hidden(path).append(rows))
-        for folder in hidden(prepared.path).list_folders(spark).values():
+        write_once(rows, prepared, lambda path: self._write(rows, path, max_rows_per_file))
+        for folder in prepared.glob(self._folder_pattern):
             (prepared / folder).move_to(root / folder / f"{BATCH_FOLDER}={batch_name}")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -153,8 +148,8 @@ class Dataset:
 
     def list_folders(self, spark: SparkSession) -> dict[FolderValues, str]:
         """The path of each folder, relative to the dataset, by its folder values."""
-        pattern = "/".join(f"{name}=*" for name in self.folders)
-        return {_folder_values(path): path for path in Location(spark, self.path).glob(pattern)}
+        paths = Location(spark, self.path).glob(self._folder_pattern)
+        return {_folder_values(path): path for path in paths}
 
     def folders_between(
         self, spark: SparkSession, first: date, last: date
@@ -197,16 +192,24 @@ class Dataset:
     def _levels(self) -> list[str]:
         return [*self.folders, BATCH_FOLDER] if self.batch_folders else list(self.folders)
 
+    @property
+    def _folder_pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self.folders)
+
+    def _write(self, rows: DataFrame, path: str, max_rows_per_file: int) -> None:
+        writer = self._configure(self._own_columns(rows).write)
+        writer.option("maxRecordsPerFile", max_rows_per_file).mode("append").save(path)
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         names = [*self.schema.names, *self.folders]
         return rows if rows.columns == names else rows.select(*map(named, names))
 
-    def _configure(self, writer):
+    def _configure(self, writer: Writer) -> Writer:
         options = dict(_WRITE_OPTIONS[self.file_format])
         if self.file_format == CSV and len(self.schema) == 1:
             # A lone null would make an empty line, and readers skip those.
             options["nullValue"] = '""'
-        return writer.format(self.file_format.lower()).options(**options).partitionBy(*self._levels)
+        return writer.format(self.file_format.lower()).options(**options).partitionBy(*self.folders)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         # Declaring the folders as text keeps "03" from being read as the number 3.

@@ -35,7 +35,8 @@ class Location:
 
     @cached_property
     def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._hadoop_path.getFileSystem(settings)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

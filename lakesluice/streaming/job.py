@@ -4,8 +4,9 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +41,10 @@ class StreamJob:
         if self.interval <= timedelta(0):
             raise JobRefused("bad_interval", f"{self.interval} is not a positive time")
 
+    def every(self, interval: timedelta) -> Self:
+        """The same job with another time between flushes."""
+        return replace(self, interval=interval)
+
     def start(self) -> StreamingQuery:
         """Run without end, flushing what has arrived once per ``interval``."""
         milliseconds = self.interval // timedelta(milliseconds=1)

@@ -124,16 +124,10 @@ class Conversion:
         """The job that converts a stream of records into the dataset at ``path``."""
         rows = self.convert(records)
         dataset = Dataset.for_rows(rows, path, self.output_format, self.folders, batch_folders)
-        return land(rows, dataset, name=name, interval=interval)
+        return land(rows, dataset, name=name).every(interval)
 
 
-def land(
-    rows: DataFrame,
-    dataset: Dataset,
-    *,
-    name: str = DEFAULT_NAME,
-    interval: timedelta = DEFAULT_INTERVAL,
-) -> StreamJob:
+def land(rows: DataFrame, dataset: Dataset, *, name: str = DEFAULT_NAME) -> StreamJob:
     """The job that appends a stream of rows to a dataset, keeping its position under ``name``."""
     spark, position = rows.sparkSession, position_of(dataset.path, name)
     if not Location(spark, position).exists():
@@ -141,9 +135,7 @@ def land(
         dataset.require_plain_folders(spark)
         if not dataset.batch_folders and dataset.list_folders(spark):
             raise JobRefused("foreign_dataset", f"a commit log would hide files in {dataset.path}")
-    return StreamJob(
-        spark, dataset.stream_writer(rows), position, lambda: dataset.read(spark), interval
-    )
+    return StreamJob(spark, dataset.stream_writer(rows), position, lambda: dataset.read(spark))
 
 
 def archive_records(records: DataFrame, path: str) -> StreamJob:

@@ -56,8 +56,8 @@ def drop_retries(records: DataFrame, remember_for: timedelta | None = None) -> D
     """Keep one record of each ``partition_key`` and byte-identical payload in a stream.
 
     A retry can arrive on any day, so a 32-byte digest of each message is kept as streaming state.
-    It is kept for good, or for ``remember_for`` after the job first saw the message. That span is
-    processing time, so no record is ever dropped for being late.
+    It is kept for good, or for at least ``remember_for`` after the job first saw the message. That
+    span is processing time, so no record is ever dropped for being late.
     """
     messages = _thin_copies(records.withColumn("_digest", message_digest()), "_digest")
     if remember_for is None:

@@ -92,6 +92,8 @@ def test_planted_incidents_are_found_and_nothing_else(spark):
     }
     streams = {name: week_of_traffic(spark, len(name), planted[name]) for name in planted}
     streams["silent"] = streams["calm"].where(F.lit(False))
+    stray = spark.sql("SELECT TIMESTAMP '9999-01-01 00:00:00Z', X'00', false")
+    streams["with a stray time"] = streams["calm"].union(stray)
 
     found = values_of(find_anomalies(streams), "stream_name", "anomaly", "started_at", "ended_at")
 

@@ -121,6 +121,13 @@ def test_records_wait_for_the_next_flush(inbox, out):
     assert values_of(job.run(timedelta(seconds=1)), "n") == [1]
 
 
+def test_a_timed_run_with_nothing_new_ends_without_waiting_for_a_flush(inbox, out):
+    inbox.deliver(number(1))
+    job = NUMBERS.stream(inbox.stream(), out, interval=timedelta(days=3650))
+    job.drain()
+    assert values_of(job.run(timedelta(0)), "n") == [1]
+
+
 def test_writers_that_would_hide_or_lose_rows_are_refused(spark, inbox, tmp_path):
     inbox.deliver(number(1))
     streamed, appended = str(tmp_path / "streamed"), str(tmp_path / "appended")
