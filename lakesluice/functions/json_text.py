@@ -111,16 +111,22 @@ def outline(object_text: Column) -> Column:
 def outline_fields(object_outline: Column) -> Column:
     """The top-level fields of an outline, as an array of ``struct<key, value>``."""
     parsed = F.from_json(object_outline, T.MapType(T.StringType(), T.StringType()), _OPTIONS)
-    return using(F.map_entries(parsed), last_of_each_key)
+    return last_of_each_key(F.map_entries(parsed))
 
 
 def last_of_each_key(entries: Column) -> Column:
-    """The entries of a parsed map that count. Spark's parser keeps all of a repeated name's."""
-    keys, size = entries["key"], F.size(entries)
-    last_entries = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry["key"])
-    )
-    return F.when(F.size(F.array_distinct(keys)) == size, entries).otherwise(last_entries)
+    """A parsed map's entries by key, without the earlier values that Spark keeps for a name."""
+
+    def last_of_runs(ordered: Column) -> Column:
+        def ends_run(entry: Column, at: Column) -> Column:
+            return ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
+
+        return F.transform(F.filter(ordered, ends_run), lambda entry: entry.dropFields("at"))
+
+    def placed(entry: Column, at: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), at.alias("at"), entry["value"].alias("value"))
+
+    return using(F.sort_array(F.transform(entries, placed)), last_of_runs)
 
 
 def value_texts(object_text: Column, names: list[str]) -> Column:

@@ -16,8 +16,9 @@ _SHARD = ["stream_name", "shard_id"]
 def shard_ancestors(shards: DataFrame) -> DataFrame:
     """Each shard with each listed ``ancestor_id`` above it, and the longest chain between them.
 
-    Parent links must form no cycle. Every pass joins the longest chains found so far to all
-    others, which doubles the reach, so a history a thousand generations deep takes ten passes.
+    Parent links must form no cycle. Chains of up to ``reach`` links are known exactly. Every pass
+    joins those of one length near the reach to all others, which almost doubles it, so a history a
+    thousand generations deep takes a dozen passes.
     """
     parents = F.explode(F.array_distinct(F.array("parent_shard_id", "adjacent_parent_shard_id")))
     listed = shards.select("stream_name", F.col("shard_id").alias("ancestor_id"))
@@ -27,15 +28,17 @@ def shard_ancestors(shards: DataFrame) -> DataFrame:
     work_path = new_work_folder(shards.sparkSession, "shard-ancestors")
     reach = 1
     while True:
-        lower = chains.where(F.col("links") == reach).selectExpr(*_SHARD, "ancestor_id AS via")
+        # Shortcuts make many longer chains look as long as the reach, so join below it.
+        step = reach - reach // 4
+        lower = chains.where(F.col("links") == step).selectExpr(*_SHARD, "ancestor_id AS via")
         upper = chains.withColumnRenamed("shard_id", "via")
         joined = lower.join(upper, ["stream_name", "via"]).drop("via")
         extended = (
-            chains.unionByName(joined.withColumn("links", F.col("links") + reach))
+            chains.unionByName(joined.withColumn("links", F.col("links") + step))
             .groupBy(*_SHARD, "ancestor_id")
             .agg(F.max("links").alias("links"))
         )
-        reach *= 2
+        reach += step
         chains = materialize(extended, f"{work_path}/{reach}")
         if chains.where(F.col("links") == reach).isEmpty():
             return chains

@@ -149,6 +149,18 @@ def test_deep_lineage_with_countless_paths(spark, generations):
     )
 
 
+def test_shortcuts_do_not_hide_the_longest_chain(spark):
+    shards = spark.range(60).selectExpr(
+        "'logs' AS stream_name",
+        "string(id) AS shard_id",
+        "string(id - 1) AS parent_shard_id",
+        "string(id - 2 - id % 5) AS adjacent_parent_shard_id",
+    )
+    assert values_of(shard_ancestors(shards), "shard_id", "ancestor_id", "links") == sorted(
+        (str(shard), str(above), shard - above) for shard in range(60) for above in range(shard)
+    )
+
+
 def test_work_folders_on_a_cluster_need_the_shared_folder():
     def cluster(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
