@@ -70,22 +70,24 @@ def _files_for(row_count: int, limit: int) -> int:
 def _deal_to_files(
     rows: DataFrame, dataset: Dataset, planned_files: dict[FolderValues, int]
 ) -> DataFrame:
-    """Give each planned file a task of its own, so a crowded folder is written by many tasks.
+    """Share the planned files out among the tasks, so that many tasks write a crowded folder.
 
     Rows go to their folder's files in turn, so repeated rows spread out like any others. A row's
     turn is its place in the files being scanned, which is the same when a task is run again.
     """
-    entries, tasks = [], 0
+    spark, entries, all_files = rows.sparkSession, [], 0
     for values, files in planned_files.items():
-        entries.append((*values, tasks, files))
-        tasks += files
+        entries.append((*values, all_files, files))
+        all_files += files
     planned_folder = [f"_{name}" for name in dataset.folders]
-    plan = _folder_table(rows.sparkSession, planned_folder, ["_first_task", "_files"], entries)
-    first_turn = F.hash(F.spark_partition_id())
-    placed = rows.withColumn("_turn", F.monotonically_increasing_id() + first_turn)
-    task = (F.col("_first_task") + F.pmod("_turn", "_files")).cast("int")
-    planned = placed.join(plan, F.array(*dataset.folders) == F.array(*planned_folder))
-    return planned.repartitionById(tasks, task)
+    plan = _folder_table(spark, planned_folder, ["_first_file", "_files"], entries)
+
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    same_folder = F.array(*dataset.folders) == F.array(*planned_folder)
+    file = F.col("_first_file") + F.pmod("_turn", "_files")
+    tasks = min(all_files, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task = F.floor(file * tasks / all_files).cast("int")
+    return rows.withColumn("_turn", turn).join(plan, same_folder).repartitionById(tasks, task)
 
 
 def _folder_table(

@@ -6,7 +6,8 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -109,6 +110,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/lakesluice/{purpose}-{unique_name()}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed again when the block ends."""
+    folder = Location(spark, new_work_folder(spark, purpose))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -126,6 +137,16 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows for several actions in turn. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def write_once(rows: DataFrame, target: Location, write: Callable[[str], None]) -> None:
     """Have ``write`` put the rows in a folder that then appears whole as ``target``.
 

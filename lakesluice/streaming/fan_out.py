@@ -1,15 +1,14 @@
 """Read a stream once and land it in several datasets."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 
 from lakesluice.formats import OUTPUT_FORMATS
 from lakesluice.sinks.dataset import Dataset, stream_batch_name
 from lakesluice.sources.streams import union_streams
+from lakesluice.storage import cached
 from lakesluice.streaming.job import StreamJob, position_of
 
 
@@ -31,17 +30,10 @@ def fan_out(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_name = stream_batch_name(batch, batch_id)
-
-        @inheritable_thread_target(batch.sparkSession)
-        def write(output: Output) -> None:
-            output.dataset.append_once(batch.where(output.condition), batch_name)
-
-        batch.persist()
-        try:
-            with ThreadPoolExecutor(len(outputs)) as pool:
-                list(pool.map(write, outputs))
-        finally:
-            batch.unpersist()
+        # One after the other, so that the first write fills the cache and the source is read once.
+        with cached(batch):
+            for output in outputs:
+                output.dataset.append_once(batch.where(output.condition), batch_name)
 
     return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(write_batch), position, read)
 

@@ -1,6 +1,7 @@
 """Land each record or message once, although sources and producers send some again."""
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
 
@@ -14,6 +15,7 @@ from lakesluice.functions.times import date_parts, utc_date
 from lakesluice.operators.records import message_digest
 from lakesluice.schemas import RECORD_ID, ROW_ID
 from lakesluice.sinks.dataset import Dataset, stream_batch_name
+from lakesluice.storage import cached
 from lakesluice.streaming.job import StreamJob, position_of
 from lakesluice.streaming.landing import Conversion
 
@@ -41,11 +43,12 @@ def land_without_redeliveries(records: DataFrame, conversion: Conversion, path:
     dataset = Dataset.for_rows(rows, path, folders=conversion.folders, batch_folders=True)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(list(RECORD_ID))
-        landed = _landed_alongside(batch, dataset)
-        if landed is not None:
-            fresh = fresh.join(landed.select(*RECORD_ID), list(RECORD_ID), "left_anti")
-        dataset.append_once(conversion.convert(fresh), stream_batch_name(batch, batch_id))
+        has_landed = bool(dataset.list_folders(batch.sparkSession))
+        with cached(batch) if has_landed else nullcontext():
+            fresh = batch.dropDuplicates(list(RECORD_ID))
+            if has_landed:
+                fresh = fresh.join(_landed_alongside(batch, dataset), list(RECORD_ID), "left_anti")
+            dataset.append_once(conversion.convert(fresh), stream_batch_name(batch, batch_id))
 
     spark, needed = records.sparkSession, records.select(*RECORD_ID, "arrival_ts", "payload")
     writer = needed.writeStream.foreachBatch(land_batch)
@@ -78,20 +81,15 @@ def land_without_retries(
     return replace(job, session_defaults=_LARGE_STATE)
 
 
-def _landed_alongside(batch: DataFrame, dataset: Dataset) -> DataFrame | None:
-    """The landed rows that could be originals of the batch's records, if there are any."""
-    folders = dataset.list_folders(batch.sparkSession)
-    if not folders:
-        return None
-    arrival = F.col("arrival_ts")
+def _landed_alongside(batch: DataFrame, dataset: Dataset) -> DataFrame:
+    """The ids of the landed records that could be originals of the batch's."""
+    spark, arrival = batch.sparkSession, F.col("arrival_ts")
     days, earliest = batch.agg(
         F.collect_set(F.array(*date_parts(utc_date(arrival)))), F.min(F.unix_micros(arrival))
     ).first()
-    touched = [folders[day] for day in map(tuple, days) if day in folders]
-    if not touched:
-        return None
-    landed = dataset.read_folders(batch.sparkSession, touched)
-    return landed.where(arrival >= F.timestamp_micros(F.lit(earliest)))
+    touched = [path for day, path in dataset.list_folders(spark).items() if list(day) in days]
+    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    return dataset.read_folders(spark, touched).where(arrival >= since).select(*RECORD_ID)
 
 
 def _thin_copies(rows: DataFrame, key: str) -> DataFrame:

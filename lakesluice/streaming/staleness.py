@@ -12,7 +12,7 @@ from lakesluice.schemas import ROW_ID
 from lakesluice.sinks.dataset import Dataset
 from lakesluice.sinks.merged_table import MergedTable
 from lakesluice.sources.streams import union_streams
-from lakesluice.storage import Location, materialize, new_work_folder
+from lakesluice.storage import cached, materialize, passing_folder
 from lakesluice.streaming.job import StreamJob, position_of
 
 _REQUEST, _DOCUMENT = "request", "document"
@@ -77,17 +77,12 @@ def track_stale_requests(
     findings = MergedTable(f"{path}/stale", finding.schema, finding.columns[:-1], [newest])
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
-        work = Location(batch.sparkSession, new_work_folder(batch.sparkSession, "stale-requests"))
-        batch.persist()
-        try:
-            rows = _with_possible_matches(batch, history, horizon, f"{work.path}/bounds")
+        with cached(batch), passing_folder(batch.sparkSession, "stale-requests") as work:
+            rows = _with_possible_matches(batch, history, horizon, f"{work}/bounds")
+            history.append(batch)
             asked, published = (rows.where(F.col("side") == side) for side in sides)
-            stale = find_stale_requests(asked, published, f"{work.path}/slices", horizon)
+            stale = find_stale_requests(asked, published, f"{work}/slices", horizon)
             findings.merge(stale, batch_id)
-            history.append(batch)
-        finally:
-            batch.unpersist()
-            work.remove()
 
     spark = requests.sparkSession
     writer = versions.writeStream.foreachBatch(check_batch)
