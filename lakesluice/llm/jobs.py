@@ -5,11 +5,18 @@ runs are easy to compare.
 """
 
 import os
+from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesluice.llm import secret_scan
+from lakesluice.llm.byte_bpe import Vocabulary, encode_texts
+from lakesluice.llm.jaccard_join import JaccardJoin, jaccard_components
+from lakesluice.llm.licences import scan_licences, train_licence_model
+from lakesluice.llm.mixing import mix_sources
+from lakesluice.llm.quality.chain import ChainModel
+from lakesluice.llm.quality.classifier import GOOD_FROM, score_quality, train_quality_model
 from lakesluice.llm.repeated_passages import remove_repeated_passages
 from lakesluice.llm.support.texts import text_of
 from lakesluice.llm.token_counts import count_tokens
@@ -27,10 +34,28 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    return Vocabulary.read(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+
+
+def rotating_weights(sources: list[str | None]) -> list[int]:
+    return list(islice(cycle((3, 1, 2)), len(sources)))
+
+
+def is_held_out() -> Column:
+    """The quarter of all documents whose labels are kept for measuring the quality model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> ChainModel:
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_quality_model(docs, labels.where(~is_held_out()))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its secrets counted by kind, a digest of the well-known ones, and all spans."""
 
-    def count(kind: str):
+    def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")
 
     well_known = F.filter("secrets", lambda f: f.kind != secret_scan.NOVEL)
@@ -65,9 +90,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -86,3 +111,42 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its confirmed licence families, and the paragraphs that suggest one."""
+    scanned = scan_licences(read_table(spark, data_dir, "documents"), train_licence_model(spark))
+    return scanned.select("doc_id", "licences", "findings")
+
+
+def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words taken by a mix of 150% of the corpus, at weights 3, 1, 2 in turn."""
+    return mix_sources(read_table(spark, data_dir, "documents"), rotating_weights).taken()
+
+
+def byte_bpe_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of their decoded bytes."""
+    vocabulary, ids = byte_vocabulary(tokenizer_dir), F.col("token_ids")
+    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of 3-word shingles, and its group at a similarity of 0.9."""
+    join = JaccardJoin(shingle_words=3, min_percent=90)
+    return jaccard_components(read_table(spark, data_dir, "documents"), join)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality score, the decision, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, quality_model(docs, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesluice.functions.columns import named
-from lakesluice.llm.support.texts import annotate, other_columns
+from lakesluice.llm.support.texts import annotate
 from lakesluice.storage import unique_name
 
 ASSIGN, ACCESS, HEX, NOVEL = KINDS = ("assign", "access", "hex", "novel")
@@ -101,22 +101,23 @@ def redact_secrets(
     scan: SecretScan = SecretScan(),
     mask: str = "[REDACTED]",
     text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Put ``mask`` in place of every secret that ``find_secrets`` reports, and add ``n_secrets``.
+    """The same rows and columns, with ``mask`` in place of each secret that ``find_secrets`` reports.
 
-    Overlapping secrets share one mask. Texts without secrets, null ones included, are unchanged.
+    Overlapping secrets share one mask. A ``length_column`` gets the new length of a changed text.
+    Rows without secrets, those with a null text included, are unchanged.
     """
     scanner, masked = _Scanner(scan), f"masked_{unique_name()}"
 
     def describe(texts: pa.Array) -> list:
-        changed, counts = [None] * len(texts), [0] * len(texts)
-        for row, text, findings in scanner.scan(texts):
-            changed[row], counts[row] = _masked(text, findings, mask), len(findings)
-        return [changed, counts]
-
-    rows = annotate(docs, text_column, describe, f"{masked} string, n_secrets int")
-    rows = rows.withColumn(text_column, F.coalesce(masked, named(text_column)))
-    return rows.select(other_columns(rows, [masked]))
+        changed = {row: _masked(text, findings, mask) for row, text, findings in scanner.scan(texts)}
+        return [[changed.get(row) for row in range(len(texts))]]
+
+    updates = {text_column: F.coalesce(masked, named(text_column))}
+    if length_column:
+        updates[length_column] = F.coalesce(F.length(masked), named(length_column))
+    return annotate(docs, text_column, describe, f"{masked} string").withColumns(updates).drop(masked)
 
 
 def span_list(findings: Column) -> Column:

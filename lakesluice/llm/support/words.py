@@ -43,7 +43,8 @@ def hash_each(values: pa.Array) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each position on, as far as that many are left."""
-    return _fold_windows(hashes, length, _hash_pair)
+    # Halves may overlap, so without the length "a b c" would equal "a b b c".
+    return _fold_windows(hashes, length, _hash_pair) + np.uint64(length)
 
 
 def window_minima(values: np.ndarray, length: int) -> np.ndarray:
