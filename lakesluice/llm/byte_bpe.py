@@ -67,8 +67,7 @@ class Vocabulary:
 
 def _ids(word: Column, ranks: Column) -> Column:
     """The ids of a word in hexadecimal. A word that is itself a piece needs no merges."""
-    padded = F.concat(F.lit("<<"), word, F.lit(">>"))
-    merged = using(padded, lambda bound: _fold_merges(bound, ranks))
+    merged = using(F.concat(word, F.lit("..")), lambda padded: _fold_merges(padded, ranks))
     whole = look_up(ranks, word)
     return F.when(whole.isNull(), merged).otherwise(F.array(whole))
 
@@ -76,38 +75,43 @@ def _ids(word: Column, ranks: Column) -> Column:
 def _fold_merges(padded: Column, ranks: Column) -> Column:
     """Merge the neighbouring parts of least rank, leftmost first, until no two make a piece.
 
-    The state has one number for each part: the rank of the part joined with the next, then the
-    part's position. So its minimum is the next merge. The padding forms parts that join nothing.
+    The state has one number for each part and its successor: their rank as one piece, their start
+    and their end. So its minimum is the next merge, and the two pairs that overlap that one grow to
+    cover it. The padding is the successor of the last part, and joins nothing.
     """
 
-    def position(part: Column) -> Column:
-        return part.bitwiseAND(0xFFFFFFFF).cast("int")
+    def start(pair: Column) -> Column:
+        return F.shiftright(pair, 16).bitwiseAND(0xFFFF)
 
-    def rank(start: Column, end: Column) -> Column:
-        return using(F.substring(padded, start, end - start), lambda piece: look_up(ranks, piece))
+    def end(pair: Column) -> Column:
+        return pair.bitwiseAND(0xFFFF)
 
-    def part(start: Column, pair_end: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank(start, pair_end), F.lit(_NO_RANK)).cast("long"), 32) + start
+    def rank(first: Column, last: Column) -> Column:
+        return using(F.substring(padded, first, last - first), lambda piece: look_up(ranks, piece))
 
-    def merge_at(parts: Column, at: Column) -> Column:
-        changed = F.transform(
-            F.array(at - 1, at), lambda i: part(position(parts[i]), position(parts[i + 3]))
-        )
-        return F.concat(F.slice(parts, 1, at - 1), changed, F.slice(parts, at + 3, F.size(parts)))
+    def pair_at(first: Column, last: Column) -> Column:
+        return F.coalesce(rank(first, last), F.lit(_NO_RANK)) * 2**32 + first * 2**16 + last
 
-    def step(parts: Column, _: Column) -> Column:
-        best = F.array_position(parts, F.least(F.array_min(parts), F.lit(_NO_RANK << 32)))
-        return using(
-            best.cast("int") - 1, lambda at: F.when(at < 0, parts).otherwise(merge_at(parts, at))
-        )
+    def merge(pairs: Column, best: Column) -> Column:
+        def grown(pair: Column) -> Column:
+            overlaps = (end(pair) > start(best)) & (start(pair) < end(best))
+            both = pair_at(F.least(start(pair), start(best)), F.greatest(end(pair), end(best)))
+            return F.when(overlaps, both).otherwise(pair)
+
+        merged = F.transform(F.array_remove(pairs, best), grown)
+        return F.when(best < _NO_RANK * 2**32, merged).otherwise(pairs)
+
+    def step(pairs: Column, _: Column) -> Column:
+        return using(F.array_min(pairs), lambda best: merge(pairs, best))
+
+    def finish(pairs: Column) -> Column:
+        def part(pair: Column, i: Column) -> Column:
+            return rank(start(pair), F.coalesce(start(F.get(pairs, i + 1)), end(pair) - 2))
 
-    def finish(parts: Column) -> Column:
-        inner = F.sequence(F.lit(1), F.size(parts) - 3)
-        return F.transform(inner, lambda i: rank(position(parts[i]), position(parts[i + 1])))
+        return F.transform(pairs, part)
 
-    length = F.octet_length(padded)
-    single_bytes = F.transform(F.sequence(F.lit(1), length + 1, F.lit(2)), lambda i: part(i, i + 4))
-    return F.aggregate(F.array_repeat(F.lit(0), F.shiftright(length, 1) - 3), single_bytes, step, finish)
+    byte_starts = F.sequence(F.lit(1), F.octet_length(padded) - 3, F.lit(2))
+    return F.aggregate(byte_starts, F.transform(byte_starts, lambda i: pair_at(i, i + 4)), step, finish)
 
 
 def encode_texts(
