@@ -30,10 +30,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument(
         "--drain", action="store_true", help="land what has arrived and stop, instead of running on"
     )
-    parser.add_argument(
+    sink = parser.add_mutually_exclusive_group()
+    sink.add_argument(
         "--batch-folders",
         action="store_true",
-        help="publish batches by rename, so that the dataset can be compacted in place",
+        help="give each batch a folder of its own, so that readers see all of its files at once",
+    )
+    sink.add_argument(
+        "--commit-log",
+        action="store_true",
+        help="publish batches through Spark's commit log, for object stores without atomic renames",
     )
     options = parser.parse_args(arguments)
 
@@ -43,7 +49,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         open_stream = CapturedStreams.found_in(spark, options.captured)
     try:
         settings = JobSettings.from_session(spark)
-        job = settings.build(spark, open_stream, batch_folders=options.batch_folders)
+        job = settings.build(
+            spark, open_stream, batch_folders=options.batch_folders, commit_log=options.commit_log
+        )
     except JobRefused as refusal:
         logger.error("The job is refused: %s", refusal)
         return 2

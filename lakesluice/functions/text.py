@@ -16,8 +16,8 @@ def is_utf8(charset: str) -> bool:
 def decode(payload: Column, charset: str = UTF_8) -> Column:
     """The payload as text. In UTF-8 each maximal invalid byte sequence becomes one U+FFFD.
 
-    Bad bytes in other character sets fail the task, unless the session has
-    ``spark.sql.legacy.codingErrorAction`` on. ISO-8859-1 has no bad bytes.
+    Other character sets need ``spark.sql.legacy.codingErrorAction`` for that, which the operators
+    in :mod:`lakesluice.operators.records` see to. ISO-8859-1 has no bad bytes.
     """
     if is_utf8(charset):
         return F.make_valid_utf8(payload.cast("string"))

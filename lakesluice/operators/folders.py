@@ -1,6 +1,6 @@
 """Columns that decide which folder a row lands in, and how rows are spread over files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +10,18 @@ from pyspark.sql.types import TimestampType
 from lakesluice.functions.columns import named
 from lakesluice.functions.times import TimeLayout, date_parts, hour_parts, utc_date
 from lakesluice.operators.records import require_distinct
+from lakesluice.storage import LONGEST_NAME_BYTES
 
 DATE_FOLDERS = ("year", "month", "day")
 HOUR_FOLDERS = (*DATE_FOLDERS, "hour")
 
-Clock = datetime | Column | None
+Clock = datetime | Column | Callable[[], datetime] | None
 
-# Short printable ASCII, apart from the names that Spark reads as null or skips as unfinished.
-_SAFE_FOLDER_VALUE = r"\A(?!__HIVE_DEFAULT_PARTITION__\z|~)[ -~]{1,64}(?<!\._COPYING_)\z"
+# Spark writes each of these as three characters in a folder's name, and reads it back unchanged.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+# What no path can hold, what Spark reads as null, and what it skips as an unfinished copy.
+_RESERVED = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
+_STAND_IN = r"~sha256-[0-9a-f]{64}\z"
 
 
 def with_date_folders(
@@ -42,6 +46,7 @@ def with_write_date(
     The clock is the current time by default. In a stream Spark saves that reading with the batch,
     so a batch that is repeated after a failure goes to the same folder, even past midnight.
     """
+    clock = clock() if callable(clock) else clock
     if isinstance(clock, datetime) and clock.utcoffset() is None:
         raise ValueError("the clock needs a time zone")
     now = F.current_timestamp() if clock is None else F.lit(clock)
@@ -69,13 +74,24 @@ def with_timestamp_parts(rows: DataFrame, text: Column, layouts: Sequence[TimeLa
     return _with_folders(parsed, ("layout", *HOUR_FOLDERS), values).drop(*readings)
 
 
-def folder_value(text: Column) -> Column:
-    """Untrusted text as a folder value: itself where any file system can hold it, else a digest.
+def folder_value(text: Column, folder: str) -> Column:
+    """Untrusted text as a value of ``folder``: itself, wherever a folder's name can hold it.
 
     Spark escapes slashes and other special characters, so no value leaves the dataset's folder.
+    Text that would make a name of over 255 bytes, or that Spark reserves, gets a stand-in that
+    shows what it is: the text's beginning, ``~sha256-`` and its digest.
     """
-    digest = F.concat(F.lit("~"), F.sha2(text, 256))
-    return F.when(text.rlike(_SAFE_FOLDER_VALUE), text).otherwise(digest)
+    name_bytes = (
+        len(folder.encode()) + 1 + F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+    )
+    fits = (name_bytes <= LONGEST_NAME_BYTES) & ~text.rlike(f"{_RESERVED}|{_STAND_IN}")
+    beginning = F.translate(F.left(text, F.lit(24)), "\x00", " ")
+    return F.when(fits, text).otherwise(F.concat(beginning, F.lit("~sha256-"), F.sha2(text, 256)))
+
+
+def is_stand_in(value: Column) -> Column:
+    """Whether :func:`folder_value` has put this value in the place of another."""
+    return value.rlike(_STAND_IN)
 
 
 def spread_evenly(rows: DataFrame, files: int | None) -> DataFrame:

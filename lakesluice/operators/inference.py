@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from lakesluice.errors import JobRefused
 from lakesluice.functions import samples
 from lakesluice.functions.json_text import outline, outline_fields
+from lakesluice.operators.folders import DATE_FOLDERS
 from lakesluice.operators.records import explode_objects
 
 # The helper travels with its tasks, so executors need not have this package installed.
@@ -21,6 +22,7 @@ cloudpickle.register_pickle_by_value(samples)
 
 # Spark reads JSON up to 1,000 levels deep, and merging an example takes a few calls per level.
 _RECURSION_LIMIT = 10_000
+_FOLDER_PREFIX = "ingest_"
 
 
 def schema_from_sample(sample: str | None) -> StructType:
@@ -32,17 +34,26 @@ def schema_from_sample(sample: str | None) -> StructType:
 
 
 def schema_from_files(spark: SparkSession, path: str, *, multi_line: bool = False) -> StructType:
-    """The schema of the sample records under ``path``: one per line, or one per file."""
+    """The schema of the sample records under ``path``: one per line, or one per file.
+
+    If the first line is no whole record, as in an indented sample, each file is read as one.
+    """
     unreadable = "_unreadable_sample"
     try:
         files = spark.read.json(path, multiLine=multi_line, columnNameOfCorruptRecord=unreadable)
     except (AnalysisException, IllegalArgumentException) as error:
         raise JobRefused("bad_sample", f"no sample can be read from {path}") from error
+    if unreadable in files.columns and not multi_line and _opens_unfinished(files, unreadable):
+        return schema_from_files(spark, path, multi_line=True)
     if not files.columns or unreadable in files.columns:
         raise JobRefused("bad_sample", f"the samples in {path} are malformed or have no field")
     return files.schema
 
 
+def _opens_unfinished(lines: DataFrame, unreadable: str) -> bool:
+    return lines.columns == [unreadable] or lines.first()[unreadable] is not None
+
+
 def describe_samples(sample_table: DataFrame) -> DataFrame:
     """For each ``sample_name``, the fields that a job would derive from its ``sample_text``.
 
@@ -104,12 +115,21 @@ def describe_stream(records: DataFrame) -> DataFrame:
 
 
 def sample_for_stream(records: DataFrame) -> DataFrame:
-    """One row with a ``record_sample`` under which no value in ``records`` is dropped or nulled."""
+    """One row with a ``record_sample`` under which no value in ``records`` is dropped or nulled.
+
+    ``date_folders`` has folder names that none of its fields clashes with. Both columns are named
+    after the job settings that take them.
+    """
     quoted_name = F.regexp_extract(F.to_json(F.array("field_name")), r"(?s)\A\[(.*)\]\z", 1)
-    entry = F.concat(quoted_name, F.lit(": "), "example")
-    fields = describe_stream(records).select(F.struct("position", entry.alias("entry")).alias("f"))
-    entries = F.sort_array(F.collect_list("f"))["entry"]
-    return fields.agg(
+    entry = F.struct("position", F.concat(quoted_name, F.lit(": "), "example").alias("entry"))
+    entries = F.sort_array(F.collect_list(entry))["entry"]
+
+    name, prefix = F.lower("field_name"), F.lit(_FOLDER_PREFIX)
+    clashes = name.rlike(rf"\A({_FOLDER_PREFIX})*({'|'.join(DATE_FOLDERS)})\z")
+    needed = F.coalesce(F.max(F.when(clashes, F.regexp_count(name, prefix) + 1)), F.lit(0))
+    folders = (F.concat(F.repeat(prefix, needed), F.lit(folder)) for folder in DATE_FOLDERS)
+    return describe_stream(records).agg(
         F.count("*").alias("fields"),
         F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")).alias("record_sample"),
+        F.concat_ws(",", *folders).alias("date_folders"),
     )

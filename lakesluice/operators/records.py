@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lakesluice.errors import JobRefused
 from lakesluice.formats import CSV, INPUT_FORMATS, JSON, require_flat, require_format
@@ -17,11 +17,24 @@ from lakesluice.functions.json_text import (
     json_rows,
     read_object,
 )
-from lakesluice.functions.text import UTF_8, decode, decode_for_json, is_blank, is_valid_utf8
+from lakesluice.functions.text import (
+    UTF_8,
+    decode,
+    decode_for_json,
+    is_blank,
+    is_utf8,
+    is_valid_utf8,
+)
+from lakesluice.session import under_setting
 
 
 def with_text(records: DataFrame, charset: str = UTF_8) -> DataFrame:
-    """Add the decoded payload as ``text``, so that later expressions share one decoding."""
+    """Add the decoded payload as ``text``, so that later expressions share one decoding.
+
+    Bytes that are invalid in ``charset`` become U+FFFD.
+    """
+    if not is_utf8(charset):
+        records = under_setting(records, "spark.sql.legacy.codingErrorAction", "true")
     return records.withColumn("text", decode(F.col("payload"), charset))
 
 
@@ -50,6 +63,7 @@ def parse_records(
 
     The schema is also the projection: other payload fields are dropped and absent ones are null.
     A null or blank payload gives no row. A bad one never fails the job; it gives null fields.
+    If two field names differ only in case, the rows belong to a case-sensitive session.
 
     ``keep`` names columns of ``records``, and may also name these:
 
@@ -59,6 +73,8 @@ def parse_records(
     """
     require_format(input_format, INPUT_FORMATS)
     require_distinct(schema, keep, "column_clash")
+    if _has_case_twins(schema):
+        records = under_setting(records, "spark.sql.caseSensitive", "true")
     texts = with_text(records, charset)
     if input_format == CSV:
         return _parse_csv(texts, schema, keep)
@@ -98,6 +114,15 @@ def require_distinct(schema: StructType, added: Sequence[str], reason: str) -> N
         raise JobRefused(reason, f"the fields {clashing} clash with the columns {list(added)}")
 
 
+def _has_case_twins(data_type: DataType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return _has_case_twins(data_type.elementType)
+    if not isinstance(data_type, StructType):
+        return False
+    has_twins = len({name.lower() for name in data_type.names}) < len(data_type)
+    return has_twins or any(_has_case_twins(field.dataType) for field in data_type)
+
+
 def _parse_json(
     texts: DataFrame, schema: StructType, keep: Sequence[str], charset: str, options: Options
 ) -> DataFrame:

@@ -1,16 +1,19 @@
 """Spark sessions tuned for landing jobs. The library gives the same results in any session."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A task's rows mostly go to one or two folders, so it need not sort them by folder before writing.
 WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+# Parquet files keep no minimum and maximum for Spark's default kind of timestamp.
+SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _SETTINGS = {
     **WRITE_SETTINGS,
+    **SKIPPABLE_TIMES,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,3 +53,18 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     for key, value in {**inherited, **settings}.items():
         sibling.conf.set(key, value)
     return sibling
+
+
+def under_setting(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The same batch or stream in a session that has a setting. The caller's is unchanged."""
+    spark = rows.sparkSession
+    if spark.conf.get(key) == value:
+        return rows
+    view = f"lakesluice_{uuid.uuid4().hex}"
+    # Dropping a view of just ``rows`` would also drop them from the cache.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        shared_views = spark.conf.get("spark.sql.globalTempDatabase")
+        return sibling_session(spark, {key: value}).table(f"{shared_views}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lakesluice.errors import JobRefused
 from lakesluice.formats import INPUT_FORMATS, OUTPUT_FORMATS, require_format
+from lakesluice.operators.folders import DATE_FOLDERS
 from lakesluice.operators.inference import schema_from_files, schema_from_sample
-from lakesluice.session import sibling_session
 from lakesluice.streaming.job import DEFAULT_INTERVAL, StreamJob
 from lakesluice.streaming.landing import Conversion
 
@@ -33,6 +32,7 @@ CONF_KEYS = {
     "output_format": "spark.output.record.format",
     "interval_minutes": "spark.batch.interval.time.in.minutes",
     "output_path": "spark.output.path",
+    "date_folders": "spark.output.date.folders",
 }
 JVM_PROPERTIES = {
     "app_name": "appname",
@@ -60,6 +60,7 @@ class JobSettings:
         interval_minutes: How long to buffer; 5 if absent.
         output_path: The dataset's folder.
         fallback_path: Used without an output path.
+        date_folders: Three names with commas between, for records with a year, month or day field.
     """
 
     app_name: str
@@ -74,6 +75,7 @@ class JobSettings:
     interval_minutes: str | None = None
     output_path: str | None = None
     fallback_path: str | None = None
+    date_folders: str | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> JobSettings:
@@ -90,10 +92,11 @@ class JobSettings:
     def path(self) -> str | None:
         return self.output_path or self.fallback_path
 
-    def build(
-        self, spark: SparkSession, open_stream: StreamOpener, *, batch_folders: bool = False
-    ) -> StreamJob:
-        """The job these settings describe, or :class:`JobRefused` for the first fault in them."""
+    def build(self, spark: SparkSession, open_stream: StreamOpener, **sink: bool) -> StreamJob:
+        """The job these settings describe, or :class:`JobRefused` for the first fault in them.
+
+        ``sink`` may ask for ``batch_folders`` or a ``commit_log``.
+        """
         self._require_complete()
         require_format(self.input_format, INPUT_FORMATS)
         require_format(self.output_format, OUTPUT_FORMATS)
@@ -102,14 +105,12 @@ class JobSettings:
             schema = schema_from_sample(self.record_sample)
         else:
             schema = schema_from_files(spark, self.sample_path)
-        conversion = Conversion(schema, self.input_format, self.output_format)
-        if _needs_case_sensitivity(schema):
-            spark = sibling_session(spark, {"spark.sql.caseSensitive": "true"})
+        conversion = Conversion(
+            schema, self.input_format, self.output_format, folders=self._folders()
+        )
         records = open_stream(spark, self.stream_name, self.region_name, self.reader_role)
         logger.info("%s: every %s to %s as %s", self, interval, self.path, schema.simpleString())
-        return conversion.stream(
-            records, self.path, name=self.app_name, interval=interval, batch_folders=batch_folders
-        )
+        return conversion.stream(records, self.path, name=self.app_name, interval=interval, **sink)
 
     def _require_complete(self) -> None:
         given = {
@@ -134,12 +135,11 @@ class JobSettings:
             raise JobRefused("bad_interval", f"{self.interval_minutes!r} is no count of minutes")
         return timedelta(minutes=int(digits[1]))
 
-
-def _needs_case_sensitivity(data_type: DataType) -> bool:
-    """Whether two fields differ only in case, which a default session cannot tell apart."""
-    if isinstance(data_type, ArrayType):
-        return _needs_case_sensitivity(data_type.elementType)
-    if not isinstance(data_type, StructType):
-        return False
-    has_twins = len({name.lower() for name in data_type.names}) < len(data_type)
-    return has_twins or any(_needs_case_sensitivity(field.dataType) for field in data_type)
+    def _folders(self) -> tuple[str, ...]:
+        if not self.date_folders:
+            return DATE_FOLDERS
+        names = tuple(name.strip() for name in self.date_folders.split(","))
+        usable = {name.lower() for name in names if re.fullmatch(r"[A-Za-z]\w*", name)}
+        if not len(names) == len(usable) == len(DATE_FOLDERS):
+            raise JobRefused("bad_folders", f"{self.date_folders!r} is not three different names")
+        return names

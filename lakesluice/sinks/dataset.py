@@ -18,6 +18,7 @@ from lakesluice.functions.columns import named
 from lakesluice.functions.times import date_from_parts
 from lakesluice.operators.folders import DATE_FOLDERS
 from lakesluice.operators.records import require_distinct
+from lakesluice.sinks.layout import Layout
 from lakesluice.storage import Location, escape_glob, unique_name, write_once
 
 BATCH_FOLDER = "batch"
@@ -47,6 +48,9 @@ _WRITE_OPTIONS = {
         "compression": "none",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # Readers drop a byte-order mark at the start of a file. The writer quotes a first value
+        # that begins with the comment character, so this keeps the mark.
+        "comment": "\ufeff",
     },
 }
 _READ_OPTIONS = {PARQUET: {}, JSON: {}, CSV: {**_CSV_DIALECT, "multiLine": "true"}}
@@ -60,8 +64,8 @@ class Dataset:
     """Files of one ``schema`` under ``path``, in folders named after the ``folders`` columns.
 
     Folder values are text and stand only in folder names. With ``batch_folders``, every write gets
-    a ``batch=`` folder of its own below them, which is what lets :meth:`append_once` publish a
-    batch whole and recognise it later.
+    a ``batch=`` folder of its own below them, so that its files there appear all at once. A writer
+    is refused if the dataset has another format or folder layout, or a field of another type.
 
     CSV cannot tell an empty string from null when read, and shows both as null.
     """
@@ -97,43 +101,72 @@ class Dataset:
             self.append_once(rows, unique_name(), max_rows_per_file=max_rows_per_file)
         else:
             self.require_plain_folders(rows.sparkSession)
+            self.claim(rows.sparkSession)
             self._write(rows, self.path, max_rows_per_file)
 
     def append_once(self, rows: DataFrame, batch_name: str, *, max_rows_per_file: int = 0) -> None:
         """Add a named batch, which may be offered again after a failure without doubling rows.
 
-        The batch is first written whole under ``_batches/``, where readers do not look. Each
-        folder's share is then moved into view by one rename. The emptied folder stays as a receipt,
-        so a repeat only moves what is left, even if the rest has been compacted since.
+        The batch is first written whole under ``_batches/``, where readers do not look, and then
+        moved into view: file by file, or with batch folders one folder's share at a time. Until
+        the last move, readers see a part of it. The emptied folder stays as a receipt, so a repeat
+        only moves what is left, even if the rest has been compacted since.
         """
-        if not self.batch_folders:
-            raise ValueError("append_once needs a dataset with batch folders")
         root = Location(rows.sparkSession, self.path)
         self.require_plain_folders(root.spark)
+        self._layout.claim(root)
         prepared = root / _PREPARED_BATCHES / batch_name
         write_once(rows, prepared, lambda path: self._write(rows, path, max_rows_per_file))
-        for folder in prepared.glob(self._folder_pattern):
-            (prepared / folder).move_to(root / folder / f"{BATCH_FOLDER}={batch_name}")
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that adds every batch of a stream exactly once.
-
-        Without batch folders this is Spark's file sink. Its commit log needs no renames, so it
-        suits object stores, but only that one stream may ever write to the dataset.
-        """
         if self.batch_folders:
+            for folder in prepared.glob(self._folder_pattern):
+                (prepared / folder).move_to(root / folder / f"{BATCH_FOLDER}={batch_name}")
+        else:
+            for file in prepared.glob(f"{self._folder_pattern}/part-*".lstrip("/")):
+                (prepared / file).move_to(root / file)
+
+    def folders_of_batch(self, spark: SparkSession, batch_name: str) -> list[FolderValues]:
+        """The plain folders that :meth:`append_once` has added files to, from its receipt."""
+        return list(
+            replace(self, path=f"{self.path}/{_PREPARED_BATCHES}/{batch_name}").list_folders(spark)
+        )
+
+    def unpublished_files(self, spark: SparkSession) -> list[str]:
+        """Files of batches that are being written, or whose writer failed."""
+        root = Location(spark, self.path)
+        whole = root.glob(f"{_PREPARED_BATCHES}/*/{self._folder_pattern}/part-*")
+        return whole + root.glob(f"{_PREPARED_BATCHES}/*/_temporary") + root.glob("_temporary")
+
+    def stream_writer(self, rows: DataFrame, *, commit_log: bool = False) -> DataStreamWriter:
+        """A writer that adds every batch of a stream exactly once, through :meth:`append_once`.
+
+        With ``commit_log`` it is Spark's file sink instead. That needs no renames, so it suits
+        object stores, but nothing except this one stream may ever change the dataset.
+        """
+        if not commit_log:
             return rows.writeStream.foreachBatch(
                 lambda batch, batch_id: self.append_once(batch, stream_batch_name(batch, batch_id))
             )
+        if self.batch_folders:
+            raise ValueError("choose either batch_folders or commit_log")
         return self._configure(self._own_columns(rows).writeStream).option("path", self.path)
 
+    def require_fit(self, spark: SparkSession) -> None:
+        """Refuse files at ``path`` that this dataset's own would conflict with. Writes nothing."""
+        self._layout.check(Location(spark, self.path))
+
+    def claim(self, spark: SparkSession) -> None:
+        """Like :meth:`require_fit`, and then hold later writers to this layout."""
+        self._layout.claim(Location(spark, self.path))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, then their folder values as text. A dataset that is not there yet is empty."""
         exists = Location(spark, self.path).exists()
-        return self._own_columns(self._reader(spark).load([self.path] if exists else []))
+        return self._own_columns(
+            self._reader(spark).load([escape_glob(self.path)] if exists else [])
+        )
 
     def read_folders(self, spark: SparkSession, folders: Collection[str]) -> DataFrame:
-        """The rows of some folders from :meth:`list_folders`. No other folder is even listed."""
+        """The rows of some folders or files, by their relative paths. No other is even listed."""
         self.require_plain_folders(spark)
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
         base = {"basePath": self.path} if paths else {}
@@ -146,6 +179,10 @@ class Dataset:
             return self.read(spark).where(in_range)
         return self.read_folders(spark, self.folders_between(spark, first, last).values())
 
+    def relative_path(self, file: str) -> str:
+        """The path of one of the dataset's files, from its first folder on."""
+        return "/".join(file.split("/")[-len(self._levels) - 1 :])
+
     def list_folders(self, spark: SparkSession) -> dict[FolderValues, str]:
         """The path of each folder, relative to the dataset, by its folder values."""
         paths = Location(spark, self.path).glob(self._folder_pattern)
@@ -163,6 +200,28 @@ class Dataset:
             if lowest <= tuple(int(values[place] or 0) for place in places) <= highest
         }
 
+    def folders_of_days(
+        self, spark: SparkSession, first: date, last: date, *above: str
+    ) -> list[str]:
+        """The date folders from ``first`` to ``last`` below the folder values ``above``.
+
+        Only the years and months in range are listed, so the cost does not grow with the dataset.
+        """
+        root, ends = Location(spark, self.path), (first.timetuple(), last.timetuple())
+        found = {"".join(f"{name}={value}/" for name, value in zip(self.folders, above)): ()}
+        for depth, name in enumerate(self.folders[len(above) :], 1):
+            below = {
+                f"{path}{entry}/": (*parts, int(entry.partition("=")[2]))
+                for path, parts in found.items()
+                for entry in (root / path).glob(f"{name}=[0-9]*")
+            }
+            found = {
+                p: parts
+                for p, parts in below.items()
+                if ends[0][:depth] <= parts <= ends[1][:depth]
+            }
+        return [path.rstrip("/") for path in found]
+
     def widened(self, other: T.StructType) -> Dataset:
         """This Parquet or JSON dataset with the fields of another schema too, such as an older one.
 
@@ -181,7 +240,7 @@ class Dataset:
         return self.widened(spark.read.option("mergeSchema", "true").parquet(self.path).schema)
 
     def has_commit_log(self, spark: SparkSession) -> bool:
-        return bool(Location(spark, self.path).glob(f"{_COMMIT_LOG}/[0-9]*"))
+        return (Location(spark, self.path) / _COMMIT_LOG).exists()
 
     def require_plain_folders(self, spark: SparkSession) -> None:
         """Refuse to work on folders where a commit log, not the folder, says which files count."""
@@ -192,6 +251,10 @@ class Dataset:
     def _levels(self) -> list[str]:
         return [*self.folders, BATCH_FOLDER] if self.batch_folders else list(self.folders)
 
+    @property
+    def _layout(self) -> Layout:
+        return Layout(self.file_format, self._levels, self.schema)
+
     @property
     def _folder_pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.folders)

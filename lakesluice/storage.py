@@ -8,12 +8,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LONGEST_NAME_BYTES = 255
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,14 @@ class Location:
 
     spark: SparkSession
     path: str
+    _relative_to: Location | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0], self)
 
     @cached_property
     def _hadoop_path(self):
@@ -36,9 +38,16 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._relative_to:
+            return self._relative_to._file_system
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._hadoop_path.getFileSystem(settings)
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which is the same however this one was spelt."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -52,6 +61,10 @@ class Location:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def visible_entries(self) -> list[str]:
+        """The names in this folder that readers of a dataset do not skip."""
+        return [name for name in self.glob("*") if not name.startswith(("_", "."))]
+
     def usage(self) -> tuple[int, int]:
         """The number of files below this folder and their bytes; zeros if it is absent."""
         if not self.exists():
@@ -82,7 +95,11 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        try:
+            draft.move_to(self)
+        except FileExistsError:
+            draft.remove()
+            raise
 
     def remove(self) -> None:
         """Delete recursively. Only for folders that the caller has just made itself."""
@@ -105,6 +122,26 @@ def safe_name(text: str) -> str:
     return "~" + hashlib.sha256(text.encode()).hexdigest()
 
 
+def confined_path(relative: str) -> str:
+    """A typed relative path, as one that stays below the folder that it is appended to.
+
+    Ordinary names are kept. The steps ``.`` and ``..`` and the characters that no Hadoop path can
+    hold are percent-encoded, and a name too long for a file system goes on in subfolders.
+    """
+
+    def levels(name: str) -> list[str]:
+        name = re.sub(r"[:\x00]|\A\.\.?\Z", lambda found: _percent_encoded(found[0]), name)
+        if len(name.encode()) <= LONGEST_NAME_BYTES:
+            return [name]
+        return [*levels(name[: len(name) // 2]), *levels(name[len(name) // 2 :])]
+
+    return "/".join(level for name in relative.split("/") if name for level in levels(name))
+
+
+def _percent_encoded(text: str) -> str:
+    return "".join(f"%{byte:02X}" for byte in text.encode())
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the cluster's shared folder, which outlives any executor."""
     return f"{_shared_folder(spark).rstrip('/')}/lakesluice/{purpose}-{unique_name()}"

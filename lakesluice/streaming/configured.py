@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from lakesluice.errors import JobRefused
 from lakesluice.settings import JobSettings, StreamOpener
-from lakesluice.storage import safe_name
+from lakesluice.storage import confined_path
 
 logger = logging.getLogger(__name__)
 
@@ -52,5 +52,8 @@ def _confined(settings: JobSettings, root: str) -> JobSettings:
     """Put a job's relative folder under its own part of ``root``, which no setting can leave."""
     if not settings.path:
         return settings
-    levels = [settings.app_name, *filter(None, settings.path.split("/"))]
-    return replace(settings, output_path="/".join([root, *map(safe_name, levels)]))
+    own_folder = settings.app_name.replace("%", "%25").replace("/", "%2F") or "%"
+    path = confined_path(settings.path)
+    if path != settings.path.strip("/"):
+        logger.warning("%s writes to %r in place of %r", settings.app_name, path, settings.path)
+    return replace(settings, output_path=f"{root}/{confined_path(own_folder)}/{path}")

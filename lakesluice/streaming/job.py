@@ -27,7 +27,8 @@ class StreamJob:
     """A stream wired to its output, not started yet.
 
     Every batch saves the read position under ``position``, so any later run of the job continues
-    there. ``read`` gives the output as it stands, also while the job is running.
+    there. ``read`` gives the output as it stands, also while the job is running. ``prepare`` is
+    called before each start.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class StreamJob:
     read: Callable[[], DataFrame]
     interval: timedelta = DEFAULT_INTERVAL
     session_defaults: Mapping[str, str] = field(default_factory=dict)
+    prepare: Callable[[], None] | None = None
 
     def __post_init__(self) -> None:
         if self.interval <= timedelta(0):
@@ -78,6 +80,8 @@ class StreamJob:
         return self.read()
 
     def _start(self, **trigger) -> StreamingQuery:
+        if self.prepare:
+            self.prepare()
         writer = self.writer.option("checkpointLocation", self.position).trigger(**trigger)
         with _starting, _defaults(self.spark, {**WRITE_SETTINGS, **self.session_defaults}):
             return writer.start()

@@ -33,7 +33,7 @@ from lakesluice.operators.folders import (
 )
 from lakesluice.operators.inference import schema_from_sample
 from lakesluice.operators.records import parse_records, require_distinct
-from lakesluice.sinks.dataset import Dataset
+from lakesluice.sinks.dataset import Dataset, stream_batch_name
 from lakesluice.storage import Location
 from lakesluice.streaming.job import DEFAULT_INTERVAL, DEFAULT_NAME, StreamJob, position_of
 
@@ -46,7 +46,7 @@ class Conversion:
         schema: The fields to keep and their types. CSV fields bind to it by position.
         input_format: JSON or CSV.
         output_format: PARQUET, JSON or CSV.
-        clock: Gives the write date; the current time by default.
+        clock: Gives the write date; the current time by default. A function is asked per batch.
         date_column: A record column or a field that dates each row, instead of the clock.
         folders: The names of the year, month and day folders.
         keep: Record columns to land before the fields.
@@ -120,22 +120,45 @@ class Conversion:
         name: str = DEFAULT_NAME,
         interval: timedelta = DEFAULT_INTERVAL,
         batch_folders: bool = False,
+        commit_log: bool = False,
     ) -> StreamJob:
-        """The job that converts a stream of records into the dataset at ``path``."""
+        """The job that converts a stream into the dataset at ``path``. See :func:`land`."""
         rows = self.convert(records)
         dataset = Dataset.for_rows(rows, path, self.output_format, self.folders, batch_folders)
-        return land(rows, dataset, name=name).every(interval)
+        job = land(rows, dataset, name=name, commit_log=commit_log).every(interval)
+        if not callable(self.clock):
+            return job
+        if commit_log:
+            raise ValueError("Spark's file sink cannot ask a function for the time")
 
+        def land_batch(batch: DataFrame, batch_id: int) -> None:
+            dataset.append_once(self.convert(batch), stream_batch_name(batch, batch_id))
 
-def land(rows: DataFrame, dataset: Dataset, *, name: str = DEFAULT_NAME) -> StreamJob:
-    """The job that appends a stream of rows to a dataset, keeping its position under ``name``."""
+        return replace(job, writer=records.writeStream.foreachBatch(land_batch))
+
+
+def land(
+    rows: DataFrame, dataset: Dataset, *, name: str = DEFAULT_NAME, commit_log: bool = False
+) -> StreamJob:
+    """The job that appends a stream of rows to a dataset, keeping its position under ``name``.
+
+    The dataset may hold files of other writers, unless the job is to keep a ``commit_log`` (see
+    :meth:`Dataset.stream_writer`). A job that has begun with a commit log goes on with it.
+    """
     spark, position = rows.sparkSession, position_of(dataset.path, name)
-    if not Location(spark, position).exists():
+    resumes = Location(spark, position).exists()
+    if resumes and dataset.has_commit_log(spark):
+        commit_log = True
+    else:
         # Spark would silently skip every batch whose number an earlier job has logged.
         dataset.require_plain_folders(spark)
-        if not dataset.batch_folders and dataset.list_folders(spark):
+        if commit_log and (dataset.list_folders(spark) or dataset.unpublished_files(spark)):
             raise JobRefused("foreign_dataset", f"a commit log would hide files in {dataset.path}")
-    return StreamJob(spark, dataset.stream_writer(rows), position, lambda: dataset.read(spark))
+    dataset.require_fit(spark)
+    writer = dataset.stream_writer(rows, commit_log=commit_log)
+    return StreamJob(
+        spark, writer, position, lambda: dataset.read(spark), prepare=lambda: dataset.claim(spark)
+    )
 
 
 def archive_records(records: DataFrame, path: str) -> StreamJob:
@@ -157,11 +180,10 @@ def land_hourly(rows: DataFrame, event_time: Column, path: str) -> StreamJob:
 def land_by_route(rows: DataFrame, folder: str, route: Column, path: str) -> StreamJob:
     """Land dated rows under one top-level ``folder`` per value of ``route``, which may be any text.
 
-    ``route`` is computed from the rows' own columns. That lets the job's output show each value
-    unchanged, even one that had to be replaced by a digest in its folder's name.
+    Any reader gets the values back from the folders, apart from those that no folder's name can
+    hold; see :func:`folder_value`.
     """
     folders = (folder, *DATE_FOLDERS)
     require_distinct(rows.schema, [folder], "partition_clash")
-    routed = rows.withColumn(folder, folder_value(route))
-    job = land(gather_by_folder(routed, folders), Dataset.for_rows(routed, path, folders=folders))
-    return replace(job, read=lambda: job.read().withColumn(folder, route))
+    routed = rows.withColumn(folder, folder_value(route, folder))
+    return land(gather_by_folder(routed, folders), Dataset.for_rows(routed, path, folders=folders))

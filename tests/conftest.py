@@ -6,7 +6,7 @@ import pytest
 
 from lakesluice.session import local_session
 from tests.odd_tables import write_odd_tables
-from tests.support import Inbox
+from tests.support import Inbox, generated_dir
 
 # "handmade" is built by the tests; other names are folders under TEST_DATA_DIR.
 _DATA_SETS = os.environ.get("TEST_DATA_SETS", "handmade,sf0.001").split(",")
@@ -38,7 +38,7 @@ def handmade_dir(tmp_path_factory) -> str:
 def data_dir(request, handmade_dir) -> str:
     if request.param == "handmade":
         return handmade_dir
-    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+    return generated_dir(request.param)
 
 
 @pytest.fixture

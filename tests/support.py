@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,13 @@ RECORD_SCHEMA = pa.schema(
 )
 
 
+def generated_dir(name: str) -> str:
+    """A folder of generated tables. The test is skipped where there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def at(text: str) -> datetime:
     """A UTC instant from ISO text without a zone."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

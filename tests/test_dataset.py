@@ -80,9 +80,10 @@ def test_appending_keeps_earlier_files_and_repeats(spark, out):
     assert values_of(dataset.read(spark), "n", "month") == [(1, "03"), (1, "03")]
 
 
-def test_a_named_batch_lands_once_and_leaves_no_copy(spark, out):
+@pytest.mark.parametrize("batch_folders", [False, True])
+def test_a_named_batch_lands_once_and_leaves_no_copy(spark, out, batch_folders):
     rows = dated(spark, n=[1])
-    dataset = Dataset.for_rows(rows, out, batch_folders=True)
+    dataset = Dataset.for_rows(rows, out, batch_folders=batch_folders)
     for batch_name in ("a", "a", "b"):
         dataset.append_once(rows, batch_name)
     dataset.append_once(rows.limit(0), "empty")
@@ -90,10 +91,12 @@ def test_a_named_batch_lands_once_and_leaves_no_copy(spark, out):
     assert len(list(Path(out).rglob("part-*"))) == 2
 
 
-def test_a_batch_that_was_published_in_part_is_completed(spark, out, monkeypatch):
+@pytest.mark.parametrize("batch_folders", [False, True])
+def test_a_batch_that_was_published_in_part_is_completed(spark, out, monkeypatch, batch_folders):
     days = spark.sql("SELECT explode(array(DATE '2024-03-01', DATE '2024-03-02')) AS sold")
     rows = with_date_folders(days, "sold")
-    dataset = Dataset.for_rows(rows, out, batch_folders=True)
+    dataset = Dataset.for_rows(rows, out, batch_folders=batch_folders)
+    dataset.claim(spark)
     with crash_after_moves(monkeypatch, 2):
         dataset.append_once(rows, "a")
     assert values_of(dataset.read(spark), "day") == ["01"]
@@ -117,8 +120,8 @@ def test_a_batch_that_fails_halfway_shows_no_row(spark, out):
 def test_a_range_may_cross_a_year_end_and_opens_no_other_file(spark, inbox, out, commit_log):
     inbox.deliver(*(record(f'{{"n": {n}}}', arrival=day) for n, day in enumerate(_DAYS)))
     conversion = Conversion.from_sample('{"n": 0}', date_column="arrival_ts")
-    conversion.stream(inbox.stream(), out, batch_folders=not commit_log).drain()
-    dataset = Dataset(out, conversion.schema, batch_folders=not commit_log)
+    conversion.stream(inbox.stream(), out, commit_log=commit_log).drain()
+    dataset = Dataset(out, conversion.schema)
     for name in data_files(out):
         if "day=30" in name or "day=04" in name:
             Path(out, name).write_text("not Parquet: opening this file would fail")

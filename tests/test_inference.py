@@ -79,6 +79,9 @@ def test_samples_in_files(spark, tmp_path):
 
     assert schema_from_files(spark, str(tmp_path / "lines.json")) == expected
     assert schema_from_files(spark, str(tmp_path / "indented.json"), multi_line=True) == expected
-    for unusable in ("indented.json", "absent.json"):
+    assert schema_from_files(spark, str(tmp_path / "indented.json")) == expected
+    (tmp_path / "cut off.json").write_text('{"a": 1}\n{"b": ')
+    (tmp_path / "unfinished.json").write_text('{\n"a": 1')
+    for unusable in ("cut off.json", "unfinished.json", "absent.json"):
         with pytest.raises(JobRefused, match="bad_sample"):
             schema_from_files(spark, str(tmp_path / unusable))

@@ -1,5 +1,6 @@
 """The landing job over several batches, restarts and failures."""
 
+import json
 import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakesluice import CSV, JSON, PARQUET, Conversion, Dataset, JobRefused
 from lakesluice.schemas import REQUEST
+from lakesluice.streaming.landing import land_by_route
 from tests.odd_tables import ODD_JSON
 from tests.support import (
     assert_rows,
@@ -25,7 +27,7 @@ from tests.support import (
 
 NUMBERS = Conversion.from_sample('{"n": 0}')
 
-both_sinks = pytest.mark.parametrize("batch_folders", [False, True])
+every_sink = pytest.mark.parametrize("sink", [{}, {"batch_folders": True}, {"commit_log": True}])
 
 
 def number(n: int) -> dict:
@@ -44,9 +46,9 @@ def test_a_stream_in_many_batches_gives_the_rows_of_one_batch(spark, inbox, out)
     assert_rows(landed, rows_of(conversion.convert(records_frame(spark, records))))
 
 
-@both_sinks
-def test_a_restart_lands_only_new_records(inbox, out, batch_folders):
-    job = NUMBERS.stream(inbox.stream(), out, batch_folders=batch_folders)
+@every_sink
+def test_a_restart_lands_only_new_records(inbox, out, sink):
+    job = NUMBERS.stream(inbox.stream(), out, **sink)
     inbox.deliver(number(1), number(1))
     assert values_of(job.drain(), "n") == [1, 1]
     inbox.deliver(number(2))
@@ -56,14 +58,14 @@ def test_a_restart_lands_only_new_records(inbox, out, batch_folders):
     assert data_files(out) == files
 
 
-@both_sinks
-def test_a_batch_that_wrote_its_files_and_then_crashed_lands_once(inbox, out, batch_folders):
-    job = NUMBERS.stream(inbox.stream(maxFilesPerTrigger="1"), out, batch_folders=batch_folders)
+@every_sink
+def test_a_batch_that_wrote_its_files_and_then_crashed_lands_once(inbox, out, sink):
+    job = NUMBERS.stream(inbox.stream(maxFilesPerTrigger="1"), out, **sink)
     inbox.deliver(number(1))
     inbox.deliver(number(2), number(3))
     job.drain()
     forget_last_commit(job.position)
-    if not batch_folders:
+    if "commit_log" in sink:
         forget_last_entry(Path(out, "_spark_metadata"))
         assert values_of(job.read(), "n") == [1]
 
@@ -131,7 +133,7 @@ def test_a_timed_run_with_nothing_new_ends_without_waiting_for_a_flush(inbox, ou
 def test_writers_that_would_hide_or_lose_rows_are_refused(spark, inbox, tmp_path):
     inbox.deliver(number(1))
     streamed, appended = str(tmp_path / "streamed"), str(tmp_path / "appended")
-    NUMBERS.stream(inbox.stream(), streamed).drain()
+    NUMBERS.stream(inbox.stream(), streamed, commit_log=True).drain()
     NUMBERS.append(records_frame(spark, [number(1)]), appended)
 
     with pytest.raises(JobRefused, match="foreign_dataset"):
@@ -139,7 +141,86 @@ def test_writers_that_would_hide_or_lose_rows_are_refused(spark, inbox, tmp_path
     with pytest.raises(JobRefused, match="foreign_dataset"):
         NUMBERS.append(records_frame(spark, [number(2)]), streamed)
     with pytest.raises(JobRefused, match="foreign_dataset"):
-        NUMBERS.stream(inbox.stream(), appended)
+        NUMBERS.stream(inbox.stream(), appended, commit_log=True)
+
+
+def test_a_job_that_began_with_a_commit_log_keeps_it(inbox, out):
+    inbox.deliver(number(1))
+    NUMBERS.stream(inbox.stream(), out, commit_log=True).drain()
+    inbox.deliver(number(2))
+    assert values_of(NUMBERS.stream(inbox.stream(), out).drain(), "n") == [1, 2]
+
+
+def leave_plain_folders(
+    spark, path: str, value="0L", folders=("year", "month", "day"), kind="parquet"
+):
+    rows = spark.sql(f"SELECT {value} AS n, '2024' AS year, '03' AS month, '05' AS day, 7 AS hour")
+    rows.select("n", *folders).write.partitionBy(*folders).save(path, kind)
+
+
+def test_a_stream_continues_another_writers_folders_through_a_crash(spark, inbox, out):
+    leave_plain_folders(spark, out)
+    old_files = data_files(out)
+    job = Conversion(NUMBERS.schema, clock=at("2024-03-05")).stream(inbox.stream(), out)
+    inbox.deliver(number(1))
+    job.drain()
+    forget_last_commit(job.position)
+    inbox.deliver(number(2))
+    job.drain()
+
+    assert values_of(spark.read.parquet(out), "n") == [0, 1, 2]
+    assert old_files < data_files(out)
+    assert {str(Path(name).parent) for name in data_files(out)} == {"year=2024/month=03/day=05"}
+
+
+@pytest.mark.parametrize(
+    ("existing", "sink", "reason"),
+    [
+        ({}, {"batch_folders": True}, "foreign_dataset"),
+        ({"folders": ("year", "month")}, {}, "foreign_dataset"),
+        ({"folders": ("year", "month", "day", "hour")}, {}, "foreign_dataset"),
+        ({"kind": "json"}, {}, "foreign_dataset"),
+        ({"value": "'text'"}, {}, "changed_schema"),
+    ],
+)
+def test_a_dataset_that_the_job_would_break_is_refused(spark, inbox, out, existing, sink, reason):
+    leave_plain_folders(spark, out, **existing)
+    entries = set(Path(out).rglob("*"))
+    with pytest.raises(JobRefused, match=reason):
+        NUMBERS.stream(inbox.stream(), out, **sink)
+    rows = NUMBERS.convert(records_frame(spark, [number(1)]))
+    with pytest.raises(JobRefused, match=reason):
+        Dataset.for_rows(rows, out, **sink).append(rows)
+    assert set(Path(out).rglob("*")) == entries
+
+
+@every_sink
+def test_a_sample_may_drop_and_add_fields_but_never_retype_one(inbox, out, sink):
+    for sample in ('{"n": 0, "o": {"a": 0}}', '{"o": {"b": ""}}'):
+        inbox.deliver(number(1))
+        Conversion.from_sample(sample).stream(inbox.stream(), out, **sink).drain()
+    for sample in ('{"n": 0.0}', '{"o": {"a": ""}}'):
+        with pytest.raises(JobRefused, match="changed_schema"):
+            Conversion.from_sample(sample).stream(inbox.stream(), out, **sink)
+
+
+@pytest.mark.parametrize(("input_format", "payload"), [(JSON, b'{"a": "x\xe9"}'), (CSV, b"x\xe9")])
+def test_a_stream_in_ascii_survives_bad_bytes(inbox, out, input_format, payload):
+    inbox.deliver(record(payload))
+    conversion = Conversion.from_sample('{"a": ""}', input_format, charset="US-ASCII")
+    assert values_of(conversion.stream(inbox.stream(), out).drain(), "a") == ["x\ufffd"]
+
+
+def test_ordinary_readers_get_routes_back_from_the_folders(spark, inbox, out):
+    kept = ["produção", "x" * 65, "y" * 249, "a/../b", "~a", "tab\there ", "100%", "/" * 83]
+    replaced = ["y" * 250, "/" * 84, "__HIVE_DEFAULT_PARTITION__", "a._COPYING_", "nul\x00"]
+    inbox.deliver(*(record(json.dumps({"name": name})) for name in kept + replaced))
+    rows = Conversion.from_sample('{"name": ""}').convert(inbox.stream())
+    land_by_route(rows, "route", F.col("name"), out).drain()
+
+    routes = dict(values_of(spark.read.parquet(out), "name", "route"))
+    assert [routes[name] for name in kept] == kept
+    assert all("~sha256-" in routes[name] for name in replaced)
 
 
 def test_jobs_can_share_a_dataset_with_batch_folders(spark, inbox, out):

@@ -42,6 +42,8 @@ _FAULTS = [
     ),
     ({"record_sample": "{}"}, "bad_sample"),
     ({"record_sample": " "}, "bad_sample"),
+    ({"date_folders": "y,m"}, "bad_folders"),
+    ({"date_folders": "y,Y,../d"}, "bad_folders"),
     ({"record_sample": '{"Day": [1]}', "output_format": "CSV"}, "partition_clash"),
     ({"record_sample": '{"a": [1]}', "output_format": "CSV"}, "nested_csv"),
     ({"record_sample": '{"a": {"b": 1}}', "input_format": "CSV"}, "nested_csv"),
@@ -97,9 +99,22 @@ def test_the_launcher_reads_its_settings_from_the_session(spark, handmade_dir, o
     assert main(arguments, spark) == 2
 
 
+@pytest.mark.usefixtures("launch_settings")
+def test_the_launcher_continues_plain_folders_and_never_mixes_layouts(spark, handmade_dir, out):
+    old = spark.sql("SELECT -7L AS skuid, '2024' AS year, '02' AS month, '26' AS day")
+    old.write.partitionBy("year", "month", "day").parquet(out)
+    arguments = ["--captured", handmade_dir, "--drain"]
+    assert main([*arguments, "--batch-folders"], spark) == main(
+        [*arguments, "--commit-log"], spark
+    ) == 2
+    assert main(arguments, spark) == 0
+    landed = spark.read.parquet(out)
+    assert landed.count() > landed.where("skuid = -7").count() == 1
+
+
 @pytest.mark.usefixtures("launch_settings")
 def test_the_launchers_sample_may_be_a_file(spark, inbox, tmp_path):
-    (tmp_path / "sample.json").write_text('{"title": ""}')
+    (tmp_path / "sample.json").write_text('{\n  "title": ""\n}\n')
     spark.conf.set(CONF_KEYS["record_sample"], str(tmp_path / "sample.json"))
     job = JobSettings.from_session(spark).build(spark, lambda *_: inbox.stream())
     assert job.read().columns == ["title", "year", "month", "day"]
