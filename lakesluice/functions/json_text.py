@@ -37,7 +37,7 @@ _NEXT_SHORT_DIGITS = rf"""\G((?:[^"'\d]++|{_STRING}|\d{{19,}}+)*+)\d++"""
 # The JSON types that each kind of column takes. A string column takes any, as compact JSON text.
 _ACCEPTED_TYPES = (
     (T.IntegralType, ["integer"]),
-    ((T.DoubleType, T.FloatType), ["integer", "number"]),
+    ((T.DoubleType, T.FloatType, T.DecimalType), ["integer", "number"]),
     (T.BooleanType, ["boolean"]),
     (T.ArrayType, ["array"]),
     ((T.StructType, T.MapType), ["object"]),
@@ -182,17 +182,12 @@ def _with_exact_decimals(
 def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
     """Settle each field by its last value, where Spark keeps and flags any of a repeated name's."""
     typed = [field for field in schema if not isinstance(field.dataType, T.StringType)]
-    may_fail_inside = any(
-        not isinstance(leaf, T.StringType) and leaf is not field.dataType
-        for field in typed
-        for leaf in _leaf_types(field.dataType)
-    )
+    may_fail_inside = any(_is_typed_inside(field.dataType) for field in typed)
 
     def settled(last: Column) -> Column:
         values = {name: reading[name] for name in (*schema.names, _REJECTED)}
         for field in typed:
-            fitting = fits(json_type(last[field.name]), field.dataType)
-            values[field.name] = F.when(fitting, values[field.name])
+            values[field.name] = _last_value(values[field.name], last[field.name], field.dataType)
         lost = any_of(last[f.name].isNotNull() & values[f.name].isNull() for f in typed)
         fields = F.struct(*(value.alias(name) for name, value in values.items()))
         return _fields_and_fault(fields, F.when(lost | F.lit(may_fail_inside), MISTYPED))
@@ -200,6 +195,32 @@ def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
     return using(value_outlines(reading[_REJECTED], [field.name for field in typed]), settled)
 
 
+def _last_value(value: Column, last_outline: Column, data_type: T.DataType) -> Column:
+    """Spark's reading of a value, null at any depth where the last one written does not fit."""
+    settled = value
+    if isinstance(data_type, T.StructType) and _is_typed_inside(data_type):
+
+        def fields(last: Column) -> Column:
+            inner = (
+                _last_value(value[f.name], last[f.name], f.dataType).alias(f.name)
+                for f in data_type
+            )
+            return F.when(value.isNotNull(), F.struct(*inner))
+
+        settled = using(value_texts(last_outline, data_type.names), fields)
+    elif isinstance(data_type, T.ArrayType) and _is_typed_inside(data_type.elementType):
+        outlines = F.from_json(last_outline, "array<string>", _OPTIONS)
+        settled = F.zip_with(
+            value, outlines, lambda one, last: _last_value(one, last, data_type.elementType)
+        )
+    return F.when(fits(json_type(last_outline), data_type), settled)
+
+
+def _is_typed_inside(data_type: T.DataType) -> bool:
+    leaves = _leaf_types(data_type)
+    return any(not isinstance(leaf, T.StringType) and leaf is not data_type for leaf in leaves)
+
+
 def _fields_and_fault(fields: Column, fault: Column) -> Column:
     return F.struct(fields.alias("fields"), fault.cast("string").alias("fault"))
 
