@@ -8,7 +8,7 @@ from lakesluice.formats import CSV, JSON, OUTPUT_FORMATS
 from lakesluice.functions.json_text import MALFORMED
 from lakesluice.functions.times import event_time
 from lakesluice.operators.flatten import flatten_documents
-from lakesluice.operators.folders import DATE_FOLDERS, with_date_folders
+from lakesluice.operators.folders import DATE_FOLDERS, is_stand_in, with_date_folders
 from lakesluice.operators.records import parse_records
 from lakesluice.schemas import FLAT_REQUEST, PRODUCT, RECORD_ID, REQUEST, only
 from lakesluice.sinks.dataset import Dataset
@@ -31,7 +31,8 @@ from lakesluice.streaming.landing import (
     land_hourly,
 )
 from lakesluice.streaming.quarantine import land_with_quarantine
-from lakesluice.streaming.repeats import land_without_redeliveries, land_without_retries
+from lakesluice.streaming.redeliveries import land_without_redeliveries
+from lakesluice.streaming.repeats import land_without_retries
 
 
 def stream_scan(
@@ -63,13 +64,18 @@ def land_by_event_hour(spark: SparkSession, data_dir: str, path: str | None = No
 
 
 def route_by_environment(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Split request logs into folders by environment and arrival date; returns each one's rows."""
+    """Split request logs into folders by environment and arrival date; returns each one's rows.
+
+    An environment that no folder's name can hold has a stand-in there, and is named by its rows.
+    """
     conversion = Conversion(REQUEST, date_column="arrival_ts")
     logs = conversion.convert(stream_table(spark, data_dir, REQUEST_STREAM))
     name = F.col("environmentName")
     environment = F.when(name != "", name).otherwise("unknown")
     job = land_by_route(logs, "environment", environment, path or new_work_folder(spark, "routed"))
-    return job.drain().groupBy("environment", *DATE_FOLDERS).agg(F.count("*").alias("row_count"))
+    folder = F.col("environment")
+    shown = F.when(is_stand_in(folder), name).otherwise(folder).alias("environment")
+    return job.drain().groupBy(shown, *DATE_FOLDERS).agg(F.count("*").alias("row_count"))
 
 
 def merge_json_and_csv_streams(

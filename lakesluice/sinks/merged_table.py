@@ -19,29 +19,31 @@ class MergedTable:
     ``combine`` holds an aggregate for each other column, named after it, such as a sum or a
     maximum. It must give the same result however the rows are grouped and ordered.
 
-    A merge stores only the batch's own rows, so it costs the same however large the table is.
-    Reading combines the newest snapshot with the later changes. After ``snapshot_every`` merges a
-    new snapshot is written, which keeps reads short. Parts from before the newest snapshot are no
-    longer read; the table frees those that this run wrote, and any others may be expired.
+    A merge stores only the batch's own rows, as a new part, and reading combines the parts. Once
+    ``fan_in`` parts span as many batches each, they are replaced by one snapshot. So the number of
+    parts, and how often a row is rewritten, grow only with the logarithm of the table's age.
+    Replaced parts are no longer read; the table frees those that this run wrote, and any others
+    may be expired.
     """
 
     path: str
     schema: StructType
     keys: Sequence[str]
     combine: Sequence[Column]
-    snapshot_every: int = 48
+    fan_in: int = 12
     _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch that has one row per key. Batch ids rise; a repeated one is ignored."""
         root = Location(changes.sparkSession, self.path)
         parts = self._current_parts(root)
-        if parts and batch_id <= _batch_id(parts[-1]):
+        if parts and batch_id < _batches(parts[-1]).stop:
             consume(changes)
             return
         parts.append(self._publish(changes, root, f"{_CHANGES}/{batch_id}"))
-        if len(parts) > self.snapshot_every:
-            snapshot = self._publish(self._combined(root, parts), root, f"{_SNAPSHOTS}/{batch_id}")
+        if merged := self._due_for_snapshot(parts):
+            snapshot = f"{_SNAPSHOTS}/{_batches(merged[0]).start}-{batch_id}"
+            self._publish(self._combined(root, merged), root, snapshot)
             self._remove_written(root, keep={*parts, snapshot})
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -53,10 +55,20 @@ class MergedTable:
         return rows.groupBy(*self.keys).agg(*self.combine).select(*self.schema.names)
 
     def _current_parts(self, root: Location) -> list[str]:
-        snapshot = sorted(root.glob(f"{_SNAPSHOTS}/[0-9]*"), key=_batch_id)[-1:]
-        covered = _batch_id(snapshot[0]) if snapshot else -1
-        changes = sorted(root.glob(f"{_CHANGES}/[0-9]*"), key=_batch_id)
-        return snapshot + [part for part in changes if _batch_id(part) > covered]
+        """The parts that no other covers, oldest first."""
+        stored, current = root.glob(f"{{{_SNAPSHOTS},{_CHANGES}}}/[0-9]*"), []
+        for part in sorted(stored, key=lambda part: (_batches(part).start, -len(_batches(part)))):
+            if not current or _batches(part).start >= _batches(current[-1]).stop:
+                current.append(part)
+        return current
+
+    def _due_for_snapshot(self, parts: list[str]) -> list[str]:
+        """The longest run of newest parts that spans ``fan_in`` times what its oldest does."""
+        end = _batches(parts[-1]).stop
+        for place, oldest in enumerate(map(_batches, parts[:-1])):
+            if end - oldest.start >= self.fan_in * len(oldest):
+                return parts[place:]
+        return []
 
     def _combined(self, root: Location, parts: list[str]) -> DataFrame:
         rows = root.spark.read.schema(self.schema).parquet(*((root / part).path for part in parts))
@@ -74,5 +86,8 @@ class MergedTable:
         self._written &= keep
 
 
-def _batch_id(part: str) -> int:
-    return int(part.rpartition("/")[2])
+def _batches(part: str) -> range:
+    """A part is named by its first and last batch. A snapshot without a first starts at 0."""
+    kind, _, span = part.partition("/")
+    first, _, last = span.rpartition("-")
+    return range(int(first or (last if kind == _CHANGES else 0)), int(last) + 1)

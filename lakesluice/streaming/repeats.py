@@ -1,7 +1,6 @@
-"""Land each record or message once, although sources and producers send some again."""
+"""Land each message once, although producers send some again."""
 
 from collections.abc import Iterator
-from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,13 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesluice.formats import PARQUET
-from lakesluice.functions.times import date_parts, utc_date
 from lakesluice.operators.records import message_digest
-from lakesluice.schemas import RECORD_ID, ROW_ID
-from lakesluice.sinks.dataset import Dataset, stream_batch_name
-from lakesluice.storage import cached
-from lakesluice.streaming.job import StreamJob, position_of
+from lakesluice.streaming.job import StreamJob
 from lakesluice.streaming.landing import Conversion
 
 # State on the executors' disks instead of their heaps, saved as a log of each batch's changes.
@@ -29,32 +23,6 @@ _LARGE_STATE = {
 }
 
 
-def land_without_redeliveries(records: DataFrame, conversion: Conversion, path: str) -> StreamJob:
-    """Land each shard and sequence number once, as Parquet by arrival date, however late it recurs.
-
-    The job keeps no state. A redelivery has the arrival time of its original, so the original can
-    only be in one day's folder, and the dataset itself says what has landed. It has batch folders.
-    """
-    keep = [*ROW_ID, "arrival_ts"]
-    conversion = replace(
-        conversion, output_format=PARQUET, date_column="arrival_ts", keep=keep, files_per_batch=None
-    )
-    rows = conversion.convert(records)
-    dataset = Dataset.for_rows(rows, path, folders=conversion.folders, batch_folders=True)
-
-    def land_batch(batch: DataFrame, batch_id: int) -> None:
-        has_landed = bool(dataset.list_folders(batch.sparkSession))
-        with cached(batch) if has_landed else nullcontext():
-            fresh = batch.dropDuplicates(list(RECORD_ID))
-            if has_landed:
-                fresh = fresh.join(_landed_alongside(batch, dataset), list(RECORD_ID), "left_anti")
-            dataset.append_once(conversion.convert(fresh), stream_batch_name(batch, batch_id))
-
-    spark, needed = records.sparkSession, records.select(*RECORD_ID, "arrival_ts", "payload")
-    writer = needed.writeStream.foreachBatch(land_batch)
-    return StreamJob(spark, writer, position_of(path), lambda: dataset.read(spark))
-
-
 def drop_retries(records: DataFrame, remember_for: timedelta | None = None) -> DataFrame:
     """Keep one record of each ``partition_key`` and byte-identical payload in a stream.
 
@@ -81,17 +49,6 @@ def land_without_retries(
     return replace(job, session_defaults=_LARGE_STATE)
 
 
-def _landed_alongside(batch: DataFrame, dataset: Dataset) -> DataFrame:
-    """The ids of the landed records that could be originals of the batch's."""
-    spark, arrival = batch.sparkSession, F.col("arrival_ts")
-    days, earliest = batch.agg(
-        F.collect_set(F.array(*date_parts(utc_date(arrival)))), F.min(F.unix_micros(arrival))
-    ).first()
-    touched = [path for day, path in dataset.list_folders(spark).items() if list(day) in days]
-    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-    return dataset.read_folders(spark, touched).where(arrival >= since).select(*RECORD_ID)
-
-
 def _thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """Drop copies within each Arrow batch, before the shuffle.
 

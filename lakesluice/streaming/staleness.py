@@ -1,15 +1,17 @@
 """Find requests that were served an outdated version of a product document."""
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesluice.functions.times import DAY, period_offset, period_start, shifted
 from lakesluice.operators.folders import DATE_FOLDERS, with_date_folders
 from lakesluice.operators.running import running_max, with_running
 from lakesluice.schemas import ROW_ID
-from lakesluice.sinks.dataset import Dataset
+from lakesluice.session import SKIPPABLE_TIMES
+from lakesluice.sinks.dataset import Dataset, stream_batch_name
 from lakesluice.sinks.merged_table import MergedTable
 from lakesluice.sources.streams import union_streams
 from lakesluice.storage import cached, materialize, passing_folder
@@ -78,37 +80,50 @@ def track_stale_requests(
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), passing_folder(batch.sparkSession, "stale-requests") as work:
-            rows = _with_possible_matches(batch, history, horizon, f"{work}/bounds")
-            history.append(batch)
+            rows = _with_possible_matches(batch, history, horizon, work) if batch_id else batch
             asked, published = (rows.where(F.col("side") == side) for side in sides)
             stale = find_stale_requests(asked, published, f"{work}/slices", horizon)
             findings.merge(stale, batch_id)
+            # Last, so that a document is only ever found in the history once it has been checked.
+            history.append_once(batch, stream_batch_name(batch, batch_id))
 
     spark = requests.sparkSession
     writer = versions.writeStream.foreachBatch(check_batch)
-    return StreamJob(spark, writer, position_of(path), lambda: findings.read(spark))
+    job = StreamJob(spark, writer, position_of(path), lambda: findings.read(spark))
+    return replace(job, session_defaults=SKIPPABLE_TIMES)
 
 
 def _with_possible_matches(
     batch: DataFrame, history: Dataset, horizon: timedelta, work_path: str
 ) -> DataFrame:
     """The batch, and the stored rows that could make a finding together with one of its own."""
-    spark = batch.sparkSession
-    if not history.list_folders(spark):
-        return batch
-    spans = batch.groupBy("side").agg(
-        F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")
+    spark, nothing = batch.sparkSession, batch.where(F.lit(False))
+    asked, published = (batch.where(F.col("side") == side) for side in (_REQUEST, _DOCUMENT))
+    earlier_documents = later_requests = nothing
+    if span := _time_span(asked):
+        earlier_documents = _stored(spark, history, _DOCUMENT, span[0] - horizon, span[1])
+    if span := _time_span(published):
+        # A redelivered document has met all stored requests, and must not open hours of them again.
+        known = _stored(spark, history, _DOCUMENT, *span)
+        span = _time_span(published.join(known, batch.columns, "left_anti"))
+    if span:
+        later_requests = _stored(spark, history, _REQUEST, span[0], span[1] + horizon)
+    nearby = earlier_documents.unionByName(later_requests)
+    return batch.unionByName(_in_conflict(nearby, batch, f"{work_path}/bounds"))
+
+
+def _time_span(rows: DataFrame) -> list[datetime] | None:
+    ends = rows.agg(F.array(F.min("arrival_ts"), F.max("arrival_ts"))).toArrow()[0][0].as_py()
+    return ends if ends[0] else None
+
+
+def _stored(
+    spark: SparkSession, history: Dataset, side: str, first: datetime, last: datetime
+) -> DataFrame:
+    rows = history.read_folders(
+        spark, history.folders_of_days(spark, first.date(), last.date(), side)
     )
-    nearby = batch.where(F.lit(False))
-    for span in spans.toArrow().to_pylist():
-        if span["side"] == _REQUEST:
-            side, first, last = _DOCUMENT, span["first"] - horizon, span["last"]
-        else:
-            side, first, last = _REQUEST, span["first"], span["last"] + horizon
-        stored = history.read_range(spark, first.date(), last.date())
-        is_near = (F.col("side") == side) & F.col("arrival_ts").between(first, last)
-        nearby = nearby.unionByName(stored.where(is_near))
-    return batch.unionByName(_in_conflict(nearby, batch, work_path))
+    return rows.where(F.col("arrival_ts").between(first, last))
 
 
 def _in_conflict(stored: DataFrame, batch: DataFrame, work_path: str) -> DataFrame:

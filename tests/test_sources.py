@@ -1,6 +1,7 @@
 """Opening and merging streams."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from lakesluice import Conversion, JobRefused, read_capture, read_kinesis, read_stream
 from lakesluice.sources.kinesis import CONNECTOR, kinesis_options
 from lakesluice.sources.streams import union_streams
+from lakesluice.streaming.redeliveries import land_without_redeliveries
 from tests.support import numbered, record, records_frame, rows_of, values_of
 
 
@@ -42,7 +44,7 @@ def test_a_missing_connector_refuses_the_job(spark):
 
 
 def test_kinesis_settings_reach_the_connector(spark, out):
-    """A stub under the connector's name echoes its options; no service is contacted."""
+    """A stub under the connector's name echoes its options twice; no service is contacted."""
     connector = CONNECTOR
 
     class EchoReader(SimpleDataSourceStreamReader):
@@ -53,10 +55,10 @@ def test_kinesis_settings_reach_the_connector(spark, out):
             return {"read": 0}
 
         def read(self, start):
-            return iter([] if start["read"] else [self.row]), {"read": 1}
+            return iter([] if start["read"] else [self.row] * 2), {"read": 1}
 
         def readBetweenOffsets(self, start, end):
-            return iter([self.row])
+            return iter([self.row] * 2)
 
     class EchoSource(DataSource):
         @classmethod
@@ -84,4 +86,13 @@ def test_kinesis_settings_reach_the_connector(spark, out):
 
     landed = Conversion(schema, keep=["partition_key"]).stream(records, out).drain()
 
-    assert rows_of(landed.drop("year", "month", "day")) == [{"partition_key": "key", **expected}]
+    assert rows_of(landed.drop("year", "month", "day")) == [
+        {"partition_key": "key", **expected}
+    ] * 2
+
+    once = land_without_redeliveries(
+        records, Conversion(schema), f"{out}-once", ["sequence_number"]
+    )
+    assert once.drain().count() == 1
+    read_again = replace(once, position=f"{once.position}-anew")
+    assert read_again.drain().count() == 1

@@ -13,6 +13,7 @@ from lakesluice.sinks.merged_table import MergedTable
 from lakesluice.sources.tables import STREAM_FORMATS
 from lakesluice.streaming.fan_out import land_in_formats
 from lakesluice.streaming.job import position_of
+from lakesluice.streaming.redeliveries import land_without_redeliveries
 from lakesluice.streaming.repeats import land_without_retries
 from tests.support import (
     Inbox,
@@ -139,7 +140,7 @@ def test_a_merged_table_takes_snapshots_and_frees_only_its_own_parts(spark, out)
     one = spark.sql("SELECT 'key' AS k, 1L AS n")
 
     def table() -> MergedTable:
-        return MergedTable(out, one.schema, ["k"], [F.sum("n").alias("n")], snapshot_every=2)
+        return MergedTable(out, one.schema, ["k"], [F.sum("n").alias("n")], fan_in=2)
 
     assert table().read(spark).count() == 0
     table().merge(one, 0)
@@ -149,4 +150,28 @@ def test_a_merged_table_takes_snapshots_and_frees_only_its_own_parts(spark, out)
         assert values_of(table().read(spark), "n") == [batch_id + 1]
 
     parts = sorted(str(part.relative_to(out)) for part in Path(out).glob("*/*"))
-    assert parts == [*(f"changes/{n}" for n in (0, 3, 4, 5)), "snapshots/2", "snapshots/4"]
+    assert parts == [*(f"changes/{n}" for n in (0, 4, 5)), "snapshots/0-3", "snapshots/4-5"]
+
+
+def test_a_merged_table_reads_a_snapshot_that_is_named_by_its_last_batch(spark, out):
+    for part, n in {"changes/1": 1, "snapshots/1": 2, "changes/2": 4}.items():
+        rows = spark.sql(f"SELECT 'key' AS k, {n}L AS n")
+        rows.write.parquet(f"{out}/{part}")
+    table = MergedTable(out, rows.schema, ["k"], [F.sum("n").alias("n")])
+    assert values_of(table.read(spark), "n") == [6]
+
+
+def test_redeliveries_are_looked_up_only_on_their_own_day(spark, inbox, out):
+    def on(day: int, number: int) -> dict:
+        return record('{"n": 1}', number, arrival=f"2024-03-0{day}T12:00:00")
+
+    inbox.deliver(on(1, 1), on(2, 2), on(3, 3))
+    records = inbox.stream(maxFilesPerTrigger="1")
+    job = land_without_redeliveries(records, Conversion.from_sample('{"n": 0}'), out)
+    job.drain()
+    [untouched] = (Path(out, name) for name in data_files(out) if "day=02" in name)
+    untouched.write_text("not Parquet: opening this file would fail")
+    inbox.deliver(on(4, 4), on(4, 4))
+    inbox.deliver(on(1, 1), on(1, 0), on(4, 4), on(4, 5), on(5, 6))
+
+    assert values_of(job.drain().where("day != '02'"), "sequence_number") == [0, 1, 3, 4, 5, 6]
