@@ -1,14 +1,16 @@
 """Shard splits and merges, and the write order of records across them."""
 
 from collections.abc import Mapping
+from graphlib import TopologicalSorter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesluice.operators.running import running_count, with_running
 from lakesluice.schemas import RECORD_ID
 from lakesluice.sources.streams import union_streams
-from lakesluice.storage import materialize, new_work_folder
+from lakesluice.storage import Location, materialize, new_work_folder
 
 _SHARD = ["stream_name", "shard_id"]
 
@@ -38,12 +40,40 @@ def shard_ancestors(shards: DataFrame) -> DataFrame:
             .groupBy(*_SHARD, "ancestor_id")
             .agg(F.max("links").alias("links"))
         )
+        chains = materialize(extended, f"{work_path}/{reach + step}")
+        Location(shards.sparkSession, f"{work_path}/{reach}").remove()
         reach += step
-        chains = materialize(extended, f"{work_path}/{reach}")
         if chains.where(F.col("links") == reach).isEmpty():
             return chains
 
 
+def shard_generations(shards: DataFrame) -> DataFrame:
+    """Each shard's ``generation``: the longest chain of listed parents above it.
+
+    One depth per shard is passed from parents to children. A stream's list of shards does not grow
+    with its records, so one task walks it, in linear time and without forming any ancestor pair.
+    """
+
+    def walk(stream: pa.Table) -> pa.Table:
+        parents, depths = {}, {}
+        for shard, *own in zip(*stream.drop_columns("stream_name").to_pydict().values()):
+            parents.setdefault(shard, set()).update(own)
+        listed = {shard: own & parents.keys() for shard, own in parents.items()}
+        for shard in TopologicalSorter(listed).static_order():
+            depths[shard] = max((depths[parent] + 1 for parent in listed[shard]), default=0)
+        columns = [
+            stream["stream_name"][: len(depths)],
+            list(depths),
+            pa.array(depths.values(), pa.int32()),
+        ]
+        return pa.table(columns, ["stream_name", "shard_id", "generation"])
+
+    streams = (
+        shards.select(*_SHARD, "parent_shard_id", "adjacent_parent_shard_id").groupBy("stream_name")
+    )
+    return streams.applyInArrow(walk, "stream_name string, shard_id string, generation int")
+
+
 def describe_lineage(shards: DataFrame, streams: Mapping[str, DataFrame]) -> DataFrame:
     """Each shard's generation and records, and how many records must be read before it may start.
 
@@ -74,14 +104,17 @@ def describe_lineage(shards: DataFrame, streams: Mapping[str, DataFrame]) -> Dat
     )
 
 
-def order_by_key(records: DataFrame, shards: DataFrame) -> DataFrame:
+def order_by_key(records: DataFrame, shards: DataFrame, work_path: str | None = None) -> DataFrame:
     """Number each partition key's records from 1 in write order, as ``key_position``.
 
     ``shards`` are those of the records' stream. A key moves only from a shard to its children, so
     the shard's generation orders records across shards, and the sequence number within one.
+
+    The result reads from tables under ``work_path``. Pass a
+    :func:`~lakesluice.storage.passing_folder` to have them freed once the result has been used.
     """
-    depths = shard_ancestors(shards).groupBy("shard_id").agg(F.max("links").alias("generation"))
-    work_path = new_work_folder(records.sparkSession, "key-order")
+    depths = shard_generations(shards).drop("stream_name")
+    work_path = work_path or new_work_folder(records.sparkSession, "key-order")
     # As a table, the generations have a known size. Spark broadcasts them while that is small,
     # and otherwise splits the join's tasks for a hot shard.
     generations = materialize(depths, f"{work_path}/generations")

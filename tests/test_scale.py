@@ -8,13 +8,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakesluice import Conversion
 from lakesluice.operators.folders import gather_by_folder
 from lakesluice.operators.running import running_count, running_max, with_running
-from lakesluice.operators.shards import shard_ancestors
+from lakesluice.operators.shards import order_by_key, shard_ancestors, shard_generations
 from lakesluice.plans import parsing, reports
-from lakesluice.storage import SHARED_FOLDER_SETTING, new_work_folder
+from lakesluice.storage import SHARED_FOLDER_SETTING, Location, new_work_folder, passing_folder
 from lakesluice.streaming.staleness import find_stale_requests
-from tests.support import assert_rows, plan_of, rows_of, values_of
+from tests.support import (
+    assert_rows,
+    data_files,
+    plan_of,
+    record,
+    records_frame,
+    rows_of,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -126,6 +135,32 @@ def test_a_crowded_folder_is_written_by_many_tasks(spark, out, small_partitions)
     assert dict(values_of(tasks, "day", "tasks"))[0] == 10
 
 
+def test_a_crowded_day_of_a_stream_is_written_by_many_tasks(inbox, out, small_partitions):
+    for part in range(4):
+        arrivals = ["2024-03-02"] + ["2024-03-01"] * 2_000
+        inbox.deliver(
+            *(record(f'{{"n": {n * 4 + part}}}', arrival=day) for n, day in enumerate(arrivals))
+        )
+    conversion = Conversion.from_sample('{"n": 0}', date_column="arrival_ts", gather_days=True)
+    conversion.stream(inbox.stream(), out).drain()
+    assert sorted(name.split("/")[2] for name in data_files(out)) == ["day=01"] * 4 + ["day=02"]
+
+
+def test_key_order_needs_one_depth_per_shard_and_can_free_its_tables(spark):
+    shards = spark.range(20_000).selectExpr(
+        "'logs' AS stream_name",
+        "string(id) AS shard_id",
+        "string(id - 1) AS parent_shard_id",
+        "string(id - 2 - id % 5) AS adjacent_parent_shard_id",
+    )
+    assert values_of(shard_generations(shards), "generation") == list(range(20_000))
+    records = records_frame(spark, [record(None, 1, "19999"), record(None, 2, "3")])
+    with passing_folder(spark, "test") as work:
+        ordered = order_by_key(records, shards, work)
+        assert values_of(ordered, "key_position", "generation") == [(1, 3), (2, 19_999)]
+    assert not Location(spark, work).exists()
+
+
 @pytest.mark.parametrize("generations", [0, 1, 4, 37])
 def test_deep_lineage_with_countless_paths(spark, generations):
     """Each generation has two shards that both descend from both of the one before."""
