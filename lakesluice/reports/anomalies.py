@@ -6,44 +6,81 @@ the incidents do not shift the baseline that they are measured against.
 """
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesluice.functions.text import byte_count
-from lakesluice.functions.times import DAY, HOUR
+from lakesluice.functions.times import DAY, HOUR, micros, micros_between
+from lakesluice.reports.outages import score_silences
 from lakesluice.sources.streams import union_streams
+from lakesluice.storage import materialize, new_work_folder
 
 _SLOT = timedelta(minutes=15)
 _SLOTS_PER_HOUR = HOUR // _SLOT
 _SLOTS_PER_DAY = DAY // _SLOT
 
-# A longer silence means that the stream was out of use, or that a stray record has a wrong time.
-_LONGEST_OUTAGE = timedelta(days=31)
 # Nine in ten normally distributed values lie within this many standard deviations.
 _NINE_IN_TEN = 1.645
 # Sizes are compared as logarithms, and are taken to vary by at least this much.
 _LEAST_SIZE_SPREAD = 0.05
 
 
-def find_anomalies(streams: Mapping[str, DataFrame], min_score: float = 4.0) -> DataFrame:
+def find_anomalies(
+    streams: Mapping[str, DataFrame], min_score: float = 4.0, until: datetime | None = None
+) -> DataFrame:
     """One row per incident in the named streams, whose records need an ``is_bad`` column.
 
     ============  ========================================  =========================
-    anomaly       in every quarter hour of the incident     observed and expected
+    anomaly       all through the incident                  observed and expected
     ============  ========================================  =========================
-    outage        under a quarter of the normal records     records per quarter hour
+    outage        no record, for a quarter hour or more     records per quarter hour
+    slump         under a quarter of the normal records     records per quarter hour
     spike         over twice the normal records             records per quarter hour
     bad_records   over three times the normal bad share     bad ones per quarter hour
     payload_size  payloads 1.5 times larger or smaller      median bytes per payload
     ============  ========================================  =========================
 
-    ``score`` pools the evidence of the incident's quarter hours, in standard deviations. Incidents
-    below ``min_score`` are taken for chance, so a quiet or bursty stream needs a longer pause to
-    raise an alarm than a busy, steady one.
+    An outage runs from one arrival to the next, however far apart. One that is still going on ends
+    at ``until``, or without that at the last arrival in any of the streams. Records from after
+    ``until``, or from the future, are not judged yet. Other incidents span whole quarter hours.
+
+    ``score`` is the evidence for the incident in standard deviations. Incidents below
+    ``min_score`` are taken for chance, so a quiet or bursty stream needs a longer pause to raise
+    an alarm than a busy, steady one.
     """
-    slots = _with_normal_values(_with_empty_slots(_slot_totals(streams)))
+    totals = _slot_totals(streams, F.lit(until) if until else F.current_timestamp())
+    totals = materialize(totals, new_work_folder(totals.sparkSession, "slot-totals"))
+    latest = totals.agg(F.unix_micros(F.max("last_arrival"))).first()[0]
+    end = F.lit(until) if until else F.timestamp_micros(F.lit(latest).cast("bigint"))
+    slots = _with_normal_values(_with_empty_slots(totals))
+
+    length = micros_between(F.col("started_at"), F.col("ended_at")) / micros(_SLOT)
+    outages = score_silences(slots.where("records > 0"), end).withColumns(
+        {
+            "anomaly": F.lit("outage"),
+            "observed": F.lit(0.0),
+            "expected": F.try_divide("missed", length),
+        }
+    )
+    is_outage = (length >= 1) & (F.col("score") >= min_score)
+    outages = outages.where(is_outage).drop("missed").alias("outage")
+    spells = _spells(slots).where(F.col("score") >= min_score).alias("spell")
+    # A slump that is mostly an outage is not reported a second time.
+    overlap = micros_between(
+        F.greatest("spell.started_at", "outage.started_at"), F.least(
+            "spell.ended_at", "outage.ended_at"
+        )
+    )
+    same_incident = F.expr("spell.anomaly = 'slump' AND spell.stream_name = outage.stream_name") & (
+        2 * overlap >= micros_between(F.col("spell.started_at"), F.col("spell.ended_at"))
+    )
+    return spells.join(outages, same_incident, "left_anti").unionByName(outages)
+
+
+def _spells(slots: DataFrame) -> DataFrame:
+    """Runs of suspect quarter hours, with their pooled evidence."""
     in_order = Window.partitionBy("stream_name", "anomaly").orderBy("slot")
     return (
         slots.select("stream_name", "slot", F.inline(_checks()))
@@ -57,23 +94,26 @@ def find_anomalies(streams: Mapping[str, DataFrame], min_score: float = 4.0) ->
             F.avg("expected").alias("expected"),
             (F.sum("deviation") / F.sqrt(F.count("*"))).alias("score"),
         )
-        .where(F.col("score") >= min_score)
         .drop("spell")
     )
 
 
-def _slot_totals(streams: Mapping[str, DataFrame]) -> DataFrame:
+def _slot_totals(streams: Mapping[str, DataFrame], until: Column) -> DataFrame:
     size = byte_count(F.col("payload"))
     measures = [
         F.floor(F.unix_seconds("arrival_ts") / _SLOT.seconds).alias("slot"),
         # In steps of 1%, so that exact quartiles need only a small histogram.
         F.when(~F.col("is_bad") & (size > 0), F.rint(100 * F.log(size)) / 100).alias("log_size"),
         "is_bad",
+        "arrival_ts",
     ]
     return (
         union_streams({name: records.select(*measures) for name, records in streams.items()})
+        .where(F.col("arrival_ts") <= until)
         .groupBy("stream_name", "slot")
         .agg(
+            F.min("arrival_ts").alias("first_arrival"),
+            F.max("arrival_ts").alias("last_arrival"),
             F.count("*").alias("records"),
             F.count_if("is_bad").alias("bad"),
             F.count("log_size").alias("sized"),
@@ -83,16 +123,20 @@ def _slot_totals(streams: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _with_empty_slots(totals: DataFrame) -> DataFrame:
-    """Add the slots in which a running stream had no records.
+    """Add the slots without records between a stream's first and last, on days that have records.
 
     The slot in which the stream starts or ends is only partly seen, so it is not ``is_whole``.
     """
     in_order, slot = Window.partitionBy("stream_name").orderBy("slot"), F.col("slot")
     previous, following = F.lag(slot).over(in_order), F.lead(slot).over(in_order)
-    longest = _LONGEST_OUTAGE // _SLOT
-    was_running, runs_on = slot - previous <= longest, following - slot <= longest
-    gap = F.sequence(slot, F.when(runs_on, following - 1).otherwise(slot))
-    spans = totals.withColumns({"gap": gap, "is_inner": was_running & runs_on})
+    day_start = slot - F.pmod(slot, F.lit(_SLOTS_PER_DAY))
+    gap = F.sequence(
+        F.when(previous < day_start, day_start).otherwise(slot),
+        F.least(F.coalesce(following - 1, slot), day_start + _SLOTS_PER_DAY - 1),
+    )
+    spans = totals.withColumns(
+        {"gap": gap, "is_inner": previous.isNotNull() & following.isNotNull()}
+    )
     filled = spans.withColumn("each", F.explode("gap"))
     is_own = F.col("each") == F.col("slot")
     counts = (F.when(is_own, F.col(c)).otherwise(0).alias(c) for c in ("records", "bad", "sized"))
@@ -102,6 +146,8 @@ def _with_empty_slots(totals: DataFrame) -> DataFrame:
         F.col("each").alias("slot"),
         (~is_own | F.col("is_inner")).alias("is_whole"),
         *counts,
+        "first_arrival",
+        "last_arrival",
         quartiles[1].alias("log_size"),
         (quartiles[2] - quartiles[0]).alias("size_spread"),
     )
@@ -117,16 +163,21 @@ def _with_normal_values(slots: DataFrame) -> DataFrame:
     same_stream = Window.partitionBy("stream_name")
     same_day = Window.partitionBy("stream_name", day)
     same_hour = Window.partitionBy("stream_name", hour)
-    same_hour_of_day = Window.partitionBy("stream_name", F.pmod(hour, F.lit(24)))
+    hour_of_day = F.pmod(hour, F.lit(DAY // HOUR))
+    same_hour_of_day = Window.partitionBy("stream_name", hour_of_day)
 
     day_records = F.sum("records").over(same_day)
     seen = {
-        "hour_records": F.when(day_records > 0, F.avg("records").over(same_hour) * _SLOTS_PER_HOUR),
+        "hour_records": F.avg("records").over(same_hour) * _SLOTS_PER_HOUR,
         "day_bad_share": F.try_divide(F.sum("bad").over(same_day), day_records),
     }
     hour_deviation = _count_deviation(F.col("hour_records"), F.col("normal_hour_records"))
     burstiness = F.percentile(hour_deviation, 0.9).over(same_stream) / _NINE_IN_TEN
+    normal_hour = F.struct(
+        hour_of_day.alias("of_day"), F.col("normal_hour_records").alias("records")
+    )
     normal = {
+        "daily_rhythm": F.sort_array(F.collect_set(normal_hour).over(same_stream)),
         "burstiness": F.greatest(burstiness, F.lit(1.0)),
         "normal_bad_share": F.median("day_bad_share").over(same_stream),
         "normal_log_size": F.median("log_size").over(same_stream),
@@ -154,7 +205,7 @@ def _checks() -> Column:
     size_deviation = F.least(size_shift / size_spread, F.lit(1.0)) * F.sqrt("sized")
 
     return F.array(
-        _check("outage", records, normal, volume_deviation, is_quiet),
+        _check("slump", records, normal, volume_deviation, is_quiet),
         _check("spike", records, normal, volume_deviation, records > normal * 2),
         _check("bad_records", bad, normal_bad, bad_deviation, bad > normal_bad * 3),
         _check("payload_size", size, normal_size, size_deviation, F.exp(size_shift) > 1.5),

@@ -10,7 +10,15 @@ import pytest
 from lakesluice.plans import reports
 from lakesluice.schemas import RECORD_ID, REQUEST
 from tests import plain
-from tests.support import assert_matches_sql, assert_rows, rows_of, table_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    generated_dir,
+    rows_of,
+    table_rows,
+    values_of,
+)
 
 _WITH_SQL = {
     reports.field_completeness: reports.FIELD_COMPLETENESS_SQL,
@@ -128,8 +136,28 @@ def test_detect_ingest_anomalies_reports_true_figures(spark, data_dir):
     for incident in rows_of(reports.detect_ingest_anomalies(spark, data_dir)):
         start, end = incident["started_at"], incident["ended_at"]
         assert start < end and incident["score"] >= 4
-        if incident["anomaly"] in ("outage", "spike"):
+        if incident["anomaly"] in ("outage", "slump", "spike"):
             records = table_rows(data_dir, incident["stream_name"])
             count = sum(start <= record["arrival_ts"] < end for record in records)
+            if incident["anomaly"] == "outage":
+                count -= sum(start == record["arrival_ts"] for record in records)
             quarter_hours = (end - start) / timedelta(minutes=15)
             assert incident["observed"] == pytest.approx(count / quarter_hours)
+
+
+def test_the_known_outage_and_the_surge_of_bad_records_are_found(spark):
+    found = reports.detect_ingest_anomalies(spark, generated_dir("sf0.01"))
+    incidents = values_of(
+        found.where("stream_name = 'request_stream'"), "anomaly", "started_at", "ended_at"
+    )
+
+    def minutes_of(anomaly: str, moment: str) -> float:
+        [length] = (
+            end - start
+            for kind, start, end in incidents
+            if kind == anomaly and start < at(moment) < end
+        )
+        return length / timedelta(minutes=1)
+
+    assert 45 <= minutes_of("outage", "2024-02-29T23:59") < 50
+    assert minutes_of("bad_records", "2024-02-28T18:00") == pytest.approx(120, abs=15)

@@ -70,6 +70,7 @@ def week_of_traffic(spark, seed: int, incidents: dict[str, range]):
     for slot in range(7 * 96):
         now = {name for name, slots in incidents.items() if slot in slots}
         rate = (40 + 20 * math.sin(slot / 96 * math.tau)) * (4 if "spike" in now else 1)
+        rate /= 10 if "slump" in now else 1
         elapsed = chance.expovariate(rate)
         while elapsed < 1 and "outage" not in now:
             size = chance.lognormvariate(4, 0.2) * (3 if "payload_size" in now else 1)
@@ -88,6 +89,7 @@ def test_planted_incidents_are_found_and_nothing_else(spark):
             "payload_size": range(500, 504),
         },
         "dark for two days": {"outage": range(192, 384)},
+        "dead since two days": {"outage": range(480, 672)},
         "calm": {},
     }
     streams = {name: week_of_traffic(spark, len(name), planted[name]) for name in planted}
@@ -97,8 +99,35 @@ def test_planted_incidents_are_found_and_nothing_else(spark):
 
     found = values_of(find_anomalies(streams), "stream_name", "anomaly", "started_at", "ended_at")
 
-    assert found == sorted(
-        (name, anomaly, _START + _SLOT * slots.start, _START + _SLOT * slots.stop)
+    in_slots = [(*row[:2], *(round((end - _START) / _SLOT) for end in row[2:])) for row in found]
+    assert in_slots == sorted(
+        (name, anomaly, slots.start, slots.stop)
         for name, incidents in planted.items()
         for anomaly, slots in incidents.items()
     )
+
+
+def test_an_outage_of_any_length_is_one_row_from_arrival_to_arrival(spark):
+    before = week_of_traffic(spark, 1, {})
+    after = before.withColumn("arrival_ts", F.col("arrival_ts") + F.expr("INTERVAL 3360 HOURS"))
+    [last], [first, *_, final] = (
+        values_of(before, "arrival_ts")[-1:], values_of(after, "arrival_ts")
+    )
+    until = final + timedelta(days=32)
+
+    found = find_anomalies({"logs": before.union(after)}, until=until)
+
+    assert values_of(found, "anomaly", "started_at", "ended_at") == [
+        ("outage", last, first),
+        ("outage", final, until),
+    ]
+    assert values_of(found, "expected") == pytest.approx([40, 40], rel=0.05)
+
+
+def test_a_trickle_is_a_slump(spark):
+    found = find_anomalies(
+        {"logs": week_of_traffic(spark, 1, {"slump": range(310, 318)})}, min_score=8
+    )
+    assert values_of(found, "anomaly", "started_at", "ended_at") == [
+        ("slump", _START + 310 * _SLOT, _START + 318 * _SLOT)
+    ]
