@@ -1,15 +1,16 @@
-"""Replace folders of a dataset, so that an interruption neither loses nor doubles rows.
+"""Replace folders or files of a dataset, so that an interruption neither loses nor doubles rows.
 
 A rewrite works under ``_rewrites/<run>/`` inside the dataset, where readers do not look:
 
 1. the new files are written to ``new/`` and checked;
 2. ``plan`` records the decision to go ahead;
-3. folder by folder, the current one is renamed into ``old/`` and the new one takes its place;
+3. one by one, the current folders or files are renamed into ``old/`` and the new ones move in;
 4. ``done`` records the end.
 
 A run that stops before step 2 has changed nothing. One that stops after it is completed by the next
-rewrite, or by :func:`finish_rewrites`. Nothing is deleted: ``old/`` is the way back, and is left to
-the storage's retention rules. Run one rewrite of a dataset at a time.
+rewrite, or by :func:`finish_rewrites`. Nothing is deleted: ``old/`` is the way back, until its
+owner removes it; see :mod:`lakesluice.maintenance.retention`. Run one rewrite of a dataset at a
+time.
 """
 
 import json
@@ -51,6 +52,26 @@ def replacing(spark: SparkSession, dataset: Dataset, folders: Collection[str]) -
         raise RewriteConflict(f"these folders were written to meanwhile and are kept: {changed}")
 
 
+@contextmanager
+def replacing_files(
+    spark: SparkSession, dataset: Dataset, files: Collection[str]
+) -> Iterator[Dataset]:
+    """Yield an empty dataset. If the block succeeds, its files take the place of ``files``."""
+    dataset.require_plain_folders(spark)
+    root = Location(spark, dataset.path)
+    run = root / REWRITES / unique_name()
+    staged = replace(dataset, path=(run / "new").path)
+    yield staged
+    folders = staged.list_folders(spark).values()
+    added = [
+        f"{folder}/{name}"
+        for folder in folders
+        for name in (run / "new" / folder).visible_entries()
+    ]
+    (run / "plan").write_text(json.dumps([list(files), added]))
+    _carry_out(root, run)
+
+
 def finish_rewrites(spark: SparkSession, dataset: Dataset) -> None:
     """Complete any rewrite that was interrupted after it had decided to go ahead."""
     root = Location(spark, dataset.path)
@@ -64,9 +85,26 @@ def finish_rewrites(spark: SparkSession, dataset: Dataset) -> None:
 
 
 def _carry_out(root: Location, run: Location) -> list[str]:
-    """Swap the planned folders, from wherever an earlier attempt got. Returns those it skipped."""
+    """Follow a plan, from wherever an earlier attempt got. Returns the folders that it skipped."""
+    plan, skipped = json.loads((run / "plan").read_text()), []
+    if isinstance(plan, dict):
+        skipped = _swap_folders(root, run, plan)
+    else:
+        _swap_files(root, run, *plan)
+    (run / "done").write_text("")
+    return skipped
+
+
+def _swap_files(root: Location, run: Location, replaced: list[str], added: list[str]) -> None:
+    moves = [(root / file, run / "old" / file) for file in replaced]
+    for source, target in moves + [(run / "new" / file, root / file) for file in added]:
+        if source.exists():
+            source.move_to(target)
+
+
+def _swap_folders(root: Location, run: Location, plan: dict[str, list[int]]) -> list[str]:
     skipped = []
-    for folder, planned_usage in json.loads((run / "plan").read_text()).items():
+    for folder, planned_usage in plan.items():
         current, new, old = root / folder, run / "new" / folder, run / "old" / folder
         if not new.exists():
             continue
@@ -76,7 +114,6 @@ def _carry_out(root: Location, run: Location) -> list[str]:
                 continue
             current.move_to(old)
         _move_in(new, current)
-    (run / "done").write_text("")
     return skipped
 
 

@@ -1,13 +1,10 @@
 """The landing job, for every pair of input and output format."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesluice.formats import CSV, JSON, PARQUET
-from lakesluice.operators.folders import DATE_FOLDERS, Clock
+from lakesluice.operators.folders import Clock
 from lakesluice.plans import REPLAY_CLOCK
-from lakesluice.reports.files import describe_folders
 from lakesluice.schemas import FLAT_REQUEST_SAMPLE, PRODUCT_SAMPLE, REQUEST_SAMPLE
 from lakesluice.sources.tables import (
     PRODUCT_STREAM,
@@ -19,7 +16,6 @@ from lakesluice.sources.tables import (
 )
 from lakesluice.storage import new_work_folder
 from lakesluice.streaming.configured import drain_configured_jobs
-from lakesluice.streaming.job import DEFAULT_INTERVAL
 from lakesluice.streaming.landing import Conversion
 
 
@@ -71,26 +67,6 @@ def stream_csv_to_csv(
     return _land(spark, data_dir, REQUEST_CSV_STREAM, conversion, path)
 
 
-def timed_buffer_flush(
-    spark: SparkSession,
-    data_dir: str,
-    path: str | None = None,
-    interval: timedelta = DEFAULT_INTERVAL,
-    run_for: timedelta | None = timedelta(0),
-) -> DataFrame:
-    """Land request logs as a service does: on a timer, under the real date of each flush.
-
-    The first flush takes the whole backlog at once. The job then goes on for ``run_for``, or
-    without end if that is None. Returns the rows and files in each date folder.
-    """
-    job = Conversion.from_sample(REQUEST_SAMPLE).stream(
-        stream_table(spark, data_dir, REQUEST_STREAM, batch_bytes=None),
-        path or new_work_folder(spark, "timed"),
-        interval=interval,
-    )
-    return describe_folders(job.run(run_for)).select(*DATE_FOLDERS, "row_count", "files")
-
-
 def run_configured_jobs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Check each job in ``job_settings``, run the sound ones, and report every job's outcome."""
     return drain_configured_jobs(

@@ -1,19 +1,93 @@
 """Jobs for a stream or a dataset that the caller already has, with their control totals."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakesluice.functions.times import DAY
 from lakesluice.maintenance.backfill import backfill
 from lakesluice.maintenance.compaction import compact
+from lakesluice.maintenance.retention import expired_days, replaced_files
 from lakesluice.operators.folders import DATE_FOLDERS, Clock
 from lakesluice.operators.inference import schema_from_sample
+from lakesluice.reports.files import describe_folders
 from lakesluice.schemas import LANDED_COLUMNS, RECORD_ID, REQUEST, only
 from lakesluice.sinks.dataset import Dataset
-from lakesluice.streaming.landing import Conversion
+from lakesluice.storage import Location
+from lakesluice.streaming.job import DEFAULT_INTERVAL, StreamJob
+from lakesluice.streaming.landing import Conversion, land
+from lakesluice.streaming.redeliveries import OnceOnly
+from lakesluice.streaming.sql_table import land_as_table
+
+BY_ARRIVAL = Conversion(REQUEST, date_column="arrival_ts")
+
+
+def flush_on_timer(
+    records: DataFrame, path: str, interval: timedelta = DEFAULT_INTERVAL, clock: Clock = None
+) -> StreamJob:
+    """The service that lands request logs once per ``interval``, under the date of each flush.
+
+    An interval without records writes nothing. The job's output is each folder's rows and files.
+    """
+    job = Conversion(REQUEST, clock=clock).stream(records, path, interval=interval)
+    totals = [*DATE_FOLDERS, "row_count", "files"]
+    return replace(job, read=lambda: describe_folders(job.read()).select(totals))
+
+
+def continue_requests(records: DataFrame, dataset: Dataset, clock: Clock = None) -> StreamJob:
+    """The job that streams request logs into the landed requests that another writer has left."""
+    rows = Conversion(REQUEST, clock=clock).convert(records)
+    return land(rows.withColumnsRenamed(LANDED_COLUMNS), dataset)
+
+
+def hand_over(archive: DataFrame, stream: DataFrame, path: str, **columns) -> DataFrame:
+    """Land an archive of request logs, and then whatever a stream that overlaps it adds.
+
+    Nobody needs to know where the archive ends or what it lacks. ``origin`` says where a row came
+    from, and ``columns`` names the source's columns as :class:`OnceOnly` takes them.
+    """
+    writer = OnceOnly(Conversion(REQUEST, keep=["origin"]), path, **columns)
+    writer.append(archive.withColumn("origin", F.lit("archive")), "archive")
+    return writer.stream(stream.withColumn("origin", F.lit("stream"))).drain()
+
+
+def publish_requests(records: DataFrame, path: str, table: str) -> DataFrame:
+    """Land request logs as the SQL table ``table``; returns its rows and traces per day."""
+    return _traces_by_day(
+        land_as_table(BY_ARRIVAL.convert(records), path, table).drain(), "traceContext"
+    )
+
+
+def keep_up(
+    archive: DataFrame,
+    dataset: Dataset,
+    first_kept: date,
+    redo: tuple[date, date],
+    open_day: date,
+    max_rows_per_file: int = 100_000,
+) -> list[Location]:
+    """Convert the days ``redo`` of landed request logs again, and compact the kept, closed days.
+
+    Works in place, leaves the days from ``open_day`` on alone, and can be run again at any point.
+    Returns the expired days and the replaced files, for the dataset's owner to delete.
+    """
+    spark = archive.sparkSession
+    backfill(archive, BY_ARRIVAL, dataset, *redo)
+    compact(spark, dataset, max_rows_per_file, first_kept, open_day - DAY)
+    return [*expired_days(spark, dataset, first_kept), *replaced_files(spark, dataset)]
+
+
+def rows_by_day(landed: DataFrame) -> DataFrame:
+    """Each day's landed request logs, those with a product, and the files that hold them."""
+    return landed.groupBy(*DATE_FOLDERS).agg(
+        F.count("*").alias("row_count"),
+        F.count("skuid").alias("rows_with_sku"),
+        F.count_distinct("_metadata.file_path").alias("data_files"),
+    )
 
 
 def land_traces(records: DataFrame, path: str, clock: Clock = None) -> DataFrame:
@@ -58,17 +132,13 @@ def append_requests(
     for records, clock in batches:
         rows = Conversion(REQUEST, clock=clock).convert(records)
         dataset.append(rows.withColumnsRenamed(LANDED_COLUMNS))
-    days = dataset.read(spark).groupBy(*DATE_FOLDERS)
-    return days.agg(
-        F.count("*").alias("row_count"), F.count_distinct("trace_context").alias("distinct_traces")
-    )
+    return _traces_by_day(dataset.read(spark), "trace_context")
 
 
 def backfill_requests(records: DataFrame, dataset: Dataset, first: date, last: date) -> DataFrame:
     """Convert some days of request logs again; returns each day's rows and those with a product."""
     backfill(records, Conversion(REQUEST), dataset, first, last)
-    days = dataset.read(records.sparkSession).groupBy(*DATE_FOLDERS)
-    return days.agg(F.count("*").alias("row_count"), F.count("skuid").alias("rows_with_sku"))
+    return rows_by_day(dataset.read(records.sparkSession)).drop("data_files")
 
 
 def compact_days(
@@ -82,3 +152,10 @@ def compact_days(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
     return days.join(files, list(DATE_FOLDERS))
+
+
+def _traces_by_day(landed: DataFrame, trace: str) -> DataFrame:
+    days = landed.groupBy(*DATE_FOLDERS)
+    return days.agg(
+        F.count("*").alias("row_count"), F.count_distinct(trace).alias("distinct_traces")
+    )

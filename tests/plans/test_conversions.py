@@ -1,7 +1,5 @@
 """The landing job gives the rows that the plain parsing rules give, in every pair of formats."""
 
-from datetime import UTC, datetime
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +7,7 @@ import pytest
 from lakesluice.plans import conversions
 from lakesluice.schemas import FLAT_REQUEST, PRODUCT, REQUEST
 from tests import plain
-from tests.support import Inbox, assert_rows, data_files, numbered, rows_of, table_rows
+from tests.support import Inbox, assert_rows, data_files, numbered, table_rows, values_of
 
 _PAIRS = [
     (conversions.stream_json_to_parquet, "request_stream", REQUEST, ".snappy.parquet"),
@@ -36,14 +34,10 @@ def test_format_pair(spark, data_dir, out, job, stream, schema, suffix):
         assert name.startswith("year=2024/month=03/day=05/part-") and name.endswith(suffix)
 
 
-def test_timed_buffer_flush_lands_the_backlog_under_today(spark, data_dir):
-    before = plain.date_folders(datetime.now(UTC))
-    [folder] = rows_of(conversions.timed_buffer_flush(spark, data_dir))
-    after = plain.date_folders(datetime.now(UTC))
-
-    logs = plain.parse_json(table_rows(data_dir, "request_stream"), REQUEST)
-    assert plain.pick(folder, "year", "month", "day") in (before, after)
-    assert folder["row_count"] == len(logs)
+@pytest.mark.parametrize("job", [pair[0] for pair in _PAIRS[3:]])
+def test_a_byte_order_mark_in_the_first_row_is_kept(spark, tmp_path, job):
+    Inbox(spark, tmp_path / "request_csv_stream.parquet").deliver(*numbered(["\ufeffa,b", "#c,d"]))
+    assert values_of(job(spark, str(tmp_path)), "authorization") == ["#c", "\ufeffa"]
 
 
 def test_run_configured_jobs(spark, tmp_path):
@@ -64,6 +58,8 @@ def test_run_configured_jobs(spark, tmp_path):
         "one null column": ({"output_format": "CSV"}, "landed", 4),
         "as lines": ({"input_format": "CSV", "output_format": "JSON"}, "landed", 3),
         "../escape": ({"output_path": "/../../../away", "interval_minutes": "1"}, "landed", 4),
+        "typed": ({"output_path": "env=prod/année [1]/" + "x" * 101}, "landed", 4),
+        "impossible": ({"output_path": "a:b/" + "x" * 300}, "landed", 4),
         "spare": ({"output_path": "", "fallback_path": "spare"}, "landed", 4),
         "odd-names": ({"record_sample": '{"a.b": 1, "c `d`": "", "payload": 1}'}, "landed", 4),
         "twins": ({"record_sample": '{"a": 1, "A": [{"b": 1, "B": 1}]}'}, "landed", 4),
@@ -88,4 +84,5 @@ def test_run_configured_jobs(spark, tmp_path):
     landed_jobs = [name for name, (_, status, _) in jobs.items() if status == "landed"]
     assert len(list((tmp_path / "root").iterdir())) == len(landed_jobs)
     assert (tmp_path / "root/spare/spare/_positions/spare/offsets/0").exists()
+    assert data_files(str(tmp_path / "root/typed/env=prod/année [1]" / ("x" * 101)))
     assert len(list(tmp_path.iterdir())) == 3

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lakesluice import CSV, JSON, PARQUET, Conversion, Dataset, JobRefused
 from lakesluice.maintenance import compaction
 from lakesluice.maintenance.backfill import backfill
 from lakesluice.maintenance.compaction import compact
+from lakesluice.maintenance.erasure import erase
 from lakesluice.maintenance.reconcile import reconcile
 from lakesluice.maintenance.relayout import convert_format
 from lakesluice.maintenance.rewrite import RewriteConflict, replacing
@@ -75,7 +77,7 @@ def test_compaction_can_be_limited_to_some_days(spark, fragmented):
     assert values_of(rewritten, "day", "files_before", "files_after") == [("02", 2, 1)]
 
 
-@pytest.mark.parametrize("moves_before_crash", range(5))
+@pytest.mark.parametrize("moves_before_crash", range(1, 6))
 @pytest.mark.parametrize("late_rows", [0, 1])
 def test_an_interrupted_compaction_can_run_again(
     spark, fragmented, monkeypatch, moves_before_crash, late_rows
@@ -119,7 +121,7 @@ def test_a_folder_that_is_written_to_during_a_rewrite_is_kept(spark, fragmented)
 def test_a_dataset_with_a_commit_log_is_compacted_as_a_copy(spark, inbox, tmp_path, out):
     inbox.deliver(*numbered(['{"n": 1}'] * 4))
     conversion = Conversion.from_sample('{"n": 0}', files_per_batch=4)
-    conversion.stream(inbox.stream(), out).drain()
+    conversion.stream(inbox.stream(), out, commit_log=True).drain()
     streamed = Dataset(out, conversion.schema)
     with pytest.raises(JobRefused, match="foreign_dataset"):
         compact(spark, streamed, 100)
@@ -130,6 +132,50 @@ def test_a_dataset_with_a_commit_log_is_compacted_as_a_copy(spark, inbox, tmp_pa
     assert len(data_files(copy.path)) == 1 and copy.read(spark).count() == 4
 
 
+@pytest.fixture
+def people(spark, out) -> Dataset:
+    """One file for each list of made-up users."""
+    files = [
+        ("01", ["ann", "Ann", None, ""]),
+        ("01", ["bob"]),
+        ("02", ["ann", "ann"]),
+        ("03", ["ann "]),
+    ]
+    for day, users in files:
+        rows = day_rows(spark, day, 1, 1).withColumn("text", F.explode(F.lit(users)))
+        dataset = Dataset.for_rows(rows, out)
+        dataset.append(rows)
+    return dataset
+
+
+@pytest.mark.parametrize("moves_before_crash", [None, 1, 2, 3, 4, 5])
+def test_erasure_rewrites_only_the_files_of_listed_users(
+    spark, people, monkeypatch, moves_before_crash
+):
+    listed = spark.sql("SELECT explode(array('ann', 'ann', '', NULL, 'cy')) AS text")
+    files = data_files(people.path)
+    if moves_before_crash:
+        with crash_after_moves(monkeypatch, moves_before_crash):
+            erase(people, listed, "text")
+
+    for folder in erase(people, listed, "text"):
+        folder.remove()
+
+    expected = [None, "", "Ann", "ann ", "bob"]
+    assert values_of(people.read(spark), "text") == expected
+    assert len(files & data_files(people.path)) == 2
+    every_file = map(str, Path(people.path).rglob("part-*"))
+    assert values_of(spark.read.parquet(*every_file), "text") == expected
+    assert erase(people, listed, "text") == erase(people, listed.limit(0), "text") == []
+
+
+def test_erasure_waits_for_a_half_published_batch(spark, people, monkeypatch):
+    with crash_after_moves(monkeypatch, 1):
+        people.append_once(day_rows(spark, "01", 1), "interrupted")
+    with pytest.raises(RewriteConflict, match="unfinished"):
+        erase(people, spark.sql("SELECT 'same' AS text"), "text")
+
+
 def test_backfill_replaces_only_chosen_days_that_have_records(spark, out):
     arrivals = ["2024-02-28T23:59:59.999999", "2024-02-29", "2024-03-01", "2024-03-03"]
     records = records_frame(spark, [record('{"n": 1}', arrival=text) for text in arrivals])
