@@ -67,7 +67,7 @@ def json_row_count(text: Column) -> Column:
 
 def read_object(text: Column, schema: T.StructType, options: Options = None) -> Column:
     """Spark's own reading of the text as one object, which :func:`json_rows` then completes."""
-    flagged_schema = T.StructType([*schema, T.StructField(_REJECTED, T.StringType())])
+    flagged_schema = T.StructType([*schema, T.StructField(_rejected(schema), T.StringType())])
     return F.from_json(text, flagged_schema, {**_OPTIONS, **(options or {})})
 
 
@@ -79,7 +79,7 @@ def json_rows(reading: Column, schema: T.StructType, options: Options = None) ->
 
     A clean object is done after that one reading. Only what Spark rejected is parsed again.
     """
-    text = reading[_REJECTED]
+    text = reading[_rejected(schema)]
     elements = F.transform(_array_elements(text), lambda one: read_object(one, schema, options))
     if any(isinstance(leaf, T.DecimalType) for leaf in _leaf_types(schema)):
         elements = _with_exact_decimals(elements, text, schema, options)
@@ -91,7 +91,7 @@ def json_rows(reading: Column, schema: T.StructType, options: Options = None) ->
 
 def json_row(reading: Column, schema: T.StructType) -> Column:
     """The ``struct<fields, fault>`` of a text that is no array, given its :func:`read_object`."""
-    text = reading[_REJECTED]
+    text = reading[_rejected(schema)]
     return (
         F.when(text.isNull(), _fields_and_fault(reading, F.lit(None)))
         .when(starts_with_object(text), _mistyped_row(reading, schema))
@@ -161,6 +161,14 @@ def fits(type_name: Column, data_type: T.DataType) -> Column:
     return F.lit(True)
 
 
+def _rejected(schema: T.StructType) -> str:
+    """The name for rejected text, made longer should a field of the schema have it."""
+    name = _REJECTED
+    while name in map(str.lower, schema.names):
+        name += "_"
+    return name
+
+
 def _is_array_of_objects(text: Column) -> Column:
     elements = F.from_json(text, T.ArrayType(T.StructType()), _OPTIONS)
     all_objects = F.coalesce(F.forall(elements, lambda one: one.isNotNull()), F.lit(False))
@@ -176,7 +184,9 @@ def _with_exact_decimals(
 ) -> Column:
     """Splitting an array passes its fractions through doubles, so take them from the whole text."""
     exact = F.from_json(text, T.ArrayType(schema), {**_OPTIONS, **(options or {})})
-    return F.zip_with(elements, exact, lambda one, row: row.withField(_REJECTED, one[_REJECTED]))
+    return F.zip_with(
+        elements, exact, lambda one, row: row.withField(_rejected(schema), one[_rejected(schema)])
+    )
 
 
 def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
@@ -185,14 +195,16 @@ def _mistyped_row(reading: Column, schema: T.StructType) -> Column:
     may_fail_inside = any(_is_typed_inside(field.dataType) for field in typed)
 
     def settled(last: Column) -> Column:
-        values = {name: reading[name] for name in (*schema.names, _REJECTED)}
+        values = {name: reading[name] for name in (*schema.names, _rejected(schema))}
         for field in typed:
             values[field.name] = _last_value(values[field.name], last[field.name], field.dataType)
         lost = any_of(last[f.name].isNotNull() & values[f.name].isNull() for f in typed)
         fields = F.struct(*(value.alias(name) for name, value in values.items()))
         return _fields_and_fault(fields, F.when(lost | F.lit(may_fail_inside), MISTYPED))
 
-    return using(value_outlines(reading[_REJECTED], [field.name for field in typed]), settled)
+    return using(
+        value_outlines(reading[_rejected(schema)], [field.name for field in typed]), settled
+    )
 
 
 def _last_value(value: Column, last_outline: Column, data_type: T.DataType) -> Column:
