@@ -1,4 +1,4 @@
-"""Operators that turn a landed corpus into training data: filter, de-duplicate, mix and tokenise."""
+"""Operators that turn a corpus into training data: filter, de-duplicate, mix and tokenise."""
 
 import sys
 

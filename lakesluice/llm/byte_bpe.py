@@ -111,7 +111,9 @@ def _fold_merges(padded: Column, ranks: Column) -> Column:
         return F.transform(pairs, part)
 
     byte_starts = F.sequence(F.lit(1), F.octet_length(padded) - 3, F.lit(2))
-    return F.aggregate(byte_starts, F.transform(byte_starts, lambda i: pair_at(i, i + 4)), step, finish)
+    return F.aggregate(
+        byte_starts, F.transform(byte_starts, lambda i: pair_at(i, i + 4)), step, finish
+    )
 
 
 def encode_texts(
@@ -130,7 +132,9 @@ def encode_texts(
     rows give no rows.
     """
     classes = character_classes()
-    frequent = _frequent_words(docs.select(text_of(text_column)), classes, vocabulary, max_frequent_words)
+    frequent = _frequent_words(
+        docs.select(text_of(text_column)), classes, vocabulary, max_frequent_words
+    )
     shared = docs.sparkSession.sparkContext.broadcast((classes, frequent, vocabulary.ranks))
 
     def describe(texts: pa.Array) -> list:
@@ -214,7 +218,9 @@ def _known_ids(distinct: pa.Array, frequent: pa.Table, ranks: dict[bytes, int])
     is_long = pc.binary_length(distinct).to_numpy() > LONGEST_FOLDED
     if not is_long.any():
         return ids
-    merged = [_merge_by_heap(w.as_py(), ranks) if long else None for w, long in zip(distinct, is_long)]
+    merged = [
+        _merge_by_heap(w.as_py(), ranks) if long else None for w, long in zip(distinct, is_long)
+    ]
     return pc.coalesce(ids, pa.array(merged, ids.type))
 
 

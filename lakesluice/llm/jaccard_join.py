@@ -77,7 +77,9 @@ class JaccardJoin:
         """Each set's size, its digest, and the shingles among which its prefix lies."""
         share = np.uint64(2**64 * (115 - self.min_percent) // 100)
         sets = self.sets(texts)
-        heads = [s[: max(s.searchsorted(share), self.prefix_length(len(s)))].tobytes() for s in sets]
+        heads = [
+            s[: max(s.searchsorted(share), self.prefix_length(len(s)))].tobytes() for s in sets
+        ]
         return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s) for s in sets], heads]
 
     def similarities(self, probing: list[bytes], held: list[bytes]) -> np.ndarray:
@@ -120,7 +122,9 @@ def jaccard_links(
     with passing_folder(docs.sparkSession, "jaccard") as work:
         _, candidates = _candidates(identified_texts(docs, id_column, text_column), join, work)
         membership = candidates.copies.toDF("doc_id", "representative_id")
-        return stored(membership), stored(candidates.links().withColumnRenamed("score", "similarity"))
+        return stored(membership), stored(
+            candidates.links().withColumnRenamed("score", "similarity")
+        )
 
 
 def drop_near_duplicates(
@@ -185,7 +189,9 @@ def _signatures(sets: DataFrame, boundary: int, join: JaccardJoin) -> DataFrame:
         sets.select("*", F.posexplode("prefix").alias("at", "first"))
         .withColumn("second", F.explode(seconds))
         .select(
-            F.xxhash64(F.least("first", "second"), F.greatest("first", "second")).alias("signature"),
+            F.xxhash64(
+                F.least("first", "second"), F.greatest("first", "second")
+            ).alias("signature"),
             "node",
             (8 * size).alias("bytes"),
             (-F.size("prefix")).alias("oddness"),
@@ -238,7 +244,8 @@ def _rarest_first(home: pa.Table, received: pa.Table, join: JaccardJoin) -> pa.T
     starts = row.searchsorted(np.arange(len(home) + 1))
     room = join.prefix_length(home["n_shingles"].to_numpy()) - (np.diff(offsets) - np.diff(starts))
     fits = np.arange(len(row)) - starts[row] < room[row]
-    # A set's rarest shared shingle tells how many true partners it can have; the rest are strangers.
+    # A set's rarest shared shingle tells how many true partners it can have; the rest are
+    # strangers.
     holders = counts["holders"][rank]
     n_common = np.bincount(row[fits & (holders > 2 * holders[starts[row]])], minlength=len(home))
     prefixes = lists(offsets_of(fits)[starts], counts["shingle"][rank[fits]].view(np.int64))

@@ -124,7 +124,9 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"), rotating_weights).taken()
 
 
-def byte_bpe_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def byte_bpe_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded bytes."""
     vocabulary, ids = byte_vocabulary(tokenizer_dir), F.col("token_ids")
     return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(

@@ -6,7 +6,10 @@ UNKNOWN = "unknown"
 _NAMES = {
     "MIT": (["MIT"], ["the MIT License", "the Expat License"]),
     "Apache": (["Apache"], ["the Apache License", "the Apache Software License", "Apache 2.0"]),
-    "GPL": (["GPL"], ["the GNU General Public License", "the GNU GPL", "the GPL", "GPLv2", "GPLv3"]),
+    "GPL": (
+        ["GPL"],
+        ["the GNU General Public License", "the GNU GPL", "the GPL", "GPLv2", "GPLv3"],
+    ),
     "LGPL": (["LGPL"], ["the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"]),
     "AGPL": (["AGPL"], ["the GNU Affero General Public License", "the GNU AGPL", "the AGPL"]),
     "BSD": (["BSD"], ["the BSD License", "the BSD 3-Clause License", "a BSD-style license"]),

@@ -61,7 +61,9 @@ def scan_licences(
         def if_telling(words: Column) -> Column:
             is_telling = F.exists(words, lambda word: word.isin(model.telling_words))
             features = _features(words, model)
-            return F.when(is_telling, using(features, lambda f: _finding(f, number, model, min_match)))
+            return F.when(
+                is_telling, using(features, lambda f: _finding(f, number, model, min_match))
+            )
 
         return using(words_of(paragraph), if_telling)
 
@@ -89,7 +91,9 @@ def _finding(features: Column, number: Column, model: LicenceModel, min_match: f
 
     def judge(scores: Column) -> Column:
         best = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-        odds = F.aggregate(scores, F.lit(0.0), lambda total, s: total + F.exp(s - F.array_max(scores)))
+        odds = F.aggregate(
+            scores, F.lit(0.0), lambda total, s: total + F.exp(s - F.array_max(scores))
+        )
         matches = F.transform(
             literal(model.templates, "array<array<array<int>>>")[best],
             lambda pairs: F.size(F.array_intersect(pairs, features)) / F.size(pairs),

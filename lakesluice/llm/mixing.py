@@ -95,7 +95,9 @@ class Mix:
 
         def apportion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-                before, after = (sainte_lague(targets, n * size, quotas) for n in (shard, shard + 1))
+                before, after = (
+                    sainte_lague(targets, n * size, quotas) for n in (shard, shard + 1)
+                )
                 blocks = np.subtract(after, before)
                 columns = [np.full(len(blocks), shard), np.arange(len(blocks)), before, blocks]
                 yield pa.record_batch(columns, ["shard", "number", "before", "blocks"])
@@ -110,7 +112,7 @@ class Mix:
         return pieces.select("shard", "source", "block", "doc_id", "first_word", "n_words")
 
     def taken(self) -> DataFrame:
-        """For each input row: its ``size``, its source's size and target, and its ``taken`` words."""
+        """For each input row: its ``size``, its source's size and target, and words ``taken``."""
         taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("n_words")).otherwise(0))
         facts = ["doc_id", "size", "source_size", "target"]
         rows = self._pieces().groupBy("number", "slice", "place", "source", *facts)
@@ -139,7 +141,9 @@ class Mix:
             return F.call_function("div", position, F.lit(words))
 
         blocks = F.sequence(block_of(start), block_of(F.greatest(start, end - 1)))
-        low, high = F.greatest(start, F.col("block") * words), F.least(end, (F.col("block") + 1) * words)
+        low, high = F.greatest(start, F.col("block") * words), F.least(
+            end, (F.col("block") + 1) * words
+        )
         cut = self._epochs().withColumn("block", F.explode(blocks))
         cut = cut.withColumns({"first_word": low - start, "n_words": high - low})
 
@@ -167,7 +171,9 @@ def mix_sources(
     """
     # Running totals are taken within slices of the seeded order, so no task sees a whole source.
     slice_bits = (docs.count() // _SLICE_ROWS).bit_length()
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), named(id_column), named(text_column)), 1)
+    draw = F.shiftrightunsigned(
+        F.xxhash64(F.lit(recipe.seed), named(id_column), named(text_column)), 1
+    )
     rows = docs.select(
         F.struct("*").alias("row"),
         named(id_column).alias("doc_id"),
@@ -225,7 +231,9 @@ def _plan(sizes: dict[str | None, int], weights: Weights, recipe: Recipe) -> tup
         "shift": [rng.randrange(max(1, quota)) for quota in quotas],
     }
     columns = {"source": pa.array(names, pa.string()), "target": pa.array(targets, pa.float64())}
-    return block_words, pa.table(columns | {k: pa.array(v, pa.int64()) for k, v in whole_numbers.items()})
+    return block_words, pa.table(
+        columns | {k: pa.array(v, pa.int64()) for k, v in whole_numbers.items()}
+    )
 
 
 def _coprime(quota: int, rng: random.Random) -> int:

@@ -63,7 +63,7 @@ def _continues(offsets: np.ndarray) -> np.ndarray:
 def fit_chains(
     features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float, steps: int
 ) -> ChainModel:
-    """Maximise the conditional likelihood of the labels, less ``penalty`` times the squared weights."""
+    """Maximise the labels' conditional likelihood, less ``penalty`` times the squared weights."""
     size = max(1, len(labels))
     centre = features.sum(axis=0, dtype=float) / size
     centred, continues = features - centre, _continues(offsets)

@@ -45,8 +45,12 @@ def train_quality_model(
     described = annotate(
         texts, "text", lambda t: _some_lines(t, max_lines), "n_lines int, features array<float>"
     )
-    sample = described.groupBy("doc_id", "label").agg(F.max(F.struct("n_lines", "features")).alias("s"))
-    sample = sample.select(F.xxhash64("doc_id").alias("draw"), "label", "s.*").toArrow().sort_by("draw")
+    sample = described.groupBy("doc_id", "label").agg(
+        F.max(F.struct("n_lines", "features")).alias("s")
+    )
+    sample = (
+        sample.select(F.xxhash64("doc_id").alias("draw"), "label", "s.*").toArrow().sort_by("draw")
+    )
 
     n_lines, width = sample["n_lines"].to_numpy(), describe_lines(pa.array(["a"])).features.shape[1]
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)

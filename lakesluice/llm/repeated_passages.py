@@ -120,7 +120,9 @@ def _send_witnesses(home: pa.Table, replies: pa.Table | None, level: _Level) ->
 
 def _witnesses(home: pa.Table, candidates: np.ndarray, level: _Level) -> Iterator[np.ndarray]:
     ids, bucket = home["doc_id"].fill_null(0).to_numpy(), home["bucket"][0].as_py()
-    for rows, words, starts in _located(home, np.unique(candidates["row"]), candidates, level.window):
+    for rows, words, starts in _located(
+        home, np.unique(candidates["row"]), candidates, level.window
+    ):
         hashes, text = words.hashes(), owners(words.offsets)[starts]
         inner = window_hashes(hashes, level.length)
         keys = window_minima(inner, level.window - level.length + 1)[starts]

@@ -103,7 +103,7 @@ def redact_secrets(
     text_column: str = "text",
     length_column: str | None = None,
 ) -> DataFrame:
-    """The same rows and columns, with ``mask`` in place of each secret that ``find_secrets`` reports.
+    """The same rows and columns, with ``mask`` for each secret that ``find_secrets`` reports.
 
     Overlapping secrets share one mask. A ``length_column`` gets the new length of a changed text.
     Rows without secrets, those with a null text included, are unchanged.
@@ -111,18 +111,24 @@ def redact_secrets(
     scanner, masked = _Scanner(scan), f"masked_{unique_name()}"
 
     def describe(texts: pa.Array) -> list:
-        changed = {row: _masked(text, findings, mask) for row, text, findings in scanner.scan(texts)}
+        changed = {
+            row: _masked(text, findings, mask) for row, text, findings in scanner.scan(texts)
+        }
         return [[changed.get(row) for row in range(len(texts))]]
 
     updates = {text_column: F.coalesce(masked, named(text_column))}
     if length_column:
         updates[length_column] = F.coalesce(F.length(masked), named(length_column))
-    return annotate(docs, text_column, describe, f"{masked} string").withColumns(updates).drop(masked)
+    return (
+        annotate(docs, text_column, describe, f"{masked} string").withColumns(updates).drop(masked)
+    )
 
 
 def span_list(findings: Column) -> Column:
     """Findings as text that reveals no secret: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
+    return F.array_join(
+        F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ","
+    )
 
 
 class _Scanner:
@@ -167,7 +173,9 @@ class _Scanner:
         value, width = text[start:end], self.settings.context
         # A key that is written twice must not explain itself.
         around = (text[end : end + width] + text[max(0, start - width) : start]).replace(value, "")
-        without, with_value = (self._compressor.compress(s.encode()) for s in (around, around + value))
+        without, with_value = (
+            self._compressor.compress(s.encode()) for s in (around, around + value)
+        )
         return (len(with_value) - len(without)) / len(value)
 
 

@@ -32,7 +32,9 @@ _DIGITS = BITS // 4
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
 
-def add_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
+def add_fingerprint(
+    docs: DataFrame, text_column: str = "text", name: str = "fingerprint"
+) -> DataFrame:
     """Add the SimHash of each whole text as 32 hexadecimal digits.
 
     Letter case, spacing and word order do not matter. A tied vote gives a 0 bit, so null, empty and
@@ -65,7 +67,9 @@ def hamming_distance(left: Column, right: Column) -> Column:
     def part(fingerprint: Column, at: int) -> Column:
         return F.conv(F.substring(fingerprint, at + 1, 8), 16, 10).cast("long")
 
-    return sum(F.bit_count(part(left, at).bitwiseXOR(part(right, at))) for at in range(0, _DIGITS, 8))
+    return sum(
+        F.bit_count(part(left, at).bitwiseXOR(part(right, at))) for at in range(0, _DIGITS, 8)
+    )
 
 
 def likeness(left: Column, right: Column) -> Column:

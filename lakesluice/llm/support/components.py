@@ -41,7 +41,9 @@ def _progress(stars: DataFrame) -> tuple[int, int]:
     nodes = roles.groupBy("end").agg(
         F.sum(1 - F.col("is_parent")).alias("parents"), F.max("is_parent").alias("is_parent")
     )
-    return nodes.agg(F.sum("parents"), F.count_if(F.col("parents") + F.col("is_parent") > 1)).first()
+    return nodes.agg(
+        F.sum("parents"), F.count_if(F.col("parents") + F.col("is_parent") > 1)
+    ).first()
 
 
 def _stars(edges: pa.Table) -> pa.Table:

@@ -64,9 +64,11 @@ class Candidates:
     block_bytes: int
 
     def links(self) -> DataFrame:
-        """Every link between two nodes once, as ``(left_id, right_id, score)``, smaller id first."""
+        """Every link once, as ``(left_id, right_id, score)`` with the smaller id first."""
         compare = self.compare
-        everyone = self.members.withColumns({"probes": F.lit(True), "probe_blocks": F.col("blocks")})
+        everyone = self.members.withColumns(
+            {"probes": F.lit(True), "probe_blocks": F.col("blocks")}
+        )
         links = self._tiles(everyone).applyInArrow(
             lambda tile: _links(tile, compare), "left_id long, right_id long, score double"
         )
@@ -100,7 +102,7 @@ class Candidates:
         return stored(stars, self.work)
 
     def _tiles(self, members: DataFrame):
-        """Groups in which each member that ``probes`` meets each member of its neighbourhood once."""
+        """Groups in which each member that ``probes`` meets all of its neighbourhood once."""
         width, height = F.col("blocks"), F.col("probe_blocks")
         column, row = F.pmod(F.xxhash64("node"), width), F.pmod(F.xxhash64("node"), height)
         down = F.sequence(column, (height - 1) * width + column, width)

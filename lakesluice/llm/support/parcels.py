@@ -21,7 +21,9 @@ BUCKET_BYTES = 8 << 20
 def count_buckets(texts: DataFrame, bucket_bytes: int) -> int:
     """Enough buckets for each to stand for ``bucket_bytes`` of text, and for every core to work."""
     size = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    return max(math.ceil(size / bucket_bytes), 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    return max(
+        math.ceil(size / bucket_bytes), 2 * texts.sparkSession.sparkContext.defaultParallelism
+    )
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:

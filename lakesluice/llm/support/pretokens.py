@@ -25,7 +25,9 @@ def character_classes() -> np.ndarray:
     classes = np.full(0x110000, _OTHER, np.uint8)
     for kind, pattern in {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _BLANK: r"\s"}.items():
         # An encoding leaves out whatever its pattern does not match.
-        sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        sieve = tiktoken.Encoding(
+            "sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
         matched = sieve.decode(sieve.encode_ordinary(everything))
         classes[np.frombuffer(matched.encode("utf-32-le"), "<u4")] = kind
     return classes

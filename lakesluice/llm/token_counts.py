@@ -68,7 +68,9 @@ def count_tokens(
 
 def tokens_in_prefix(table: Column, chars: Column | int) -> Column:
     """The tokens in a text's first ``chars`` code points, or in all of it if it is shorter."""
-    return F.coalesce(F.get(table, (F.least(F.lit(chars), F.size(table)) - 1).cast("int")), F.lit(0))
+    return F.coalesce(
+        F.get(table, (F.least(F.lit(chars), F.size(table)) - 1).cast("int")), F.lit(0)
+    )
 
 
 def truncate_to_budget(text: Column, table: Column, budget: Column | int) -> Column:
@@ -78,7 +80,7 @@ def truncate_to_budget(text: Column, table: Column, budget: Column | int) -> Col
 
 
 def _merged(text: str, scores: dict[str, float]) -> list[str]:
-    """The pieces of a short text: merge the leftmost pair with the best score, until none is left."""
+    """The pieces of a short text: merge the leftmost best pair, until none is left."""
     parts = list(text)
     while len(parts) > 1:
         gains = [scores.get(a + b, -math.inf) for a, b in pairwise(parts)]

@@ -82,7 +82,9 @@ def top_inner_products(
         )
         hits = hits.unionByName(search(later_visits, blocks))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 
@@ -125,7 +127,8 @@ def _search(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> pa.Tabl
     shard = shard.sort_by("id")
     ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
     points, queries = _matrices(shard["vector"], block["vector"])
-    # Rows are in id order, so they break ties. An unfilled place holds the floor and a row past all.
+    # Rows are in id order, so they break ties. An unfilled place holds the floor and a row past
+    # all.
     unfilled = len(ids)
     best_scores = np.repeat(block["floor"].to_numpy()[:, None], k, axis=1)
     best_rows = np.full(best_scores.shape, unfilled)
@@ -135,7 +138,9 @@ def _search(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> pa.Tabl
 
     def queue(ball: _Ball, active: np.ndarray) -> None:
         rounding = 1e-9 * (np.linalg.norm(ball.centre) + ball.radius)
-        bounds = np.floor(directions[active] @ ball.centre + lengths[active] * (ball.radius + rounding))
+        bounds = np.floor(
+            directions[active] @ ball.centre + lengths[active] * (ball.radius + rounding)
+        )
         heapq.heappush(waiting, (-bounds.max(), ball.rows.min(), ball, active, bounds))
 
     if len(ids) and len(query_ids):

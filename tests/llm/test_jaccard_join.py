@@ -35,7 +35,16 @@ def edited_corpus():
     """Texts of many sizes with chains of edits, one crowded group, and a line that many share."""
     rng, texts = random.Random(1), []
     common = made_up_words(rng, 30)
-    for size, copies in [(2, 3), (5, 4), (12, 9), (25, 9), (60, 9), (150, 120), (400, 9), (900, 9)] * 2:
+    for size, copies in [
+        (2, 3),
+        (5, 4),
+        (12, 9),
+        (25, 9),
+        (60, 9),
+        (150, 120),
+        (400, 9),
+        (900, 9),
+    ] * 2:
         family = [made_up_words(rng, size) + common * (size > 20 and rng.random() < 0.5)]
         for _ in range(copies):
             words = list(rng.choice(family))
@@ -52,7 +61,9 @@ def edited_corpus():
 def assert_matches(spark, rows, join):
     sets = [(doc_id, shingles(text, join.shingle_words)) for doc_id, text in rows]
     known = [(doc_id, s) for doc_id, s in sets if doc_id is not None]
-    least = least_ids(dict(known), (link[:2] for link in brute_force_links(known, join.min_percent)))
+    least = least_ids(
+        dict(known), (link[:2] for link in brute_force_links(known, join.min_percent))
+    )
     found = jaccard_components(documents(spark, rows, "node", "digest", "bucket"), join).collect()
     assert Counter(map(tuple, found)) == Counter((i, len(s), least.get(i)) for i, s in sets)
 
@@ -104,7 +115,9 @@ def test_no_rows(spark):
 def test_only_small_sets_with_common_shingles_enumerate_subsets(spark):
     def boundary(*rows):
         sets = [(size, list(range(size // 10 + 2)), common) for size, common in rows]
-        return cheapest_boundary(spark.createDataFrame(sets, "n_shingles long, prefix array<long>, n_common long"))
+        return cheapest_boundary(
+            spark.createDataFrame(sets, "n_shingles long, prefix array<long>, n_common long")
+        )
 
     assert 30 <= boundary((30, 4), (2_000, 4)) < 2_000
     assert boundary((30, 0), (2_000, 0)) == 0

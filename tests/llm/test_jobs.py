@@ -49,7 +49,9 @@ def test_secret_report(spark, corpus_dir, texts):
         counts, listed = Counter(s[0] for s in spans), ",".join("%s:%d:%d" % s for s in spans)
         return doc_id, counts["assign"], counts["access"], counts["hex"], digest(listed), listed
 
-    assert first_columns(jobs.secret_report(spark, corpus_dir), 6) == [expected(*t) for t in texts.items()]
+    assert first_columns(jobs.secret_report(spark, corpus_dir), 6) == [
+        expected(*t) for t in texts.items()
+    ]
 
 
 def test_licence_report(spark, corpus_dir, texts):
@@ -60,7 +62,9 @@ def test_licence_report(spark, corpus_dir, texts):
         "MIT License": "MIT",
         "rights reserved": "proprietary",
     }
-    expected = {(i, family) for i, text in texts.items() for mark, family in marks.items() if mark in text}
+    expected = {
+        (i, family) for i, text in texts.items() for mark, family in marks.items() if mark in text
+    }
     rows = first_columns(jobs.licence_report(spark, corpus_dir), 2)
     found = {(i, family) for i, families in rows for family in families}
     assert [i for i, _ in rows] == list(texts)
@@ -111,23 +115,32 @@ def test_byte_bpe_report(spark, corpus_dir, texts):
     ranks = jobs.byte_vocabulary().ranks
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = {i: library.encode_ordinary(text) for i, text in texts.items()}
-    expected = [(i, len(ids), digest(",".join(map(str, ids))), digest(texts[i])) for i, ids in encoded.items()]
+    expected = [
+        (i, len(ids), digest(",".join(map(str, ids))), digest(texts[i]))
+        for i, ids in encoded.items()
+    ]
     assert first_columns(jobs.byte_bpe_report(spark, corpus_dir), 4) == expected
 
 
 def test_near_duplicate_report(spark, corpus_dir, texts):
     sets = [(i, test_jaccard_join.shingles(text, 3)) for i, text in texts.items()]
     least = least_ids(texts, (link[:2] for link in test_jaccard_join.brute_force_links(sets, 90)))
-    assert first_columns(jobs.near_duplicate_report(spark, corpus_dir), 3) == [(i, len(s), least[i]) for i, s in sets]
+    assert first_columns(jobs.near_duplicate_report(spark, corpus_dir), 3) == [
+        (i, len(s), least[i]) for i, s in sets
+    ]
 
 
 def test_repeated_passage_report(spark, corpus_dir, texts):
-    expected = [(*row[:3], digest(row[3])) for row in test_repeated_passages.brute_force(texts.items(), 50)]
+    expected = [
+        (*row[:3], digest(row[3])) for row in test_repeated_passages.brute_force(texts.items(), 50)
+    ]
     assert first_columns(jobs.repeated_passage_report(spark, corpus_dir), 4) == expected
 
 
 def test_quality_report_on_held_out_labels(spark, corpus_dir, texts):
-    labels, rows = column(corpus_dir, "labels", "quality"), first_columns(jobs.quality_report(spark, corpus_dir), 4)
+    labels, rows = column(corpus_dir, "labels", "quality"), first_columns(
+        jobs.quality_report(spark, corpus_dir), 4
+    )
     assert [row[:2] for row in rows] == [(i, zlib.crc32(str(i).encode()) % 4 == 2) for i in texts]
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, _, score, predicted in rows)
     for label in (0, 1):

@@ -35,12 +35,16 @@ def model(spark):
 
 
 def scanned(spark, model, texts):
-    return scan_licences(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    return (
+        scan_licences(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    )
 
 
 def test_unseen_wordings_get_their_family_and_other_text_none(spark, model):
     rows = scanned(spark, model, [*_UNSEEN, *_NO_LICENCE])
-    assert [row.licences for row in rows] == [[f] for f in _UNSEEN.values()] + [[]] * len(_NO_LICENCE)
+    assert (
+        [row.licences for row in rows] == [[f] for f in _UNSEEN.values()] + [[]] * len(_NO_LICENCE)
+    )
 
 
 def test_every_template_is_recognised_as_its_own_family(spark, model):
@@ -59,7 +63,11 @@ def test_every_paragraph_of_a_long_text_is_read(spark, model):
     filler = prose(random.Random(1), 5_000)
     text = f"Released under the MIT License.\r\n{filler}\nAll rights reserved\n\nReleased under the MIT License"
     (row,) = scanned(spark, model, [text])
-    assert [(f.paragraph, f.family) for f in row.findings] == [(0, "MIT"), (5_001, "proprietary"), (5_002, "MIT")]
+    assert [(f.paragraph, f.family) for f in row.findings] == [
+        (0, "MIT"),
+        (5_001, "proprietary"),
+        (5_002, "MIT"),
+    ]
     assert row.licences == ["MIT", "proprietary"]
 
 
@@ -75,6 +83,8 @@ def test_odd_rows_are_scanned_without_python_or_a_shuffle(spark, model):
 
 def test_own_templates_and_labelled_paragraphs_extend_the_model(spark):
     templates = [*standard_templates(), ("Frob", "Licensed under the Frobnicator Community Terms")]
-    own = spark.createDataFrame([(None, text) for text in [*_NO_LICENCE[2:], None]], "family string, text string")
+    own = spark.createDataFrame(
+        [(None, text) for text in [*_NO_LICENCE[2:], None]], "family string, text string"
+    )
     model = train_licence_model(spark, templates, labelled=own)
     assert scanned(spark, model, [_NO_LICENCE[1]])[0].licences == ["Frob"]

@@ -23,7 +23,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    return mix_sources(spark.createDataFrame(rows, _SCHEMA), _WEIGHTS, Recipe(0.75, shard_blocks=500))
+    return mix_sources(
+        spark.createDataFrame(rows, _SCHEMA), _WEIGHTS, Recipe(0.75, shard_blocks=500)
+    )
 
 
 @settings(database=None, deadline=None)
@@ -44,7 +46,9 @@ def test_the_excess_of_capped_sources_is_shared_again():
 
 def test_each_source_reaches_its_target_and_no_document_its_cap(mix, rows):
     taken = mix.taken().collect()
-    assert Counter((r.doc_id, r.size) for r in taken) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    assert Counter((r.doc_id, r.size) for r in taken) == Counter(
+        (r[0], len(words_of(r[1]))) for r in rows
+    )
     assert all(0 <= r.taken <= 2 * r.size for r in taken)
     targets = {r.source: r.target for r in taken}
     assert sum(targets.values()) == pytest.approx(0.75 * sum(r.size for r in taken))
@@ -62,7 +66,9 @@ def test_every_shard_holds_its_quotas_of_full_blocks(mix):
     full = [r for r in quotas if r.shard < max(q.shard for q in quotas)]
     assert len(full) > 20 and all(abs(r.blocks - 500 * r.target / total) < 2 for r in full)
     blocks = mix.pieces().groupBy("shard", "source", "block").sum("n_words").collect()
-    assert Counter((b.shard, b.source) for b in blocks) == {(r.shard, r.source): r.blocks for r in quotas}
+    assert Counter((b.shard, b.source) for b in blocks) == {
+        (r.shard, r.source): r.blocks for r in quotas
+    }
     assert sum(b[-1] != mix.block_words for b in blocks) <= 1
 
 

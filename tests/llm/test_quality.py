@@ -25,7 +25,9 @@ def junk(rng, lines):
 @pytest.fixture(scope="module")
 def labelled():
     rng = random.Random(1)
-    return [(i, (prose if i % 3 else junk)(rng, rng.randint(1, 25)), int(i % 3 > 0)) for i in range(600)]
+    return [
+        (i, (prose if i % 3 else junk)(rng, rng.randint(1, 25)), int(i % 3 > 0)) for i in range(600)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -33,14 +35,18 @@ def model(spark, labelled):
     marks = [(i, label) for i, _, label in labelled[:400]] + [(None, 1), (1, None), (2, 1), (-1, 0)]
     rows = [row[:2] for row in labelled] + [(-1, None), labelled[0][:2]]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
-    return train_quality_model(documents(spark, rows, "label", "features"), labels, max_documents=390)
+    return train_quality_model(
+        documents(spark, rows, "label", "features"), labels, max_documents=390
+    )
 
 
 def test_forward_backward_equals_the_sum_over_all_labellings():
     rng, offsets = np.random.default_rng(1), np.array([0, 1, 1, 7, 10])
     scores, transitions = rng.normal(0, 2, 10), rng.normal(0, 2, (2, 2))
     labellings = np.array(list(product((0, 1), repeat=10)))
-    steps = sum(transitions[labellings[:, i - 1], labellings[:, i]] for i in range(10) if i not in offsets)
+    steps = sum(
+        transitions[labellings[:, i - 1], labellings[:, i]] for i in range(10) if i not in offsets
+    )
     weights = np.exp(labellings @ scores + steps)
     log_sum, pairs = forward_backward(scores, transitions, offsets)
     assert log_sum == pytest.approx(np.log(weights.sum()))
@@ -67,7 +73,10 @@ def test_the_score_weighs_each_line_by_its_length(spark, model):
 def test_odd_rows_and_long_texts(spark, model):
     text = prose(random.Random(3), 4)
     rows = [*enumerate(ODD_TEXTS), (50, text), (51, "x\n" * 200_000), (None, text), (None, text)]
-    scores = [row.score for row in score_quality(documents(spark, rows, "SCORE"), model).select("score").collect()]
+    scores = [
+        row.score
+        for row in score_quality(documents(spark, rows, "SCORE"), model).select("score").collect()
+    ]
     assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
     assert scores[:3] == [0, 0, 0] and scores[-4] == scores[-2] == scores[-1] > 0.7
     assert score_quality(documents(spark, [(1, None)]), model).first().score == 0

@@ -49,7 +49,9 @@ def test_likeness_estimates_the_angle_between_the_weighted_words(spark):
     assert 1 == rows[0].likeness >= rows[1].likeness > rows[2].likeness > rows[3].likeness
     for row in rows[1:]:
         a, b = weights_of(text), weights_of(row.text)
-        cosine = sum(a[word] * b[word] for word in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+        cosine = (
+            sum(a[word] * b[word] for word in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+        )
         share = 1 - math.acos(cosine) / math.pi
         assert row.likeness == pytest.approx(share, abs=3 * math.sqrt(share * (1 - share) / 128))
 
@@ -71,12 +73,16 @@ def test_the_tables_find_everything_within_the_radius(spark, search):
     pairs = ((i, j, (a ^ b).bit_count()) for (i, a), (j, b) in combinations(enumerate(values), 2))
     near = [pair for pair in pairs if pair[2] <= search.radius]
     expected = least_ids(range(len(values)), (pair[:2] for pair in near))
-    assert sorted(map(tuple, near_fingerprint_classes(table, search).collect())) == sorted(expected.items())
+    assert sorted(
+        map(tuple, near_fingerprint_classes(table, search).collect())
+    ) == sorted(expected.items())
 
     membership, links = near_fingerprint_links(table, search)
     first = {i: values.index(value) for i, value in enumerate(values)}
     assert dict(membership.collect()) == first
-    assert sorted(map(tuple, links.collect())) == [p for p in near if (first[p[0]], first[p[1]]) == p[:2]]
+    assert sorted(map(tuple, links.collect())) == [
+        p for p in near if (first[p[0]], first[p[1]]) == p[:2]
+    ]
 
 
 def test_no_rows(spark):

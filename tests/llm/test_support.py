@@ -37,16 +37,22 @@ def test_overlaps_with_long_and_short_lists():
     rng = random.Random(1)
     sets = [{*rng.sample(range(20), 9), *rng.sample(range(20, 4000), 30)} for _ in range(200)]
     arrays = [np.array(sorted(s), np.uint64) for s in sets]
-    assert overlaps(arrays[:90], arrays[60:]).tolist() == [[len(a & b) for b in sets[60:]] for a in sets[:90]]
+    assert overlaps(arrays[:90], arrays[60:]).tolist() == [
+        [len(a & b) for b in sets[60:]] for a in sets[:90]
+    ]
 
 
 def test_components_of_a_long_path_and_a_hub_over_many_tasks(spark, tmp_path):
     path = random.Random(2).sample(range(300), 300)
-    links = [*zip(path, path[1:]), *((9_999, leaf) for leaf in range(1_000, 1_150)), (5, 5), (-1, -2)]
+    links = (
+        [*zip(path, path[1:]), *((9_999, leaf) for leaf in range(1_000, 1_150)), (5, 5), (-1, -2)]
+    )
     edges = spark.createDataFrame(links * 2, "a long, b long")
     found = connected_components(edges, str(tmp_path), task_edges=120).collect()
     expected = least_ids({end for link in links for end in link}, links)
-    assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(map(tuple, found)) == sorted(
+        pair for pair in expected.items() if pair[0] != pair[1]
+    )
 
 
 def test_a_filter_does_not_repeat_the_annotation_and_invalid_bytes_are_replaced(spark):

@@ -36,7 +36,9 @@ def test_matches_brute_force_with_ties_and_a_hot_vector(spark, options):
 
 
 def test_odd_vectors(spark):
-    usable = {0: [1, 2], 1: [], 2: [0, 0], 3: [5], 4: [2**40 + 1, -3, 7], 5: [-(2**62)], 6: [2**20 + 1]}
+    usable = (
+        {0: [1, 2], 1: [], 2: [0, 0], 3: [5], 4: [2**40 + 1, -3, 7], 5: [-(2**62)], 6: [2**20 + 1]}
+    )
     rows = [*usable.items(), (0, [1, 2]), (3, [4]), (7, None), (8, [1, None]), (None, [9, 9])]
     for k in (2, 10):
         expected = list(brute_force(usable, usable, k))
@@ -56,7 +58,9 @@ def test_quantising_rounds_down_and_nulls_what_is_not_finite(spark):
 
 def test_bounds_and_a_shared_floor_save_work(monkeypatch):
     rng, scored, exact = np.random.default_rng(1), [], top_k._exact_products
-    points = np.repeat(rng.integers(-200, 200, (32, 16)), 64, axis=0) + rng.integers(0, 3, (2048, 16))
+    points = (
+        np.repeat(rng.integers(-200, 200, (32, 16)), 64, axis=0) + rng.integers(0, 3, (2048, 16))
+    )
     shard = pa.table({"id": np.arange(2048), "vector": points.tolist()})
     monkeypatch.setattr(
         top_k, "_exact_products", lambda a, b: scored.append(len(a) * len(b)) or exact(a, b)
