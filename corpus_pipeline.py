@@ -32,7 +32,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. Other rows, null texts too, are unchanged."""
+    """Mask every secret and update ``n_chars``. Other rows, null texts too, are unchanged."""
     return redact_secrets(docs, length_column="n_chars")
 
 
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, through Parquet tables in the shared folder."""
+    """Apply the stages to the folder's ``documents``, through tables in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with passing_folder(spark, "pipeline") as work:
