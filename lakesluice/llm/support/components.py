@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, work: str, task_edges: int = 500_000)
         if not unsettled:
             return stars
         parents = stars.groupBy(F.col("node").alias("least")).agg(F.min("least").alias("next"))
-        moved = stars.join(parents, "least", "left")
+        moved = stars.join(stored(parents, work), "least", "left")
         edges = moved.select("node", F.coalesce("next", "least").alias("least"))
         # A node now has at most one parent from each task, so its own edges can meet.
         dealt_by = F.xxhash64("node")

@@ -35,13 +35,13 @@ def neighbourhoods(signatures: DataFrame, work: str, block_bytes: int) -> DataFr
         F.min(F.struct("oddness", "node"))["node"].alias("anchor"), F.count("*").alias("holders")
     )
     members = (
-        signatures.join(lists.where("holders > 1"), "signature")
+        signatures.join(stored(lists.where("holders > 1"), work), "signature")
         .groupBy("anchor", "node")
         .agg(F.greatest(F.max("bytes"), F.lit(_ITEM_BYTES)).alias("bytes"))
     )
     members = stored(members, work)
     sizes = members.groupBy("anchor").agg(_blocks(F.col("bytes"), block_bytes).alias("blocks"))
-    return stored(members.join(sizes, "anchor"), work)
+    return stored(members.join(stored(sizes, work), "anchor"), work)
 
 
 def _blocks(size: Column, block_bytes: int) -> Column:
@@ -88,7 +88,9 @@ class Candidates:
             crowded = crowded.join(stars, ["anchor", "node"], "left")
             crowded = stored(crowded.withColumn("probes", F.col("least").isNull()), self.work)
             probe_blocks = _blocks(F.col("bytes"), self.block_bytes).alias("probe_blocks")
-            unsettled = crowded.where("probes").groupBy("anchor").agg(probe_blocks)
+            unsettled = stored(
+                crowded.where("probes").groupBy("anchor").agg(probe_blocks), self.work
+            )
             stars = stars.union(self._stars(crowded.join(unsettled, "anchor")))
         copies = self.copies.where("doc_id != node").select("doc_id", "node")
         edges = stars.select("node", "least").union(stored(copies, self.work))
@@ -109,14 +111,18 @@ class Candidates:
         across = F.sequence(row * width, (row + 1) * width - 1)
         tiles = F.when(F.col("probes"), F.array_union(down, across)).otherwise(down)
         placed = members.join(self.values, "node").withColumn("tile", F.explode(tiles))
-        return placed.select(
+        roles = placed.select(
             "anchor",
             "tile",
             "node",
             "value",
             (F.col("probes") & (F.expr("tile div blocks") == row)).alias("probes"),
             (F.col("tile") % width == column).alias("held"),
-        ).groupBy("anchor", "tile")
+        )
+        # Tiles are much work for their size, so adaptive execution must not pack them into few
+        # tasks.
+        tasks = int(roles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return roles.repartition(tasks, "anchor", "tile").groupBy("anchor", "tile")
 
 
 def _linked(tile: pa.Table, compare: Compare) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

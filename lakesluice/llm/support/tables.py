@@ -10,6 +10,9 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a new table under ``folder``, by default a lasting one, and read it.
 
+    Aggregates are stored before they are joined back on a key that may be hot. As tables they have
+    a known size, so Spark broadcasts them while that is small, and otherwise can split the hot key.
+
     Nothing needs the shuffle files behind a written table again, so Spark is told to free them at
     once instead of at some later garbage collection.
     """
