@@ -68,7 +68,7 @@ def json_row_count(text: Column) -> Column:
 def read_object(text: Column, schema: T.StructType, options: Options = None) -> Column:
     """Spark's own reading of the text as one object, which :func:`json_rows` then completes."""
     flagged_schema = T.StructType([*schema, T.StructField(_rejected(schema), T.StringType())])
-    return F.from_json(text, flagged_schema, {**_OPTIONS, **(options or {})})
+    return F.from_json(text, flagged_schema, _options(schema, options))
 
 
 def json_rows(reading: Column, schema: T.StructType, options: Options = None) -> Column:
@@ -132,7 +132,7 @@ def last_of_each_key(entries: Column) -> Column:
 def value_texts(object_text: Column, names: list[str]) -> Column:
     """A struct with each named field of an object as text, whatever its JSON type."""
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return F.from_json(object_text, as_text, _OPTIONS)
+    return F.from_json(object_text, as_text, _options(as_text))
 
 
 def value_outlines(object_text: Column, names: list[str]) -> Column:
@@ -161,6 +161,10 @@ def fits(type_name: Column, data_type: T.DataType) -> Column:
     return F.lit(True)
 
 
+def _options(schema: T.StructType, further: Options = None) -> dict[str, str]:
+    return {**_OPTIONS, "columnNameOfCorruptRecord": _rejected(schema), **(further or {})}
+
+
 def _rejected(schema: T.StructType) -> str:
     """The name for rejected text, made longer should a field of the schema have it."""
     name = _REJECTED
@@ -183,7 +187,7 @@ def _with_exact_decimals(
     elements: Column, text: Column, schema: T.StructType, options: Options
 ) -> Column:
     """Splitting an array passes its fractions through doubles, so take them from the whole text."""
-    exact = F.from_json(text, T.ArrayType(schema), {**_OPTIONS, **(options or {})})
+    exact = F.from_json(text, T.ArrayType(schema), _options(schema, options))
     return F.zip_with(
         elements, exact, lambda one, row: row.withField(_rejected(schema), one[_rejected(schema)])
     )
