@@ -3,7 +3,6 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakesluice.functions.columns import named
 from lakesluice.maintenance.retention import replaced_files
