@@ -209,7 +209,7 @@ def mix_sources(
 
 
 def _plan(sizes: dict[str | None, int], weights: Weights, recipe: Recipe) -> tuple[int, pa.Table]:
-    """The size of a block, and a row for each source with its target, quota and order of dealing."""
+    """The size of a block, and each source's target, quota and order of dealing."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     shares = list(weights(names)) if callable(weights) else [weights.get(n, 0) for n in names]
     if len(shares) != len(names) or any(share < 0 for share in shares):

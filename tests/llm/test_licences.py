@@ -11,8 +11,9 @@ _UNSEEN = {
     "This dataset is released under the MIT licence, as of May.": "MIT",
     "# Copyright 2019 Acme Ltd\n# Licensed under the Apache\n# License, Version 2.0.": "Apache",
     "This work is licensed under the GNU General Public License, version 3.": "GPL",
-    " * Frob is free software; you can redistribute it and/or\n * modify it under the terms of the GNU"
-    " Lesser General Public\n * License as published by the Free Software Foundation.": "LGPL",
+    " * Frob is free software; you can redistribute it and/or\n"
+    " * modify it under the terms of the GNU Lesser General Public\n"
+    " * License as published by the Free Software Foundation.": "LGPL",
     "// SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL",
     "/* SPDX-License-Identifier: BSD-2-Clause */": "BSD",
     "Photo by A. Person, licensed under CC BY-NC 4.0.": "CC-BY-NC",
@@ -61,7 +62,8 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
 
 def test_every_paragraph_of_a_long_text_is_read(spark, model):
     filler = prose(random.Random(1), 5_000)
-    text = f"Released under the MIT License.\r\n{filler}\nAll rights reserved\n\nReleased under the MIT License"
+    notice = "Released under the MIT License"
+    text = f"{notice}.\r\n{filler}\nAll rights reserved\n\n{notice}"
     (row,) = scanned(spark, model, [text])
     assert [(f.paragraph, f.family) for f in row.findings] == [
         (0, "MIT"),
