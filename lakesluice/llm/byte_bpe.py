@@ -7,7 +7,7 @@ merge each document's other distinct words in place. The texts themselves are ne
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesluice.functions.columns import using
 from lakesluice.llm.support.arrays import lists, offsets_of, owners
 from lakesluice.llm.support.literals import bucketed_map, literal, look_up
 from lakesluice.llm.support.pretokens import character_classes, split_pretokens
@@ -53,7 +52,7 @@ class Vocabulary:
         """The ids of each word in an array of non-empty binary words."""
         rank_map = bucketed_map({piece.hex().upper(): rank for piece, rank in self.ranks.items()})
         in_hex = F.transform(words, lambda word: F.hex(word))
-        return using(rank_map, lambda ranks: F.transform(in_hex, lambda word: _ids(word, ranks)))
+        return _let(rank_map, lambda ranks: F.transform(in_hex, lambda word: _ids(word, ranks)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null and unknown ids stand for none."""
@@ -65,9 +64,14 @@ class Vocabulary:
         return F.array_join(F.transform(ids, lambda i: F.get(table, i)), "").cast("binary")
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. A fold over nothing binds it without a copy."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
 def _ids(word: Column, ranks: Column) -> Column:
     """The ids of a word in hexadecimal. A word that is itself a piece needs no merges."""
-    merged = using(F.concat(word, F.lit("..")), lambda padded: _fold_merges(padded, ranks))
+    merged = _let(F.concat(word, F.lit("..")), lambda padded: _fold_merges(padded, ranks))
     whole = look_up(ranks, word)
     return F.when(whole.isNull(), merged).otherwise(F.array(whole))
 
@@ -87,22 +91,30 @@ def _fold_merges(padded: Column, ranks: Column) -> Column:
         return pair.bitwiseAND(0xFFFF)
 
     def rank(first: Column, last: Column) -> Column:
-        return using(F.substring(padded, first, last - first), lambda piece: look_up(ranks, piece))
+        return _let(F.substring(padded, first, last - first), lambda piece: look_up(ranks, piece))
 
     def pair_at(first: Column, last: Column) -> Column:
-        return F.coalesce(rank(first, last), F.lit(_NO_RANK)) * 2**32 + first * 2**16 + last
+        turn = F.coalesce(rank(first, last), F.lit(_NO_RANK)).cast("long")
+        return F.shiftleft(turn, 32) + F.shiftleft(first, 16) + last
 
-    def merge(pairs: Column, best: Column) -> Column:
+    def merge(pairs: Column, best: Column, first: Column, last: Column) -> Column:
         def grown(pair: Column) -> Column:
-            overlaps = (end(pair) > start(best)) & (start(pair) < end(best))
-            both = pair_at(F.least(start(pair), start(best)), F.greatest(end(pair), end(best)))
-            return F.when(overlaps, both).otherwise(pair)
+            return (
+                F.when((end(pair) <= first) | (start(pair) >= last), pair)
+                .when(end(pair) < last, _let(start(pair), lambda own: pair_at(own, last)))
+                .otherwise(_let(end(pair), lambda own: pair_at(first, own)))
+            )
 
-        merged = F.transform(F.array_remove(pairs, best), grown)
-        return F.when(best < _NO_RANK * 2**32, merged).otherwise(pairs)
+        return F.transform(F.array_remove(pairs, best), grown)
 
     def step(pairs: Column, _: Column) -> Column:
-        return using(F.array_min(pairs), lambda best: merge(pairs, best))
+        def with_best(best: Column) -> Column:
+            merged = _let(
+                start(best), lambda a: _let(end(best), lambda b: merge(pairs, best, a, b))
+            )
+            return F.when(best < _NO_RANK << 32, merged).otherwise(pairs)
+
+        return _let(F.array_min(pairs), with_best)
 
     def finish(pairs: Column) -> Column:
         def part(pair: Column, i: Column) -> Column:
@@ -152,7 +164,7 @@ def encode_texts(
             lambda ids, gap: F.coalesce(F.concat(ids, F.get(rare_ids, gap)), ids),
         )
 
-    token_ids = F.flatten(using(vocabulary.encode_words(outline.rare), filled_in))
+    token_ids = F.flatten(_let(vocabulary.encode_words(outline.rare), filled_in))
     return rows.select(*other_columns(rows, [name, "token_ids"]), token_ids.alias("token_ids"))
 
 

@@ -129,10 +129,12 @@ def byte_bpe_report(
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded bytes."""
     vocabulary, ids = byte_vocabulary(tokenizer_dir), F.col("token_ids")
+    # The JSON writer spells numbers out about twice as fast as a cast and a join do.
+    with_commas = F.replace(F.replace(F.to_json(ids), F.lit("[")), F.lit("]"))
     return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(with_commas, 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
     )
 

@@ -15,7 +15,7 @@ def literal(value: list | dict, data_type: str) -> Column:
 
 def bucketed_map(numbers: Mapping[str, int]) -> Column:
     """A constant map for ``look_up``, in small buckets because Spark searches a map linearly."""
-    buckets = [{} for _ in range(len(numbers) // 4 + 1)]
+    buckets = [{} for _ in range(len(numbers) // 2 + 1)]
     for key, number in numbers.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = number
     return literal(buckets, "array<map<string, int>>")
