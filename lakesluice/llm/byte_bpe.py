@@ -9,27 +9,31 @@ import base64
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesluice.functions.columns import computed_once, named
 from lakesluice.llm.support.arrays import lists, offsets_of, owners
-from lakesluice.llm.support.literals import bucketed_map, literal, look_up
+from lakesluice.llm.support.literals import bucketed, look_up
 from lakesluice.llm.support.pretokens import character_classes, split_pretokens
 from lakesluice.llm.support.tables import stored
 from lakesluice.llm.support.texts import annotate, chunks, other_columns, text_of
-from lakesluice.llm.support.words import Words, hash_each
+from lakesluice.llm.support.words import Words
 from lakesluice.storage import passing_folder, unique_name
 
 # The fold takes time quadratic in a word's length. Longer words get the same ids from a heap.
 LONGEST_FOLDED = 512
 _LONGEST_FREQUENT = 32
 _NO_RANK = 2**31 - 1
+_XXHASH64_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -48,20 +52,25 @@ class Vocabulary:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries})
 
-    def encode_words(self, words: Column) -> Column:
-        """The ids of each word in an array of non-empty binary words."""
-        rank_map = bucketed_map({piece.hex().upper(): rank for piece, rank in self.ranks.items()})
-        in_hex = F.transform(words, lambda word: F.hex(word))
-        return _let(rank_map, lambda ranks: F.transform(in_hex, lambda word: _ids(word, ranks)))
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for. Null and unknown ids stand for none."""
-        pieces = [""] * (max(self.ranks.values()) + 1)
-        for piece, rank in self.ranks.items():
-            pieces[rank] = base64.b64encode(piece).decode()
-        # A cast between binary and string keeps the bytes, even those of half a character.
-        table = literal(pieces, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda i: F.get(table, i)), "").cast("binary")
+def _with_literal(rows: DataFrame, value: list, kind: pa.DataType) -> tuple[DataFrame, Column]:
+    """Bring a large constant into a query, as a scalar subquery that is a literal once it runs.
+
+    Written inline, its megabyte would be printed into every description of the plan, which Spark
+    keeps. Use the returned column once, so that the optimiser puts the constant in its place.
+    """
+    name = f"literal_{unique_name()}"
+    table = rows.sparkSession.createDataFrame(pa.table({name: pa.array([value], pa.list_(kind))}))
+    # The generator keeps the constant apart from costly columns below, which would hold it back.
+    return computed_once(rows, name, F.lit(0)).withColumn(name, table.scalar()), F.col(name)
+
+
+def _merged(rows: DataFrame, words: Column, vocabulary: Vocabulary) -> tuple[DataFrame, Column]:
+    """Rows to select from, and the ids of each word in an array of non-empty binary words."""
+    by_hex = bucketed({piece.hex().upper(): rank for piece, rank in vocabulary.ranks.items()})
+    rows, rank_map = _with_literal(rows, by_hex, pa.map_(pa.string(), pa.int32()))
+    in_hex = F.transform(words, lambda word: F.hex(word))
+    return rows, _let(rank_map, lambda ranks: F.transform(in_hex, lambda word: _ids(word, ranks)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -136,7 +145,7 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``token_ids``: each whole text as tiktoken encodes it without special tokens.
 
-    Words are the matches of ``support.pretokens.PATTERN``. ``Vocabulary.decode`` gives the text's
+    Words are the matches of ``support.pretokens.PATTERN``. ``decode_tokens`` gives the text's
     bytes back. At most ``max_frequent_words`` short words are broadcast, which changes no result.
 
     A null or empty text has no ids. Every row is encoded on its own, so repeated rows and null ids
@@ -164,8 +173,26 @@ def encode_texts(
             lambda ids, gap: F.coalesce(F.concat(ids, F.get(rare_ids, gap)), ids),
         )
 
-    token_ids = F.flatten(_let(vocabulary.encode_words(outline.rare), filled_in))
-    return rows.select(*other_columns(rows, [name, "token_ids"]), token_ids.alias("token_ids"))
+    rows, rare_ids = _merged(rows, outline.rare, vocabulary)
+    token_ids = F.flatten(_let(rare_ids, filled_in)).alias("token_ids")
+    return rows.select(*other_columns(docs, ["token_ids"]), token_ids)
+
+
+def decode_tokens(
+    rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids"
+) -> DataFrame:
+    """Add or replace ``decoded``: the pieces of the ids, end to end, as bytes.
+
+    Null and unknown ids stand for no bytes, and a null array gives null.
+    """
+    pieces = [b""] * (max(vocabulary.ranks.values()) + 1)
+    for piece, rank in vocabulary.ranks.items():
+        pieces[rank] = piece
+    extended, table = _with_literal(rows, pieces, pa.binary())
+    chosen = _let(table, lambda bound: F.transform(named(ids_column), lambda i: F.get(bound, i)))
+    # A cast between binary and string keeps the bytes, even those of half a character.
+    decoded = F.array_join(chosen.cast("array<string>"), "").cast("binary")
+    return extended.select(*other_columns(rows, ["decoded"]), decoded.alias("decoded"))
 
 
 def _frequent_words(
@@ -192,12 +219,13 @@ def _frequent_words(
             if (limit := limit - size) < 0:
                 lowest = tier + 1
                 break
-        chosen = tiers.where(F.col("tier") >= lowest)
-        ids = vocabulary.encode_words(F.array("word"))[0].alias("ids")
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        frequent = chosen.repartition(cores).select("word", ids).toArrow()
-    hashes = pa.array(hash_each(frequent["word"].combine_chunks()))
-    return frequent.append_column("hash", hashes).sort_by("hash").combine_chunks()
+        chosen = tiers.where(F.col("tier") >= lowest).select(
+            "word", F.xxhash64("word").alias("hash")
+        )
+        chosen = chosen.repartitionByRange(cores, "hash").sortWithinPartitions("hash")
+        chosen, ids = _merged(chosen, F.array("word"), vocabulary)
+        return chosen.select("word", "hash", ids[0].alias("ids")).toArrow().combine_chunks()
 
 
 def _outline(words: Words, frequent: pa.Table, ranks: dict[bytes, int]) -> pa.StructArray:
@@ -224,7 +252,9 @@ def _outline(words: Words, frequent: pa.Table, ranks: dict[bytes, int]) -> pa.St
 
 def _known_ids(distinct: pa.Array, frequent: pa.Table, ranks: dict[bytes, int]) -> pa.ListArray:
     """The ids of frequent and of very long words, and null for those that are left to the fold."""
-    at = frequent["hash"].to_numpy().searchsorted(hash_each(distinct))
+    raw = distinct.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, raw, repeat(_XXHASH64_SEED)), np.uint64)
+    at = frequent["hash"].to_numpy().searchsorted(hashes.view(np.int64))
     nearest = frequent.take(pa.array(at, mask=at == len(frequent)))
     ids = pc.if_else(pc.equal(nearest["word"], distinct), nearest["ids"], None).combine_chunks()
     is_long = pc.binary_length(distinct).to_numpy() > LONGEST_FOLDED

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesluice.llm import secret_scan
-from lakesluice.llm.byte_bpe import Vocabulary, encode_texts
+from lakesluice.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
 from lakesluice.llm.jaccard_join import JaccardJoin, jaccard_components
 from lakesluice.llm.licences import scan_licences, train_licence_model
 from lakesluice.llm.mixing import mix_sources
@@ -131,11 +131,12 @@ def byte_bpe_report(
     vocabulary, ids = byte_vocabulary(tokenizer_dir), F.col("token_ids")
     # The JSON writer spells numbers out about twice as fast as a cast and a join do.
     with_commas = F.replace(F.replace(F.to_json(ids), F.lit("[")), F.lit("]"))
-    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return decode_tokens(encoded, vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(with_commas, 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesluice.functions.columns import using
 from lakesluice.llm.licences.notices import UNKNOWN
-from lakesluice.llm.support.literals import bucketed_map, literal, look_up
+from lakesluice.llm.support.literals import BUCKETED_MAP, bucketed, literal, look_up
 from lakesluice.llm.support.texts import other_columns, text_of
 
 # A paragraph ends with a line that ends a sentence, or at a line without words, such as " * ".
@@ -76,7 +76,7 @@ def scan_licences(
 
 
 def _features(words: Column, model: LicenceModel) -> Column:
-    numbers = bucketed_map(model.grams)
+    numbers = literal(bucketed(model.grams), BUCKETED_MAP)
     found = F.transform(grams_of(words), lambda gram: look_up(numbers, gram))
     return F.array_distinct(F.array_compact(found))
 

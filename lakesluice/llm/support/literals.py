@@ -7,20 +7,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BUCKETED_MAP = "array<map<string, int>>"
+
 
 def literal(value: list | dict, data_type: str) -> Column:
     """A nested constant. It reaches Spark as one string, which the optimiser folds once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def bucketed_map(numbers: Mapping[str, int]) -> Column:
-    """A constant map for ``look_up``, in small buckets because Spark searches a map linearly."""
+def bucketed(numbers: Mapping[str, int]) -> list[dict[str, int]]:
+    """A map as a ``BUCKETED_MAP`` for ``look_up``, because Spark searches a plain map linearly."""
     buckets = [{} for _ in range(len(numbers) // 2 + 1)]
     for key, number in numbers.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = number
-    return literal(buckets, "array<map<string, int>>")
+    return buckets
 
 
 def look_up(buckets: Column, key: Column) -> Column:
-    """The number of ``key`` in a ``bucketed_map``, or null. ``key`` is evaluated twice."""
+    """The number of ``key`` in a ``bucketed`` map, or null. ``key`` is evaluated twice."""
     return buckets[(F.crc32(key.cast("binary")) % F.size(buckets)).cast("int")][key]
