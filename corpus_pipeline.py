@@ -7,7 +7,7 @@ the last return the columns that they were given. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesluice.llm.byte_bpe import encode_texts
+from lakesluice.llm.byte_bpe import decode_tokens, encode_texts
 from lakesluice.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from lakesluice.llm.jobs import byte_vocabulary, quality_model, read_table, rotating_weights
 from lakesluice.llm.mixing import mix_sources
@@ -46,14 +46,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, none for a null text, and whether they decode to that text."""
-    vocabulary, ids = byte_vocabulary(), F.col("token_ids")
-    return encode_texts(docs, vocabulary).select(
+    vocabulary = byte_vocabulary()
+    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
-        F.size(ids).cast("long").alias("n_tokens"),
-        (vocabulary.decode(ids) == text_of("text").cast("binary")).alias("round_trips"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == text_of("text").cast("binary")).alias("round_trips"),
     )
 
 
