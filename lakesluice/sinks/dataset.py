@@ -19,7 +19,7 @@ from lakesluice.functions.times import date_from_parts
 from lakesluice.operators.folders import DATE_FOLDERS
 from lakesluice.operators.records import require_distinct
 from lakesluice.sinks.layout import Layout
-from lakesluice.storage import Location, escape_glob, unique_name, write_once
+from lakesluice.storage import Location, escape_glob, move_files, unique_name, write_once
 
 BATCH_FOLDER = "batch"
 
@@ -121,8 +121,7 @@ class Dataset:
             for folder in prepared.glob(self._folder_pattern):
                 (prepared / folder).move_to(root / folder / f"{BATCH_FOLDER}={batch_name}")
         else:
-            for file in prepared.glob(f"{self._folder_pattern}/part-*".lstrip("/")):
-                (prepared / file).move_to(root / file)
+            move_files(prepared, root, prepared.glob(f"{self._folder_pattern}/part-*".lstrip("/")))
 
     def folders_of_batch(self, spark: SparkSession, batch_name: str) -> list[FolderValues]:
         """The plain folders that :meth:`append_once` has added files to, from its receipt."""

@@ -6,7 +6,8 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LONGEST_NAME_BYTES = 255
 
+_MOVES_PER_THREAD = 16
+
 
 @dataclass(frozen=True)
 class Location:
@@ -106,6 +109,19 @@ class Location:
         self._file_system.delete(self._hadoop_path, True)
 
 
+def move_files(source: Location, target: Location, files: Sequence[str]) -> None:
+    """Move files to the same relative paths. Each move is a round trip, so many run at once."""
+
+    def move_from(start: int) -> None:
+        for file in files[start : start + _MOVES_PER_THREAD]:
+            (source / file).move_to(target / file)
+
+    with ThreadPoolExecutor() as pool:
+        later = pool.map(move_from, range(_MOVES_PER_THREAD, len(files), _MOVES_PER_THREAD))
+        move_from(0)
+        list(later)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex
 
