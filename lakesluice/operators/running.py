@@ -27,8 +27,12 @@ class Running:
     onward: bool = False
 
 
+def running_sum(value: Column) -> Running:
+    return Running(value, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+
+
 def running_count() -> Running:
-    return Running(F.lit(1), F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+    return running_sum(F.lit(1))
 
 
 def running_max(value: str, *, onward: bool = False) -> Running:
