@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, de-duplicate, redact, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. No rows give no rows.
+the last return the columns that they were given, whatever further ones are called. Texts of any
+length are read whole. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,11 @@ from lakesluice.storage import passing_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the folder's ``labels`` rejects, and null or blank texts."""
-    return keep_good_documents(docs, quality_model(docs, sf_dir))
+    """Drop null or blank texts, and what a model of the folder's labelled documents rejects.
+
+    Only its whole text decides on a row, so repeated rows stay or go together.
+    """
+    return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +43,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source, null included, has its weight of the words.
 
-    Rows without words are dropped.
+    Rows without words are dropped. Repeated rows and rows with a null id each count on their own.
     """
     return mix_sources(docs, rotating_weights).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, none for a null text, and whether they decode to that text."""
+    """The token ids of each row, and whether they decode to its text.
+
+    A null or empty text has no ids. Repeated rows stay repeated, and further columns are dropped.
+    """
     vocabulary = byte_vocabulary()
     return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
         "doc_id",

@@ -47,9 +47,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> ChainModel:
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return train_quality_model(docs, labels.where(~is_held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
+    """A model of the folder's own documents, which are the texts that its labels speak of."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality score, the decision, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
-    return score_quality(docs, quality_model(docs, data_dir)).select(
+    return score_quality(docs, quality_model(spark, data_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

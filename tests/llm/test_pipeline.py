@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from lakesluice.llm.jobs import byte_vocabulary
-from tests.llm.corpus import ODD_TEXTS, prose, vocabulary_file
+from tests.llm.corpus import ODD_TEXTS, documents, prose, vocabulary_file
 from tests.llm.test_quality import junk
 
 _SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -34,9 +34,8 @@ def test_every_stage_takes_effect(spark, planted):
     folder, texts = planted
     rows = corpus_pipeline.run(spark, folder).collect()
 
-    copies, pieces = Counter(row.doc_id for row in rows), {
-        i: p for p, i in byte_vocabulary().ranks.items()
-    }
+    copies = Counter(row.doc_id for row in rows)
+    pieces = {rank: piece for piece, rank in byte_vocabulary().ranks.items()}
     assert set(copies) <= set(range(90)) and max(copies.values()) == 2
     # The first source's weight of 3 is capped at two epochs, and the others share the rest 1 to 2.
     assert Counter(row.source for row in rows) == pytest.approx({"a": 60, "b": 25, None: 50}, abs=2)
@@ -46,6 +45,13 @@ def test_every_stage_takes_effect(spark, planted):
     assert copies[3] == 2
 
 
+def test_labels_are_not_lent_to_other_texts_with_the_same_ids(spark, planted):
+    rng = random.Random(2)
+    rows = [(i, junk(rng, 8)) for i in range(10)] + [(i, prose(rng, 8)) for i in range(100, 110)]
+    kept = corpus_pipeline.filter_quality(spark, documents(spark, rows), planted[0])
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100, 110))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, planted, name, stage):
     folder, texts = planted
