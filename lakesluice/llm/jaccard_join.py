@@ -185,13 +185,12 @@ def _signatures(sets: DataFrame, boundary: int, join: JaccardJoin) -> DataFrame:
         F.when(size <= boundary, later).otherwise(nothing),
         F.when(enters_lists, F.array("first")).otherwise(nothing),
     )
+    subset = F.least("first", "second"), F.greatest("first", "second")
     return (
         sets.select("*", F.posexplode("prefix").alias("at", "first"))
         .withColumn("second", F.explode(seconds))
         .select(
-            F.xxhash64(
-                F.least("first", "second"), F.greatest("first", "second")
-            ).alias("signature"),
+            F.xxhash64(*subset).alias("signature"),
             "node",
             (8 * size).alias("bytes"),
             (-F.size("prefix")).alias("oddness"),
@@ -244,8 +243,7 @@ def _rarest_first(home: pa.Table, received: pa.Table, join: JaccardJoin) -> pa.T
     starts = row.searchsorted(np.arange(len(home) + 1))
     room = join.prefix_length(home["n_shingles"].to_numpy()) - (np.diff(offsets) - np.diff(starts))
     fits = np.arange(len(row)) - starts[row] < room[row]
-    # A set's rarest shared shingle tells how many true partners it can have; the rest are
-    # strangers.
+    # A set's rarest shared shingle bounds its true partners; any further holders are strangers.
     holders = counts["holders"][rank]
     n_common = np.bincount(row[fits & (holders > 2 * holders[starts[row]])], minlength=len(home))
     prefixes = lists(offsets_of(fits)[starts], counts["shingle"][rank[fits]].view(np.int64))

@@ -20,10 +20,18 @@ _FUNCTION_WORDS = frozenset(
 # What stands around notices, and the names of made-up licences that are in no family.
 _OPENINGS = ("", "", "Copyright 2021 The Authors.", "This work is", "This program", "The code is")
 _CLOSINGS = (
-    ("", "", "version 3", "Version 2.0", "4.0 International License", "see the license file")
+    "",
+    "",
+    "version 3",
+    "Version 2.0",
+    "4.0 International License",
+    "see the license file",
 )
 _OTHER_NAMES = (
-    ("the Example License", "a commercial license", "the Sample Public License", "a treaty")
+    "the Example License",
+    "a commercial license",
+    "the Sample Public License",
+    "a treaty",
 )
 
 
@@ -138,9 +146,8 @@ def _fit(present: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _calibrate(scores: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """A factor for all scores and a lead for the first class, with Platt's softened targets."""
     doubt = 1 / (truth @ truth.sum(axis=0) + 2)[:, None]
-    softened, is_first = (
-        truth * (1 - doubt) + doubt / truth.shape[1], np.arange(truth.shape[1]) == 0
-    )
+    softened = truth * (1 - doubt) + doubt / truth.shape[1]
+    is_first = np.arange(truth.shape[1]) == 0
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         value, slope = _cross_entropy(point[0] * scores + point[1] * is_first, softened)

@@ -119,8 +119,7 @@ class Candidates:
             (F.col("probes") & (F.expr("tile div blocks") == row)).alias("probes"),
             (F.col("tile") % width == column).alias("held"),
         )
-        # Tiles are much work for their size, so adaptive execution must not pack them into few
-        # tasks.
+        # Tiles are much work for their size, so adaptive execution must not pack them together.
         tasks = int(roles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return roles.repartition(tasks, "anchor", "tile").groupBy("anchor", "tile")
 

@@ -127,8 +127,7 @@ def _search(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> pa.Tabl
     shard = shard.sort_by("id")
     ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
     points, queries = _matrices(shard["vector"], block["vector"])
-    # Rows are in id order, so they break ties. An unfilled place holds the floor and a row past
-    # all.
+    # Rows are in id order, so they break ties. An unfilled place holds the floor, and no real row.
     unfilled = len(ids)
     best_scores = np.repeat(block["floor"].to_numpy()[:, None], k, axis=1)
     best_rows = np.full(best_scores.shape, unfilled)
