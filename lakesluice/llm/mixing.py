@@ -6,7 +6,8 @@ goes to the source with the highest quotient ``target / (2 * seats so far + 1)``
 seats is a shard, so every shard has whole-block quotas in nearly the target proportions. A source
 fills its seats with the first blocks of its seeded stream, dealt out in a seeded order.
 
-Only one row for each source, up to a checked bound, ever leaves the cluster.
+The mix is planned on a narrow table of ids and sizes, and texts are selected where they lie. Only
+one row for each source, up to a checked bound, is ever collected or broadcast.
 """
 
 import heapq
@@ -18,18 +19,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesluice.functions.columns import named
 from lakesluice.llm.support.tables import stored
-from lakesluice.llm.support.texts import annotate, utf8_bytes
+from lakesluice.llm.support.texts import annotate, text_of, utf8_bytes
+from lakesluice.operators.running import Running, running_count, running_sum, with_running
+from lakesluice.storage import new_work_folder, passing_folder
 
 # By source, where one that is left out weighs nothing; or a function of the sorted source names.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
 MAX_SOURCES = 100_000
-_SLICE_ROWS = 2_048
+_BLANKS = " \t\n\v\f\r"
 _LEAST_BLOCKS_PER_SOURCE = 1_000
 
 
@@ -87,6 +90,7 @@ class Mix:
     sources: DataFrame
     _targets: list[float]
     _quotas: list[int]
+    _drawn: DataFrame
     _placed: DataFrame
 
     def shard_quotas(self) -> DataFrame:
@@ -115,7 +119,7 @@ class Mix:
         """For each input row: its ``size``, its source's size and target, and words ``taken``."""
         taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("n_words")).otherwise(0))
         facts = ["doc_id", "size", "source_size", "target"]
-        rows = self._pieces().groupBy("number", "slice", "place", "source", *facts)
+        rows = self._pieces().groupBy("place", "source", *facts)
         rows = rows.agg(taken.alias("taken"), F.min("shard").alias("first_shard"))
         return rows.select(*facts, "taken", "source", "first_shard")
 
@@ -123,10 +127,47 @@ class Mix:
         """The input rows, once for each epoch in which the mix takes them.
 
         A source's last block can end inside a document, which is kept whole if its middle is taken.
+        Each row is decided by its own draw, so no text is shuffled, except where a source's last
+        epoch ends among rows that repeat one id and text: those are counted off.
         """
-        middle = F.col("start") + F.floor(F.col("size") / 2)
-        taken = (F.col("size") > 0) & (middle < F.col("quota") * self.block_words)
-        return self._epochs().where(taken).select("row.*")
+        cuts = stored(self._cuts())
+        has_words = F.ltrim("text", F.lit(_BLANKS)) != ""
+        rows = _with_source(self._drawn.where(has_words).drop("text"), cuts)
+        times = F.col("whole_epochs") + (F.col("draw") < F.col("last_draw")).cast("int")
+        is_last = F.col("draw") == F.col("last_draw")
+        times += (is_last & ~F.col("splits_repeats")).cast("int")
+        chosen = rows.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+        if cuts.where("splits_repeats").isEmpty():
+            return chosen
+        repeats = rows.where(is_last & F.col("splits_repeats")).select("row", "source", "draw")
+        wanted = _with_source(self._last_epoch().where("is_taken"), cuts).where(is_last)
+        wanted = wanted.groupBy("source").agg(F.count("*").alias("wanted"))
+        repeats = repeats.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+        counted = _in_order(repeats, ["content"], running_count())
+        return chosen.union(_with_source(counted, wanted).where("total <= wanted").select("row.*"))
+
+    def _last_epoch(self) -> DataFrame:
+        """Whether each row with words ``is_taken`` once more after its source's whole epochs."""
+        words, most = F.col("quota") * self.block_words, F.lit(self.recipe.max_epochs)
+        whole_epochs = F.least(most, F.call_function("div", words, F.nullifzero("source_size")))
+        middle = whole_epochs * F.col("source_size") + F.col("offset") + F.shiftright("size", 1)
+        return self._placed.where("size > 0").select(
+            "source",
+            "draw",
+            whole_epochs.cast("int").alias("epochs"),
+            ((whole_epochs < most) & (middle < words)).alias("is_taken"),
+        )
+
+    def _cuts(self) -> DataFrame:
+        """For each source: its ``whole_epochs``, and the ``last_draw`` taken after them, or -1."""
+        last_draw = F.max(F.when(F.col("is_taken"), F.col("draw")).otherwise(-1))
+        first_left = F.min(F.when(~F.col("is_taken"), F.col("draw")))
+        by_source = self._last_epoch().groupBy("source")
+        return by_source.agg(
+            F.max("epochs").alias("whole_epochs"),
+            last_draw.alias("last_draw"),
+            last_draw.eqNullSafe(first_left).alias("splits_repeats"),
+        )
 
     def _epochs(self) -> DataFrame:
         """Each row once for each epoch, with the ``start`` of its words in the source's stream."""
@@ -141,9 +182,8 @@ class Mix:
             return F.call_function("div", position, F.lit(words))
 
         blocks = F.sequence(block_of(start), block_of(F.greatest(start, end - 1)))
-        low, high = F.greatest(start, F.col("block") * words), F.least(
-            end, (F.col("block") + 1) * words
-        )
+        low = F.greatest(start, F.col("block") * words)
+        high = F.least(end, (F.col("block") + 1) * words)
         cut = self._epochs().withColumn("block", F.explode(blocks))
         cut = cut.withColumns({"first_word": low - start, "n_words": high - low})
 
@@ -169,43 +209,43 @@ def mix_sources(
     counts, also a repeated one or one with a null id. Further columns cannot clash, and come back
     from ``Mix.documents``. No rows give an empty mix.
     """
-    # Running totals are taken within slices of the seeded order, so no task sees a whole source.
-    slice_bits = (docs.count() // _SLICE_ROWS).bit_length()
-    draw = F.shiftrightunsigned(
-        F.xxhash64(F.lit(recipe.seed), named(id_column), named(text_column)), 1
-    )
-    rows = docs.select(
+    draw = F.xxhash64(F.lit(recipe.seed), named(id_column), named(text_column))
+    drawn = docs.select(
         F.struct("*").alias("row"),
         named(id_column).alias("doc_id"),
         named(source_column).cast("string").alias("source"),
-        named(text_column).alias("text"),
-        draw.alias("draw"),
-    ).withColumn("slice", F.shiftright("draw", 63 - slice_bits))
-    rows = annotate(rows, "text", lambda texts: [_count_words(texts)], "size long").drop("text")
-    slices = stored(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))
+        text_of(text_column).alias("text"),
+        F.shiftrightunsigned(draw, 1).alias("draw"),
+    )
+    sized = annotate(drawn.drop("row"), "text", lambda texts: [_count_words(texts)], "size long")
+    streams = _in_order(sized.drop("text"), ["doc_id", "size"], running_sum(F.col("size")))
+    streams = streams.withColumn("offset", F.col("total") - F.col("size"))
 
-    sizes = dict(slices.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
+    sizes = dict(streams.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
     block_words, plan = _plan(sizes, weights, recipe)
     sources = docs.sparkSession.createDataFrame(plan)
+    targets, quotas = plan["target"].to_pylist(), plan["quota"].to_pylist()
+    return Mix(recipe, block_words, sources, targets, quotas, drawn, _with_source(streams, sources))
 
-    def with_plan(table: DataFrame) -> DataFrame:
-        known = F.broadcast(sources.withColumnRenamed("source", "name"))
-        return table.join(known, F.col("source").eqNullSafe(F.col("name")))
 
-    def words_before(order: Window) -> Column:
-        return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+def _in_order(rows: DataFrame, ties: Sequence[str], total: Running) -> DataFrame:
+    """Add a unique ``place``, and a ``total`` that runs over each source in the order of the draws.
 
-    by_slice = Window.partitionBy("number").orderBy("slice")
-    by_draw = Window.partitionBy("number", "slice").orderBy("draw", "doc_id", "size")
-    carried = with_plan(slices).select("number", "slice", words_before(by_slice).alias("carried"))
-    placed = with_plan(rows).join(carried, ["number", "slice"])
-    placed = placed.withColumns(
-        {"offset": F.col("carried") + words_before(by_draw), "place": F.row_number().over(by_draw)}
-    )
-    targets, quotas = plan["target"].to_pylist(), plan["quota"].to_pylist()
-    return Mix(recipe, block_words, sources, targets, quotas, placed)
+    Neither a large source nor a much repeated row is gathered in one task. Places are written down
+    before they are used, so they stay the same when a task is run again.
+    """
+    spark, order = rows.sparkSession, ["draw", *ties, "place"]
+    with passing_folder(spark, "mix") as work:
+        placed = stored(rows.withColumn("place", F.monotonically_increasing_id()), work)
+        return with_running(placed, ["source"], order, new_work_folder(spark, "mix"), total=total)
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join a table that has at most one row for each source, the null source included."""
+    known = F.broadcast(sources.withColumnRenamed("source", "name"))
+    return rows.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
 def _plan(sizes: dict[str | None, int], weights: Weights, recipe: Recipe) -> tuple[int, pa.Table]:

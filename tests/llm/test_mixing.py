@@ -84,7 +84,21 @@ def test_documents_follow_the_taken_words_whatever_the_layout(spark, mix, rows):
     assert Counter(r.doc_id for r in reseeded.collect()) != copies
 
 
+def test_documents_are_selected_without_shuffling_them(mix):
+    plan = mix.documents()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
+def test_an_epoch_can_end_among_the_repeats_of_one_row(spark):
+    rows = [(None, "the same words", None, f"{n}", None) for n in range(1_000)]
+    chosen = []
+    for docs in (spark.createDataFrame(order, _SCHEMA) for order in (rows, rows[::-1])):
+        chosen.append(Counter(r.size for r in mix_sources(docs, _WEIGHTS).documents().collect()))
+    assert Counter(chosen[0].values()) == {1: 500, 2: 500} and chosen[0] == chosen[1]
+
+
 def test_no_rows_and_no_words(spark):
-    assert mix_sources(spark.createDataFrame([], _SCHEMA), _WEIGHTS).taken().collect() == []
+    empty = mix_sources(spark.createDataFrame([], _SCHEMA), _WEIGHTS)
+    assert empty.taken().collect() == empty.documents().collect() == []
     wordless = mix_sources(spark.createDataFrame([(1, *[None] * 4)], _SCHEMA), _WEIGHTS)
     assert list(map(tuple, wordless.taken().collect())) == [(1, 0, 0, 0.0, 0, None, None)]
