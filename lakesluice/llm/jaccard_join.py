@@ -29,7 +29,7 @@ from lakesluice.llm.support.arrays import lists, offsets_of, owners, runs
 from lakesluice.llm.support.neighbours import BLOCK_BYTES, Candidates, neighbourhoods
 from lakesluice.llm.support.overlaps import overlaps
 from lakesluice.llm.support.tables import stored
-from lakesluice.llm.support.texts import annotate, identified_texts, utf8_bytes
+from lakesluice.llm.support.texts import annotate, has_repeated_ids, identified_texts, utf8_bytes
 from lakesluice.llm.support.words import split_words, window_hashes
 from lakesluice.storage import passing_folder
 
@@ -122,9 +122,8 @@ def jaccard_links(
     with passing_folder(docs.sparkSession, "jaccard") as work:
         _, candidates = _candidates(identified_texts(docs, id_column, text_column), join, work)
         membership = candidates.copies.toDF("doc_id", "representative_id")
-        return stored(membership), stored(
-            candidates.links().withColumnRenamed("score", "similarity")
-        )
+        links = candidates.links().withColumnRenamed("score", "similarity")
+        return stored(membership), stored(links)
 
 
 def drop_near_duplicates(
@@ -133,7 +132,11 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep one row of each component, one with its least id, and all rows with a null id."""
+    """Keep one row of each component, one with its least id, and all rows with a null id.
+
+    A null, empty or blank text is a component of its own. Of rows that share the least id, the same
+    text stays in every run. All columns come back unchanged; no rows give no rows.
+    """
     with passing_folder(docs.sparkSession, "jaccard") as work:
         _, candidates = _candidates(identified_texts(docs, id_column, text_column), join, work)
         duplicates = stored(candidates.components().select("node"))
@@ -155,6 +158,9 @@ def _candidates(texts: DataFrame, join: JaccardJoin, work: str) -> tuple[DataFra
     boundary = cheapest_boundary(hopeful) if join.boundary is None else join.boundary
     members = neighbourhoods(_signatures(hopeful, boundary, join), work, join.block_bytes)
     met = texts.toDF("node", "text").join(members, "node", "left_semi")
+    if has_repeated_ids(linkable):
+        # A tile is sized for one set of each node, however often that node's row is repeated.
+        met = met.distinct()
     whole = annotate(met, "text", lambda t: [[s.tobytes() for s in join.sets(t)]], "value binary")
     values = stored(whole.select("node", "value"), work)
     return sets, Candidates(copies, members, values, join.similarities, work, join.block_bytes)

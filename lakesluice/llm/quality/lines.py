@@ -31,9 +31,8 @@ def describe_lines(texts: pa.Array) -> Lines:
     own = _own_features(split_words(lines), text, offsets).astype(np.float32)
     # At the ends of a text, a line stands in for its missing neighbour.
     number = np.arange(len(own))
-    before, after = np.maximum(number - 1, offsets[text]), np.minimum(
-        number + 1, offsets[text + 1] - 1
-    )
+    before = np.maximum(number - 1, offsets[text])
+    after = np.minimum(number + 1, offsets[text + 1] - 1)
     features = np.column_stack([own, own[before], own[after], before == number, after == number])
     return Lines(features, lengths, offsets)
 

@@ -99,6 +99,16 @@ def test_the_threshold_itself_links_and_odd_ids_and_long_texts_are_defined(spark
     assert_matches(spark, rows, STRICT)
 
 
+def test_a_much_repeated_row_is_compared_only_once(spark):
+    class Watched(JaccardJoin):
+        def similarities(self, probing, held):
+            assert len(held) <= 2
+            return JaccardJoin.similarities(self, probing, held)
+
+    text = " ".join(f"w{i}" for i in range(60))
+    assert_matches(spark, [(1, f"{text} more"), *[(2, text)] * 300], Watched())
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(3, text), (2, text + " more"), (2, text + " more"), (5, None), (6, None), (None, text)]
