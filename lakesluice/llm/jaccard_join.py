@@ -28,12 +28,14 @@ from lakesluice.llm.support import parcels
 from lakesluice.llm.support.arrays import lists, offsets_of, owners, runs
 from lakesluice.llm.support.neighbours import BLOCK_BYTES, Candidates, neighbourhoods
 from lakesluice.llm.support.overlaps import overlaps
+from lakesluice.llm.support.repeats import distinct_texts
 from lakesluice.llm.support.tables import stored
-from lakesluice.llm.support.texts import annotate, has_repeated_ids, identified_texts, utf8_bytes
+from lakesluice.llm.support.texts import annotate, identified_texts, utf8_bytes
 from lakesluice.llm.support.words import split_words, window_hashes
 from lakesluice.storage import passing_folder
 
 _COUNT = np.dtype([("shingle", "<u8"), ("holders", "<i8"), ("home", "<i4")])
+_SET = "row_id long, doc_id long, n_shingles long, digest binary, prefix array<long>, n_common long"
 # Shuffling one signature costs about as much as shuffling this many shingles of a set.
 _SIGNATURE_COST = 8
 
@@ -102,8 +104,10 @@ def jaccard_components(
     component. Further columns are ignored; no rows give no rows.
     """
     with passing_folder(docs.sparkSession, "jaccard") as work:
-        sets, candidates = _candidates(identified_texts(docs, id_column, text_column), join, work)
-        found = sets.join(candidates.components().toDF("doc_id", "least"), "doc_id", "left")
+        texts = distinct_texts(identified_texts(docs, id_column, text_column), work)
+        sets, candidates = _candidates(texts.rows, join, work)
+        sizes = texts.for_every_row(sets.select("row_id", "doc_id", "n_shingles"))
+        found = sizes.join(candidates.components().toDF("doc_id", "least"), "doc_id", "left")
         component = F.coalesce("least", "doc_id").alias("component_id")
         return stored(found.select("doc_id", "n_shingles", component))
 
@@ -120,10 +124,10 @@ def jaccard_links(
     document with shingles, and ``(left_id, right_id, similarity)`` between those representatives.
     """
     with passing_folder(docs.sparkSession, "jaccard") as work:
-        _, candidates = _candidates(identified_texts(docs, id_column, text_column), join, work)
-        membership = candidates.copies.toDF("doc_id", "representative_id")
+        texts = distinct_texts(identified_texts(docs, id_column, text_column), work)
+        _, candidates = _candidates(texts.rows, join, work)
         links = candidates.links().withColumnRenamed("score", "similarity")
-        return stored(membership), stored(links)
+        return stored(candidates.copies), stored(links)
 
 
 def drop_near_duplicates(
@@ -138,7 +142,8 @@ def drop_near_duplicates(
     text stays in every run. All columns come back unchanged; no rows give no rows.
     """
     with passing_folder(docs.sparkSession, "jaccard") as work:
-        _, candidates = _candidates(identified_texts(docs, id_column, text_column), join, work)
+        texts = distinct_texts(identified_texts(docs, id_column, text_column), work)
+        _, candidates = _candidates(texts.rows, join, work)
         duplicates = stored(candidates.components().select("node"))
     rows = docs.select(named(id_column).cast("long").alias("node"), F.struct("*").alias("row"))
     same_id = Window.partitionBy("node").orderBy(F.xxhash64(F.col("row")[text_column]))
@@ -151,18 +156,20 @@ def _candidates(texts: DataFrame, join: JaccardJoin, work: str) -> tuple[DataFra
     sets = stored(_prefixes(texts, join), work)
     linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     alike = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "n_common")]
-    distinct = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *alike), work)
-    copies = linkable.join(distinct.select("digest", "node"), "digest").select("doc_id", "node")
+    distinct = linkable.groupBy("digest").agg(
+        F.min("doc_id").alias("representative_id"),
+        F.min_by("row_id", "doc_id").alias("node"),
+        *alike,
+    )
+    distinct = stored(distinct, work)
+    copies = linkable.join(distinct, "digest").select("doc_id", "representative_id")
 
     hopeful = distinct.where(F.size("prefix") >= 2)
     boundary = cheapest_boundary(hopeful) if join.boundary is None else join.boundary
     members = neighbourhoods(_signatures(hopeful, boundary, join), work, join.block_bytes)
-    met = texts.toDF("node", "text").join(members, "node", "left_semi")
-    if has_repeated_ids(linkable):
-        # A tile is sized for one set of each node, however often that node's row is repeated.
-        met = met.distinct()
+    met = texts.withColumnRenamed("row_id", "node").join(members, "node", "left_semi")
     whole = annotate(met, "text", lambda t: [[s.tobytes() for s in join.sets(t)]], "value binary")
-    values = stored(whole.select("node", "value"), work)
+    values = stored(whole.select("node", "doc_id", "value"), work)
     return sets, Candidates(copies, members, values, join.similarities, work, join.block_bytes)
 
 
@@ -208,13 +215,11 @@ def _prefixes(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each home bucket asks once for each of its shingles, however many of its sets have it."""
     buckets = parcels.count_buckets(texts, join.bucket_bytes)
     heads = annotate(texts, "text", join.heads, "n_shingles long, digest binary, head binary")
-    home = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(buckets)).cast("int")
-    homes = heads.drop("text").withColumn("bucket", home).repartition("bucket")
+    homes = parcels.in_homes(heads.drop("text"), buckets)
     asked = homes.groupBy("bucket").applyInArrow(lambda rows: _ask(rows, buckets), parcels.PARCELS)
     replies = asked.groupBy("bucket").applyInArrow(_reply, parcels.PARCELS)
     return parcels.with_replies(homes, replies).applyInArrow(
-        lambda rows, received: _rarest_first(rows, received, join),
-        "doc_id long, n_shingles long, digest binary, prefix array<long>, n_common long",
+        lambda rows, received: _rarest_first(rows, received, join), _SET
     )
 
 
@@ -253,5 +258,5 @@ def _rarest_first(home: pa.Table, received: pa.Table, join: JaccardJoin) -> pa.T
     holders = counts["holders"][rank]
     n_common = np.bincount(row[fits & (holders > 2 * holders[starts[row]])], minlength=len(home))
     prefixes = lists(offsets_of(fits)[starts], counts["shingle"][rank[fits]].view(np.int64))
-    sets = home.select(["doc_id", "n_shingles", "digest"])
+    sets = home.select(["row_id", "doc_id", "n_shingles", "digest"])
     return sets.append_column("prefix", prefixes).append_column("n_common", pa.array(n_common))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakesluice.llm.support import parcels
 from lakesluice.llm.support.arrays import covered, lists, offsets_of, owners, runs
+from lakesluice.llm.support.repeats import distinct_texts
 from lakesluice.llm.support.texts import chunks, identified_texts
 from lakesluice.llm.support.words import Words, split_words, window_hashes, window_minima
 
@@ -30,7 +31,7 @@ _WITNESS = np.dtype(
     + _RUN.descr
 )
 _RESULT = (
-    "doc_id long, n_words long, n_removed long, "
+    "row_id long, doc_id long, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>, kept_text string"
 )
 
@@ -56,20 +57,21 @@ def remove_repeated_passages(
 
     The texts are shuffled once, into home buckets of about ``bucket_bytes``. Each home settles its
     own repeats first, so a passage that a third of the corpus shares is looked up once per home.
+    A row that the input repeats is searched only once.
     """
     if window < 1 or shortest < 1:
         raise ValueError("window and shortest must be positive")
-    texts = identified_texts(docs, id_column, text_column)
-    buckets = parcels.count_buckets(texts, bucket_bytes)
-    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int")
-    homes = texts.withColumn("bucket", home).repartition("bucket")
+    texts = distinct_texts(identified_texts(docs, id_column, text_column))
+    buckets = parcels.count_buckets(texts.rows, bucket_bytes)
+    homes = parcels.in_homes(texts.rows, buckets)
 
     survivors = None
     for length in level_lengths(window, shortest):
         survivors = _survivors(homes, survivors, _Level(length, window, buckets))
-    return parcels.with_replies(homes, survivors).applyInArrow(
+    results = parcels.with_replies(homes, survivors).applyInArrow(
         lambda rows, replies: _cut(rows, replies, window), _RESULT
     )
+    return texts.for_every_row(results)
 
 
 def level_lengths(window: int, shortest: int) -> list[int]:
@@ -101,7 +103,7 @@ def _survivors(homes: DataFrame, candidates: DataFrame | None, level: _Level) ->
 
 def _in_fixed_order(home: pa.Table) -> pa.Table:
     """Row numbers must mean the same at every level, and in a task that is run again."""
-    return home.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return home.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
 
 
 def _send_witnesses(home: pa.Table, replies: pa.Table | None, level: _Level) -> pa.Table:
@@ -185,6 +187,7 @@ def _cut(home: pa.Table, replies: pa.Table, window: int) -> pa.Table:
         spans = pa.StructArray.from_arrays([first, first + length], ["start", "end"])
         kept = lists(words.offsets - gone_before, words.vocabulary.take(words.codes[~gone]))
         columns = {
+            "row_id": home["row_id"].take(rows),
             "doc_id": home["doc_id"].take(rows),
             "n_words": np.diff(words.offsets),
             "n_removed": np.diff(gone_before),

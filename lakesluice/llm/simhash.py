@@ -142,7 +142,7 @@ def near_fingerprint_links(
         candidates = _candidates(rows, search, work)
         distance = F.col("score").cast("int").alias("distance")
         links = candidates.links().select("left_id", "right_id", distance)
-        return stored(candidates.copies.toDF("doc_id", "representative_id")), stored(links)
+        return stored(candidates.copies), stored(links)
 
 
 def _usable(rows: DataFrame, id_column: str, fingerprint_column: str, work: str) -> DataFrame:
@@ -153,15 +153,16 @@ def _usable(rows: DataFrame, id_column: str, fingerprint_column: str, work: str)
 def _candidates(rows: DataFrame, search: HammingSearch, work: str) -> Candidates:
     # The fingerprint with the most copies is likely the one that its neighbours were edited from.
     distinct = rows.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("node"), (-F.count("*")).alias("oddness")
+        F.min("doc_id").alias("representative_id"), (-F.count("*")).alias("oddness")
     )
-    distinct = stored(distinct, work)
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), work)
     signature = F.explode(search.table_keys(F.col("fingerprint"))).alias("signature")
     signatures = distinct.select(signature, "node", F.lit(BITS // 8).alias("bytes"), "oddness")
+    values = distinct.select("node", "representative_id", F.unhex("fingerprint"))
     return Candidates(
-        copies=rows.join(distinct, "fingerprint").select("doc_id", "node"),
+        copies=rows.join(distinct, "fingerprint").select("doc_id", "representative_id"),
         members=neighbourhoods(signatures, work, search.block_bytes),
-        values=distinct.select("node", F.unhex("fingerprint").alias("value")),
+        values=values.toDF("node", "doc_id", "value"),
         compare=search.distances,
         work=work,
         block_bytes=search.block_bytes,

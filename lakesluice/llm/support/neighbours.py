@@ -52,8 +52,9 @@ def _blocks(size: Column, block_bytes: int) -> Column:
 class Candidates:
     """Items that may be linked.
 
-    ``copies`` gives each ``doc_id`` the ``node`` that stands for all documents with its value,
-    ``members`` are the ``neighbourhoods`` of those nodes, and ``values`` has each one's ``value``.
+    ``copies`` gives each ``doc_id`` the ``representative_id`` of all documents with its value.
+    ``values`` has the ``value`` and ``doc_id`` of representatives, each under a ``node`` number of
+    its own, so that an id with many values is spread too. ``members`` are their ``neighbourhoods``.
     """
 
     copies: DataFrame
@@ -85,21 +86,21 @@ class Candidates:
         stars = self._stars(self.members.withColumns({"probes": probes, "probe_blocks": F.lit(1)}))
         crowded = self.members.where("blocks > 1 AND node != anchor")
         if not crowded.isEmpty():
-            crowded = crowded.join(stars, ["anchor", "node"], "left")
+            crowded = crowded.join(stars.drop("doc_id"), ["anchor", "node"], "left")
             crowded = stored(crowded.withColumn("probes", F.col("least").isNull()), self.work)
             probe_blocks = _blocks(F.col("bytes"), self.block_bytes).alias("probe_blocks")
             unsettled = stored(
                 crowded.where("probes").groupBy("anchor").agg(probe_blocks), self.work
             )
             stars = stars.union(self._stars(crowded.join(unsettled, "anchor")))
-        copies = self.copies.where("doc_id != node").select("doc_id", "node")
-        edges = stars.select("node", "least").union(stored(copies, self.work))
+        copies = self.copies.where("doc_id != representative_id")
+        edges = stars.select("doc_id", "least").union(stored(copies, self.work))
         return connected_components(edges, self.work)
 
     def _stars(self, members: DataFrame) -> DataFrame:
         compare = self.compare
         stars = self._tiles(members).applyInArrow(
-            lambda tile: _stars(tile, compare), "anchor long, node long, least long"
+            lambda tile: _stars(tile, compare), "anchor long, node long, doc_id long, least long"
         )
         return stored(stars, self.work)
 
@@ -115,6 +116,7 @@ class Candidates:
             "anchor",
             "tile",
             "node",
+            "doc_id",
             "value",
             (F.col("probes") & (F.expr("tile div blocks") == row)).alias("probes"),
             (F.col("tile") % width == column).alias("held"),
@@ -125,25 +127,25 @@ class Candidates:
 
 
 def _linked(tile: pa.Table, compare: Compare) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The probing node, held node and score of each link between different nodes of a tile."""
-    nodes, values = tile["node"].to_numpy(), tile["value"].to_pylist()
+    """The probing row, held row and score of each link between different rows of a tile."""
+    values = tile["value"].to_pylist()
     probing, held = (np.flatnonzero(tile[role].to_numpy()) for role in ("probes", "held"))
     scores = np.empty((len(probing), len(held)))
     if scores.size:
         scores = compare([values[i] for i in probing], [values[i] for i in held])
-    rows, columns = np.nonzero((scores >= 0) & (nodes[probing, None] != nodes[held]))
-    return nodes[probing[rows]], nodes[held[columns]], scores[rows, columns].astype(float)
+    rows, columns = np.nonzero((scores >= 0) & (probing[:, None] != held))
+    return probing[rows], held[columns], scores[rows, columns].astype(float)
 
 
 def _links(tile: pa.Table, compare: Compare) -> pa.Table:
-    left, right, score = _linked(tile, compare)
+    *ends, score = _linked(tile, compare)
+    left, right = (tile["doc_id"].to_numpy()[rows] for rows in ends)
     return pa.table({"left_id": left, "right_id": right, "score": score}).filter(left < right)
 
 
 def _stars(tile: pa.Table, compare: Compare) -> pa.Table:
+    tile = tile.sort_by("doc_id")
     left, right, _ = _linked(tile, compare)
-    nodes = np.unique(tile["node"].to_numpy())
-    least = least_reachable(len(nodes), nodes.searchsorted(left), nodes.searchsorted(right))
-    linked = np.bincount(least)[least] > 1
-    anchor = np.full(linked.sum(), tile["anchor"][0].as_py())
-    return pa.table({"anchor": anchor, "node": nodes[linked], "least": nodes[least[linked]]})
+    least = least_reachable(len(tile), left, right)
+    members, is_linked = tile.select(["anchor", "node", "doc_id"]), np.bincount(least)[least] > 1
+    return members.append_column("least", tile["doc_id"].take(least)).filter(is_linked)

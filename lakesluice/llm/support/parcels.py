@@ -26,6 +26,12 @@ def count_buckets(texts: DataFrame, bucket_bytes: int) -> int:
     )
 
 
+def in_homes(rows: DataFrame, buckets: int) -> DataFrame:
+    """Deal rows into their home ``bucket``, evenly, since no two have the same ``row_id``."""
+    home = F.pmod(F.xxhash64("row_id"), F.lit(buckets)).cast("int")
+    return rows.withColumn("bucket", home).repartition("bucket")
+
+
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
     """One parcel for each bucket. Bytes are stored plane by plane, which compresses far better."""
     order = np.argsort(buckets, kind="stable")

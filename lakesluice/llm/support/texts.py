@@ -28,11 +28,6 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
     )
 
 
-def has_repeated_ids(rows: DataFrame) -> bool:
-    """Whether two rows share a ``doc_id``, null included. Only that column is read."""
-    return not rows.groupBy("doc_id").count().where("count > 1").isEmpty()
-
-
 def other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The columns of ``rows`` that none of the lower-case ``names`` would clash with."""
     return [named(name) for name in rows.columns if name.lower() not in names]

@@ -99,14 +99,23 @@ def test_the_threshold_itself_links_and_odd_ids_and_long_texts_are_defined(spark
     assert_matches(spark, rows, STRICT)
 
 
-def test_a_much_repeated_row_is_compared_only_once(spark):
+@pytest.mark.parametrize("others", ["{text}", "{text}{blanks}", "unrelated text {n}"])
+def test_a_much_repeated_id_brings_only_one_set_to_a_tile(spark, others):
     class Watched(JaccardJoin):
         def similarities(self, probing, held):
             assert len(held) <= 2
             return JaccardJoin.similarities(self, probing, held)
 
     text = " ".join(f"w{i}" for i in range(60))
-    assert_matches(spark, [(1, f"{text} more"), *[(2, text)] * 300], Watched())
+    same_id = [(2, others.format(text=text, blanks=" " * n, n=n)) for n in range(300)]
+    assert_matches(spark, [(1, f"{text} more"), (2, text), *same_id], Watched())
+
+
+def test_much_repeated_rows_fill_no_bucket(spark, home_sizes):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"{text} more"), (2, "other"), *[(2, text), (None, text), (None, None)] * 200]
+    assert_matches(spark, rows, STRICT)
+    assert max(home_sizes) <= len(set(rows))
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -60,6 +60,13 @@ def test_odd_rows_long_texts_and_a_hot_passage(spark):
     assert_matches(spark, rows, 50, bucket_bytes=60_000)
 
 
+def test_much_repeated_rows_fill_no_bucket(spark, home_sizes):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"{text} more"), (2, "other"), *[(2, text), (None, text), (None, None)] * 200]
+    assert_matches(spark, rows, 50)
+    assert max(home_sizes) <= len(set(rows))
+
+
 @pytest.mark.parametrize("window", [1, 11])
 def test_texts_of_two_different_words(spark, window):
     rng = random.Random(window)

@@ -85,5 +85,20 @@ def test_the_tables_find_everything_within_the_radius(spark, search):
     ]
 
 
+def test_an_id_with_many_fingerprints_brings_only_the_near_one_to_a_tile(spark):
+    class Watched(HammingSearch):
+        def distances(self, probing, held):
+            assert len(held) <= 2
+            return HammingSearch.distances(self, probing, held)
+
+    rng = random.Random(4)
+    values = [rng.getrandbits(128) for _ in range(300)]
+    rows = [(1, values[0] ^ 1), *((2, value) for value in values), (3, values[-1] ^ 1), (4, 0)]
+    table = spark.createDataFrame(
+        [(doc_id, f"{value:032x}") for doc_id, value in rows], "doc_id long, fingerprint string"
+    )
+    assert dict(near_fingerprint_classes(table, Watched()).collect()) == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_no_rows(spark):
     assert near_fingerprint_classes(add_fingerprint(documents(spark, []))).collect() == []
