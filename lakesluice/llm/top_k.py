@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakesluice.functions.columns import named
 from lakesluice.llm.support.tables import stored
+from lakesluice.storage import passing_folder
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _HITS = "query_id long, vec_id long, score long"
@@ -56,9 +57,22 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    points, asked = (stored(_usable(rows, id_column, vector_column)) for rows in (vectors, queries))
-    shards = max(1, math.ceil(points.count() / shard_rows))
-    blocks = max(1, math.ceil(asked.count() / block_rows))
+    with passing_folder(vectors.sparkSession, "top-k") as work:
+        points = stored(_usable(vectors, id_column, vector_column), work)
+        asked = stored(_usable(queries, id_column, vector_column), work)
+        shards = max(1, math.ceil(points.count() / shard_rows))
+        blocks = max(1, math.ceil(asked.count() / block_rows))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = _hits(points, asked, shards, blocks, k, leaf_rows, work).select(
+            "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+        )
+        return stored(ranked.where(F.col("rank") <= k))
+
+
+def _hits(
+    points: DataFrame, asked: DataFrame, shards: int, blocks: int, k: int, leaf_rows: int, work: str
+) -> DataFrame:
+    """Each query's best ``k`` in its own shard, and those of the other shards that match them."""
     own_shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
 
     def search(visits: DataFrame, blocks: int) -> DataFrame:
@@ -70,7 +84,7 @@ def top_inner_products(
     first_visits = asked.withColumns({"floor": F.lit(_LOWEST), "shard": own_shard})
     hits = search(first_visits, math.ceil(blocks / shards))
     if shards > 1:
-        hits = stored(hits)
+        hits = stored(hits, work)
         floors = hits.groupBy(F.col("query_id").alias("id")).agg(
             F.when(F.count("*") == k, F.min("score")).alias("floor")
         )
@@ -81,11 +95,7 @@ def top_inner_products(
             .where(F.col("shard") != own_shard)
         )
         hits = hits.unionByName(search(later_visits, blocks))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
-    )
-    return ranked.where(F.col("rank") <= k)
+    return hits
 
 
 def _each_below(count: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesluice.llm import top_k
 from lakesluice.llm.top_k import quantise, top_inner_products
+from lakesluice.storage import Location, new_work_folder
 
 
 def brute_force(vectors, query_ids, k):
@@ -50,6 +51,13 @@ def test_no_rows_and_a_lone_vector(spark):
     assert search(spark, [(0, [1])], 1, 5) == []
 
 
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    shared = Location(spark, new_work_folder(spark, "any")).parent
+    before = len(shared.visible_entries())
+    assert len(search(spark, [(i, [i]) for i in range(9)], 3, 2, shard_rows=3)) == 6
+    assert len(shared.visible_entries()) == before + 1
+
+
 def test_quantising_rounds_down_and_nulls_what_is_not_finite(spark):
     vector = [0.5, -0.001, None, float("nan"), float("-inf")]
     rows = spark.createDataFrame([(vector,)], "v array<float>")
