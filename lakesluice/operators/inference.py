@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException, IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ from lakesluice.functions import samples
 from lakesluice.functions.json_text import outline, outline_fields
 from lakesluice.operators.folders import DATE_FOLDERS
 from lakesluice.operators.records import explode_objects
+from lakesluice.operators.running import running_count, with_running
+from lakesluice.storage import new_work_folder
 
 # The helper travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(samples)
@@ -69,10 +71,21 @@ def describe_samples(sample_table: DataFrame) -> DataFrame:
     return sample_table.select("sample_name", fields).select("sample_name", position, "field.*")
 
 
-def describe_stream(records: DataFrame) -> DataFrame:
+def describe_stream(records: DataFrame, work_path: str | None = None) -> DataFrame:
     """The schema that covers every JSON object in ``records``: one row per top-level field.
 
     ``example`` is a JSON value that gives the field's ``data_type`` when put in a sample record.
+    Producers that use ids as names make any number of fields, so those are numbered by many tasks.
+    The result reads from a table at ``work_path``, by default a new one in the shared folder.
+    """
+    work_path = work_path or new_work_folder(records.sparkSession, "fields")
+    fields = _stream_fields(records)
+    numbered = with_running(fields, [], ["field_name"], work_path, position=running_count())
+    return numbered.select(F.col("position").cast("int"), *fields.columns)
+
+
+def _stream_fields(records: DataFrame) -> DataFrame:
+    """The ``field_name``, ``data_type`` and ``example`` of each top-level field, in no order.
 
     Spark first reduces the stream to the distinct outlines of each field. Each task then merges
     its share of those, which leaves at most one example per field and task for the last step.
@@ -102,16 +115,13 @@ def describe_stream(records: DataFrame) -> DataFrame:
         .select(F.col("key").alias("field_name"), as_json.alias("example"))
         .distinct()
     )
-    fields = (
+    return (
         outlines.mapInPandas(merge_within_task, "field_name string, example string")
         .groupBy("field_name")
         .agg(F.collect_list("example").alias("examples"))
         .select("field_name", F.inline(F.array(describe("examples"))))
         .where(F.col("data_type").isNotNull())
     )
-    # By now there is one row per field of the schema, so one task can number them.
-    position = F.row_number().over(Window.orderBy("field_name"))
-    return fields.select(position.alias("position"), "*")
 
 
 def sample_for_stream(records: DataFrame) -> DataFrame:
@@ -121,14 +131,14 @@ def sample_for_stream(records: DataFrame) -> DataFrame:
     after the job settings that take them.
     """
     quoted_name = F.regexp_extract(F.to_json(F.array("field_name")), r"(?s)\A\[(.*)\]\z", 1)
-    entry = F.struct("position", F.concat(quoted_name, F.lit(": "), "example").alias("entry"))
+    entry = F.struct("field_name", F.concat(quoted_name, F.lit(": "), "example").alias("entry"))
     entries = F.sort_array(F.collect_list(entry))["entry"]
 
     name, prefix = F.lower("field_name"), F.lit(_FOLDER_PREFIX)
     clashes = name.rlike(rf"\A({_FOLDER_PREFIX})*({'|'.join(DATE_FOLDERS)})\z")
     needed = F.coalesce(F.max(F.when(clashes, F.regexp_count(name, prefix) + 1)), F.lit(0))
     folders = (F.concat(F.repeat(prefix, needed), F.lit(folder)) for folder in DATE_FOLDERS)
-    return describe_stream(records).agg(
+    return _stream_fields(records).agg(
         F.count("*").alias("fields"),
         F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")).alias("record_sample"),
         F.concat_ws(",", *folders).alias("date_folders"),

@@ -18,6 +18,8 @@ from lakesluice.storage import cached, materialize, passing_folder
 from lakesluice.streaming.job import StreamJob, position_of
 
 _REQUEST, _DOCUMENT = "request", "document"
+# The turns within one instant, so that a document counts at both ends of its time.
+_COMING, _ASKED, _EXPIRING = range(3)
 
 
 def find_stale_requests(
@@ -31,20 +33,25 @@ def find_stale_requests(
     Instead, time is cut into periods as long as the horizon, and each document appears twice: when
     it comes into force, and one period later, when it expires. The documents in force for a
     request are those that came earlier in its period, or expire later in it. Two running maxima
-    find the newest, in time proportional to the rows.
+    find the newest, in time proportional to the rows, and each input is read once.
     """
     arrival, version = F.col("arrival_ts"), F.col("documentversion")
+    expires = F.col("turn") == _EXPIRING
 
-    def timeline(rows: DataFrame, moment: Column, turn: int, *values: Column | str) -> DataFrame:
+    def timeline(rows: DataFrame, turns: list[int], *values: Column | str) -> DataFrame:
+        moment = F.when(expires, shifted(arrival, horizon)).otherwise(arrival)
         period = period_start(moment, horizon).alias("period")
         offset = period_offset(moment, horizon).alias("offset")
-        return rows.select("skuid", period, offset, F.lit(turn).alias("turn"), *values)
-
-    # The turn settles ties, so that a document counts at both ends of its time.
-    coming = timeline(documents, arrival, 0, version.alias("coming"))
-    asked = timeline(requests, arrival, 1, version.alias("served_version"), *ROW_ID)
-    expiring = timeline(documents, shifted(arrival, horizon), 2, version.alias("expiring"))
-    changes = coming.unionByName(expiring, allowMissingColumns=True)
+        rows = rows.withColumn("turn", F.explode(F.lit(turns)))
+        return rows.select("skuid", period, offset, "turn", *values)
+
+    asked = timeline(requests, [_ASKED], version.alias("served_version"), *ROW_ID)
+    changes = timeline(
+        documents,
+        [_COMING, _EXPIRING],
+        F.when(~expires, version).alias("coming"),
+        F.when(expires, version).alias("expiring"),
+    )
     in_force = with_running(
         asked.unionByName(changes, allowMissingColumns=True).distinct(),
         ["skuid", "period"],

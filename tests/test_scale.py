@@ -1,5 +1,6 @@
 """What keeps the jobs fast on large, skewed data: plan shapes, and the spread of hot keys."""
 
+import json
 import re
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesluice import Conversion
 from lakesluice.operators.folders import gather_by_folder
+from lakesluice.operators.inference import describe_stream
 from lakesluice.operators.running import running_count, running_max, with_running
 from lakesluice.operators.shards import order_by_key, shard_ancestors, shard_generations
 from lakesluice.plans import parsing, reports
@@ -18,6 +20,7 @@ from lakesluice.streaming.staleness import find_stale_requests
 from tests.support import (
     assert_rows,
     data_files,
+    numbered,
     plan_of,
     record,
     records_frame,
@@ -112,8 +115,16 @@ def test_running_totals_equal_a_plain_window_and_split_a_hot_key(spark, out, sma
     assert largest_slice(spark, out) < 0.12
 
 
-def test_one_product_at_one_instant_is_checked_without_pairs(spark, out, small_partitions):
-    versions = spark.range(50_000).selectExpr(
+def test_ids_used_as_field_names_are_numbered_by_many_tasks(spark, out, small_partitions):
+    names = sorted(f"user{n}" for n in range(3_000))
+    records = records_frame(spark, numbered([json.dumps({name: 0}) for name in names]))
+    fields = describe_stream(records, out)
+    assert values_of(fields, "position", "field_name") == list(enumerate(names, 1))
+    assert largest_slice(spark, out) < 0.25
+
+
+def versions_of_one_product(spark, count: int):
+    return spark.range(count).selectExpr(
         "'s' AS shard_id",
         "id AS sequence_number",
         "0 AS element_index",
@@ -121,6 +132,23 @@ def test_one_product_at_one_instant_is_checked_without_pairs(spark, out, small_p
         "id AS documentversion",
         "TIMESTAMP '2024-03-01 12:00:00Z' AS arrival_ts",
     )
+
+
+def test_the_documents_are_read_only_once(spark, out):
+    versions, rows_read = versions_of_one_product(spark, 10), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents = versions.mapInArrow(counted, versions.schema)
+    assert find_stale_requests(versions, documents, out).count() == 9
+    assert rows_read.value == 10
+
+
+def test_one_product_at_one_instant_is_checked_without_pairs(spark, out, small_partitions):
+    versions = versions_of_one_product(spark, 50_000)
     stale = find_stale_requests(versions, versions, out)
     assert values_of(stale.groupBy("newest_version").count(), "newest_version", "count") == [
         (49_999, 49_999)
