@@ -6,10 +6,14 @@ not, with a weight. The more two texts have in common, the fewer bits of the out
 Cut into ``blocks`` blocks, two fingerprints within ``radius`` bits agree on at least
 ``blocks - radius`` whole blocks. There is one table for each way to put that many blocks first, so
 the two meet under the same key in some table.
+
+A wide radius needs many tables, so they are never written out. Tables whose keys begin with the
+same block share one shuffled copy of a fingerprint, and tasks sort by the other blocks themselves.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lakesluice.functions.columns import named
 from lakesluice.llm.support.arrays import owners
+from lakesluice.llm.support.components import least_reachable
 from lakesluice.llm.support.neighbours import BLOCK_BYTES, Candidates, neighbourhoods
 from lakesluice.llm.support.tables import stored
 from lakesluice.llm.support.texts import annotate
@@ -30,6 +35,10 @@ BITS = 128
 _DIGITS = BITS // 4
 # For each byte value, +1 or -1 for each of its bits.
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
+_ROW_BYTES = 64
+# Comparing so many fingerprints with each other is faster than sorting them by a further block.
+_FEW_ROWS = 4_096
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def add_fingerprint(
@@ -81,32 +90,84 @@ def likeness(left: Column, right: Column) -> Column:
 class HammingSearch:
     """Fingerprints link if they differ in at most ``radius`` bits.
 
+    Texts whose weighted words have cosine ``c`` differ in ``128 * acos(c) / pi`` bits on average.
+    The default radius is for near copies with a cosine of 0.97 or more, as when one word in fifty
+    is replaced: their mean of up to 10 bits, and two standard deviations of 3.
+
     The other settings change only the cost. More ``blocks`` give more tables, but longer keys that
-    fewer strangers share: the default has 28 tables with keys of 32 bits.
+    fewer strangers share: the default has 153 tables with keys of about 14 bits.
     """
 
-    radius: int = 6
-    blocks: int = 8
+    radius: int = 16
+    blocks: int = 18
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
         if not 0 <= self.radius < self.blocks <= _DIGITS:
             raise ValueError(f"needs 0 <= radius < blocks <= {_DIGITS}")
 
-    def table_keys(self, fingerprint: Column) -> Column:
-        cuts = [_DIGITS * i // self.blocks for i in range(self.blocks + 1)]
-        blocks = [F.substring(fingerprint, start + 1, end - start) for start, end in pairwise(cuts)]
-        tables = enumerate(combinations(blocks, self.blocks - self.radius))
-        return F.array(*(F.xxhash64(F.lit(table), *leading) for table, leading in tables))
+    def leading_keys(self, bits: Column) -> Column:
+        """From binary digits, a key for each block that can be the first on which two agree."""
+        leading = self._spans()[: self.radius + 1]
+        blocks = (F.substring(bits, start + 1, end - start) for start, end in leading)
+        return F.array(*map(F.xxhash64, blocks))
 
     def distances(self, probing: list[bytes], held: list[bytes]) -> np.ndarray:
-        left, right = (
-            np.frombuffer(b"".join(side), np.uint64).reshape(len(side), -1).T
-            for side in (probing, held)
-        )
-        differing = sum(np.bitwise_count(a[:, None] ^ b) for a, b in zip(left, right))
+        differing = _differing(_halves(probing), _halves(held))
         return np.where(differing <= self.radius, differing.astype(np.int16), -1)
 
+    def linked_groups(self, values: list[bytes], lead: int) -> np.ndarray:
+        """For each value, the first that it reaches in the tables led by block ``lead``."""
+        halves, least = _halves(values), np.arange(len(values))
+        for rows in self._buckets(halves, np.arange(len(values)), lead, 1):
+            for left, right in self._spanning_links(halves, rows):
+                left, right = least[left], least[right]
+                if (apart := left != right).any():
+                    least = least_reachable(len(least), left[apart], right[apart])[least]
+        return least
+
+    def _spans(self) -> list[tuple[int, int]]:
+        return list(pairwise(BITS * i // self.blocks for i in range(self.blocks + 1)))
+
+    def _buckets(
+        self, halves: np.ndarray, rows: np.ndarray, last: int, agreed: int
+    ) -> Iterator[np.ndarray]:
+        """Split rows that share ``agreed`` blocks up to block ``last`` by the rest of each key."""
+        if len(rows) <= _FEW_ROWS or agreed == self.blocks - self.radius:
+            yield rows
+            return
+        for block in range(last + 1, self.radius + agreed + 1):
+            start, end = self._spans()[block]
+            mask = ((1 << BITS - start) - (1 << BITS - end)).to_bytes(BITS // 8)
+            keys = np.bitwise_xor(*(halves.take(rows, axis=1) & _halves([mask])))
+            order = np.argsort(keys, kind="stable")
+            for bucket in np.split(rows[order], np.flatnonzero(np.diff(keys[order])) + 1):
+                if len(bucket) > 1:
+                    yield from self._buckets(halves, bucket, block, agreed + 1)
+
+    def _spanning_links(
+        self, halves: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The links among rows, but for those between two rows that both link to the first."""
+        held = halves.take(rows, axis=1)
+        is_near = _differing(held[:, :1], held)[0] <= self.radius
+        settled, probing = rows[is_near], rows[~is_near]
+        yield settled, np.full_like(settled, rows[0])
+        rows = np.concatenate([probing, settled])
+        held, step = halves.take(rows, axis=1), max(1, _PAIRS_AT_ONCE // len(rows))
+        for at in range(0, len(probing), step):
+            near = _differing(held[:, at : at + step], held[:, at:]) <= self.radius
+            left, right = np.divmod(np.flatnonzero(near), near.shape[1])
+            yield rows[at + left], rows[at + right]
+
+
+def _halves(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), np.uint64).reshape(len(values), -1).T.copy()
+
+
+def _differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.add(*(np.bitwise_count(a[:, None] ^ b) for a, b in zip(left, right)))
+
 
 def near_fingerprint_classes(
     fingerprints: DataFrame,
@@ -156,8 +217,7 @@ def _candidates(rows: DataFrame, search: HammingSearch, work: str) -> Candidates
         F.min("doc_id").alias("representative_id"), (-F.count("*")).alias("oddness")
     )
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), work)
-    signature = F.explode(search.table_keys(F.col("fingerprint"))).alias("signature")
-    signatures = distinct.select(signature, "node", F.lit(BITS // 8).alias("bytes"), "oddness")
+    signatures = _signatures(distinct, search, work).withColumn("bytes", F.lit(BITS // 8))
     values = distinct.select("node", "representative_id", F.unhex("fingerprint"))
     return Candidates(
         copies=rows.join(distinct, "fingerprint").select("doc_id", "representative_id"),
@@ -167,3 +227,40 @@ def _candidates(rows: DataFrame, search: HammingSearch, work: str) -> Candidates
         work=work,
         block_bytes=search.block_bytes,
     )
+
+
+def _signatures(distinct: DataFrame, search: HammingSearch, work: str) -> DataFrame:
+    """Rows of (signature, node, oddness), in which any two linked nodes share a signature.
+
+    Many strangers share a short key, so a signature is not the key but a linked group under it.
+    """
+
+    def sign(key: tuple, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("oddness", "ascending"), ("node", "ascending")])
+        least = search.linked_groups(tile["value"].to_pylist(), key[0].as_py())
+        members, is_linked = tile.select(["node", "oddness"]), np.bincount(least)[least] > 1
+        return members.add_column(0, "signature", tile["node"].take(least)).filter(is_linked)
+
+    tiles = _table_tiles(distinct, search, work)
+    signed = tiles.applyInArrow(sign, "signature long, node long, oddness long")
+    return stored(signed.distinct(), work)
+
+
+def _table_tiles(distinct: DataFrame, search: HammingSearch, work: str):
+    """The holders of each leading key. A crowded key is cut into parts that meet in pairs."""
+    parts = (F.substring("fingerprint", at + 1, 8) for at in range(0, _DIGITS, 8))
+    bits = F.concat(*(F.lpad(F.conv(part, 16, 2), 32, "0") for part in parts))
+    rows = distinct.withColumns({"value": F.unhex("fingerprint"), "bits": bits})
+    keys = F.posexplode(search.leading_keys(F.col("bits"))).alias("lead", "key")
+    keyed = rows.select(keys, "node", "oddness", "value")
+    shared = stored(keyed.groupBy("lead", "key").count().where("count > 1"), work)
+
+    width = F.ceil(F.col("count") * _ROW_BYTES / search.block_bytes)
+    own = F.pmod(F.xxhash64("node"), width)
+    placed = keyed.join(shared, ["lead", "key"])
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), width - 1)))
+    tile = F.least(own, "other") * width + F.greatest(own, "other")
+    placed = placed.select(*keyed.columns, tile.alias("tile"))
+    # Tiles are much work for their size, so adaptive execution must not pack them together.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "lead", "key", "tile").groupBy("lead", "key", "tile")

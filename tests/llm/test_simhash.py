@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from lakesluice.llm import simhash
 from lakesluice.llm.simhash import (
     HammingSearch,
     add_fingerprint,
@@ -14,7 +15,7 @@ from lakesluice.llm.simhash import (
     near_fingerprint_classes,
     near_fingerprint_links,
 )
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose, words_of
 from tests.llm.graphs import least_ids
 
 
@@ -85,6 +86,43 @@ def test_the_tables_find_everything_within_the_radius(spark, search):
     ]
 
 
+def test_lightly_edited_texts_share_the_class_of_their_originals(spark):
+    rng, rows = random.Random(5), []
+    for i in range(100):
+        # Made-up texts, and copies in which one word in fifty is replaced for the test.
+        words = made_up_words(rng, 300)
+        rows.append((i, " ".join(words)))
+        for at, word in zip(rng.sample(range(300), 6), made_up_words(rng, 6)):
+            words[at] = word
+        rows.append((100 + i, " ".join(words)))
+    classes = dict(near_fingerprint_classes(add_fingerprint(documents(spark, rows))).collect())
+    assert all(classes[i] == i for i in range(100))
+    assert sum(classes[100 + i] == i for i in range(100)) >= 95
+
+
+@pytest.mark.parametrize("search", [HammingSearch(), HammingSearch(5, 8)])
+def test_each_table_finds_the_pair_that_agrees_only_on_its_key(monkeypatch, search):
+    monkeypatch.setattr(simhash, "_FEW_ROWS", 1)
+    rng, blocks = random.Random(6), range(search.blocks)
+    for key in combinations(blocks, search.blocks - search.radius):
+        value = rng.getrandbits(128)
+        flips = sum(1 << 127 - 128 * i // search.blocks for i in blocks if i not in key)
+        values = [v.to_bytes(16) for v in (rng.getrandbits(128), value, value ^ flips)]
+        assert search.linked_groups(values, key[0]).tolist() == [0, 1, 1]
+
+
+def test_the_parts_of_a_crowded_key_all_meet(spark):
+    rng = random.Random(7)
+    # All agree on the first of three blocks, and each pair on no other.
+    values = [rng.getrandbits(80) for _ in range(100)]
+    values += [value ^ (1 << 60 | 1) for value in values]
+    table = spark.createDataFrame(
+        [(i, f"{value:032x}") for i, value in enumerate(values)], "doc_id long, fingerprint string"
+    )
+    classes = near_fingerprint_classes(table, HammingSearch(2, 3, block_bytes=4_096))
+    assert dict(classes.collect()) == {i: i % 100 for i in range(200)}
+
+
 def test_an_id_with_many_fingerprints_brings_only_the_near_one_to_a_tile(spark):
     class Watched(HammingSearch):
         def distances(self, probing, held):
