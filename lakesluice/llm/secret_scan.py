@@ -7,7 +7,9 @@ dictionary of common identifiers. Novel strings in a sensitive place are reporte
 everything of a few well-known shapes, however it compresses.
 """
 
+import math
 import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -40,6 +42,7 @@ _SENSITIVE = (
     r"|cookie|session|private)|://[^ /:@]+:|gh[pousr]_|xox[abprs]-|[sr]k[_-]live|AIza|eyJ"
 )
 _CANDIDATE = r"[A-Za-z0-9+/_~!$%^*-]{12,}(?:\.[A-Za-z0-9+/_-]{6,})*={0,2}"
+_BEFORE_VALUE = r"""(?i:[:=]|bearer|basic)[\s"'`]*"""
 _ANY_LEAD = "|".join([*(pattern for pattern, _ in _SHAPES.values()), _SENSITIVE])
 
 # Words that identifiers, settings and placeholders near credentials are commonly made of.
@@ -56,6 +59,12 @@ COMMON_IDENTIFIERS = tuple(
     settings signature storage store string test timeout token type undefined update user username
     validate validation value variable version with your""".split()
 )
+# Roughly how many of a thousand letters are a, b, c and so on, in western European languages.
+_LETTER_COUNTS = "85 16 34 44 140 14 17 30 70 4 7 46 27 75 63 22 5 66 69 71 42 11 11 3 9 4"
+_LETTER_ODDS = {
+    letter: math.log(26 * int(count) / 1_000)
+    for letter, count in zip(string.ascii_lowercase, _LETTER_COUNTS.split())
+}
 _FINDINGS = "array<struct<kind: string, start: int, end: int, value_start: int, novelty: double>>"
 
 
@@ -66,6 +75,10 @@ class SecretScan:
     A candidate is in a sensitive place if a telling word ends at most ``reach`` characters before
     it on its line, or begins it. It is reported from ``min_novelty`` bytes per character on,
     measured against ``context`` characters on either side and the ``identifiers``.
+
+    One made of ``identifiers`` and words of its own text is no secret. A rare word is as new to the
+    compressor as a key, so a string of plain letters must also either stand as a value, as after
+    ``:``, ``=`` or ``Bearer``, or have letters that are likelier by chance than in a language.
     """
 
     min_novelty: float = 0.75
@@ -163,9 +176,10 @@ class _Scanner:
         for lead in re.finditer(_SENSITIVE, text, re.ASCII):
             after = text[lead.end() : lead.end() + self.settings.reach].partition("\n")[0]
             sensitive[lead.start() : lead.end() + len(after) + 1] = True
+        wording = _Wording(text, self.settings.identifiers)
         for match in re.finditer(_CANDIDATE, text):
             start, end = match.span()
-            if sensitive[start] and not known[start:end].all() and not _is_wording(match[0]):
+            if sensitive[start] and not known[start:end].all() and not wording.explains(match):
                 if (novelty := self._novelty(text, start, end)) >= self.settings.min_novelty:
                     yield NOVEL, start, end, start, novelty
 
@@ -179,10 +193,42 @@ class _Scanner:
         return (len(with_value) - len(without)) / len(value)
 
 
-def _is_wording(candidate: str) -> bool:
-    """Plain words, alone or joined. A rare word is new to the compressor too, but is no key."""
-    parts = re.findall(r"[A-Za-z0-9]+", candidate)
-    return all(p.isalpha() and (p.islower() or p.isupper() or p.istitle()) for p in parts)
+class _Wording:
+    """Tells the plain words of one text, alone or joined, from keys that have only letters."""
+
+    def __init__(self, text: str, identifiers: Sequence[str]):
+        self.text, self.identifiers = text, identifiers
+
+    def explains(self, candidate: re.Match) -> bool:
+        parts = re.findall(r"[A-Za-z0-9]+", candidate[0])
+        if not all(p.isalpha() and (p.islower() or p.isupper() or p.istitle()) for p in parts):
+            return False
+        unknown = "".join(p for p in map(str.lower, parts) if not self._splits_into_words(p))
+        if not unknown:
+            return True
+        return sum(map(_LETTER_ODDS.get, unknown)) > 0 and candidate.start() not in self._values
+
+    @cached_property
+    def _values(self) -> set[int]:
+        return {match.end() for match in re.finditer(_BEFORE_VALUE, self.text, re.ASCII)}
+
+    @cached_property
+    def _words(self) -> set[str]:
+        # Without the candidates, since a key that is written twice must not pass for a word.
+        own = re.findall(r"[a-z]+", re.sub(_CANDIDATE, " ", self.text).lower())
+        return {*own, *map(str.lower, self.identifiers)}
+
+    @cached_property
+    def _lengths(self) -> set[int]:
+        # Words of one or two letters could be joined to spell any key.
+        return {len(word) for word in self._words if len(word) > 2}
+
+    def _splits_into_words(self, part: str) -> bool:
+        ends = {0}
+        for at in range(len(part)):
+            if at in ends:
+                ends.update(at + n for n in self._lengths if part[at : at + n] in self._words)
+        return len(part) in ends or part in self._words
 
 
 def _masked(text: str, findings: list[tuple], mask: str) -> str:
