@@ -43,6 +43,19 @@ _SENSITIVE = (
 )
 _CANDIDATE = r"[A-Za-z0-9+/_~!$%^*-]{12,}(?:\.[A-Za-z0-9+/_-]{6,})*={0,2}"
 _BEFORE_VALUE = r"""(?i:[:=]|bearer|basic)[\s"'`]*"""
+_REST_OF_LINE = re.compile(r"[^\n]*")
+_NEXT_LINE = re.compile(r"\s*[^\n]*")
+# A block that was cut off runs to the next block, or to the end of the text.
+_KEY_BLOCK = re.compile(
+    r"----[- ]BEGIN (?![\w ]*PUBLIC)(?=[\w ]*(?i:key))[\w ]*-{4,5}"
+    r"(.*?)(?=----[- ](?:END|BEGIN) |\Z)",
+    re.ASCII | re.DOTALL,
+)
+# Base64 whose line breaks may be spaces or escapes. A short piece counts only at the end of a line.
+_KEY_BODY = re.compile(
+    r"(?<!\\)[A-Za-z0-9+/=]{12,}"
+    r"(?:(?:\s|\\[rn])+(?:[A-Za-z0-9+/=]{12,}|[A-Za-z0-9+/=]+(?=[ \t]*(?:[\r\n]|\\[rn]|\Z))))*"
+)
 _ANY_LEAD = "|".join([*(pattern for pattern, _ in _SHAPES.values()), _SENSITIVE])
 
 # Words that identifiers, settings and placeholders near credentials are commonly made of.
@@ -72,8 +85,9 @@ _FINDINGS = "array<struct<kind: string, start: int, end: int, value_start: int,
 class SecretScan:
     """What counts as a secret.
 
-    A candidate is in a sensitive place if a telling word ends at most ``reach`` characters before
-    it on its line, or begins it. It is reported from ``min_novelty`` bytes per character on,
+    A sensitive place runs from a telling word to the end of its line, on to the next line after a
+    trailing ``:`` or ``=``, and through a BEGIN...END block of a key that is not public, whose body
+    is one candidate. A candidate there is reported from ``min_novelty`` bytes per character on,
     measured against ``context`` characters on either side and the ``identifiers``.
 
     One made of ``identifiers`` and words of its own text is no secret. A rare word is as new to the
@@ -82,7 +96,6 @@ class SecretScan:
     """
 
     min_novelty: float = 0.75
-    reach: int = 32
     context: int = 256
     identifiers: Sequence[str] = COMMON_IDENTIFIERS
 
@@ -167,22 +180,34 @@ class _Scanner:
                 yield row, text, findings
 
     def _findings(self, text: str) -> Iterator[tuple]:
-        known, sensitive = np.zeros(len(text), bool), np.zeros(len(text), bool)
+        known, sensitive = np.zeros(len(text), bool), _sensitive_lines(text)
         for kind, (pattern, least_length) in _SHAPES.items():
             for match in re.finditer(pattern, text, re.ASCII):
                 if len(match[1]) >= least_length:
                     known[match.start() : match.end()] = True
                     yield kind, *match.span(), match.start(1), self._novelty(text, *match.span(1))
-        for lead in re.finditer(_SENSITIVE, text, re.ASCII):
-            after = text[lead.end() : lead.end() + self.settings.reach].partition("\n")[0]
-            sensitive[lead.start() : lead.end() + len(after) + 1] = True
-        wording = _Wording(text, self.settings.identifiers)
-        for match in re.finditer(_CANDIDATE, text):
+        cuts = [0]
+        for block in _KEY_BLOCK.finditer(text):
+            sensitive[block.start(1) : block.end(1)] = True
+            for body in _KEY_BODY.finditer(text, *block.span(1)):
+                (start, end), novelty = body.span(), self._body_novelty(body)
+                if novelty >= self.settings.min_novelty and not known[start:end].all():
+                    cuts += [start, end]
+                    yield NOVEL, start, end, start, novelty
+        wording, candidate = _Wording(text, self.settings.identifiers), re.compile(_CANDIDATE)
+        gaps = zip(cuts[::2], [*cuts[1::2], len(text)])
+        for match in (match for gap in gaps for match in candidate.finditer(text, *gap)):
             start, end = match.span()
             if sensitive[start] and not known[start:end].all() and not wording.explains(match):
                 if (novelty := self._novelty(text, start, end)) >= self.settings.min_novelty:
                     yield NOVEL, start, end, start, novelty
 
+    def _body_novelty(self, body: re.Match) -> float:
+        """That of its most novel line, each on its own: a key file can repeat parts of itself."""
+        before = body.string[max(0, body.start() - self.settings.context) : body.start()]
+        lines = (before + line for line in re.findall(r"[A-Za-z0-9+/=]{12,76}", body[0]))
+        return max(self._novelty(line, len(before), len(line)) for line in lines)
+
     def _novelty(self, text: str, start: int, end: int) -> float:
         value, width = text[start:end], self.settings.context
         # A key that is written twice must not explain itself.
@@ -193,6 +218,18 @@ class _Scanner:
         return (len(with_value) - len(without)) / len(value)
 
 
+def _sensitive_lines(text: str) -> np.ndarray:
+    sensitive, end = np.zeros(len(text), bool), 0
+    for lead in re.finditer(_SENSITIVE, text, re.ASCII):
+        if lead.end() > end:
+            line = _REST_OF_LINE.match(text, lead.end() - 1)
+            while line[0].rstrip().endswith((":", "=")):
+                line = _NEXT_LINE.match(text, line.end())
+            end = line.end()
+            sensitive[lead.start() : end] = True
+    return sensitive
+
+
 class _Wording:
     """Tells the plain words of one text, alone or joined, from keys that have only letters."""
 
