@@ -41,7 +41,8 @@ class Recipe:
     """The mix has ``share`` times the words of the corpus, and no source over ``max_epochs`` times.
 
     Blocks have ``block_words`` words, or fewer where the average source would otherwise get under
-    a thousand. A shard has ``shard_blocks`` blocks.
+    a thousand. A source whose target is under a block gets one short block of just that target.
+    A shard has ``shard_blocks`` blocks.
     """
 
     share: float = 1.5
@@ -148,7 +149,7 @@ class Mix:
 
     def _last_epoch(self) -> DataFrame:
         """Whether each row with words ``is_taken`` once more after its source's whole epochs."""
-        words, most = F.col("quota") * self.block_words, F.lit(self.recipe.max_epochs)
+        words, most = F.col("quota") * F.col("block_words"), F.lit(self.recipe.max_epochs)
         whole_epochs = F.least(most, F.call_function("div", words, F.nullifzero("source_size")))
         middle = whole_epochs * F.col("source_size") + F.col("offset") + F.shiftright("size", 1)
         return self._placed.where("size > 0").select(
@@ -176,10 +177,10 @@ class Mix:
 
     def _pieces(self) -> DataFrame:
         """Each row cut along the blocks, whose ``shard`` is null if they are not selected."""
-        start, end, words = F.col("start"), F.col("start") + F.col("size"), self.block_words
+        start, end, words = F.col("start"), F.col("start") + F.col("size"), F.col("block_words")
 
         def block_of(position: Column) -> Column:
-            return F.call_function("div", position, F.lit(words))
+            return F.call_function("div", position, words)
 
         blocks = F.sequence(block_of(start), block_of(F.greatest(start, end - 1)))
         low = F.greatest(start, F.col("block") * words)
@@ -249,7 +250,7 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _plan(sizes: dict[str | None, int], weights: Weights, recipe: Recipe) -> tuple[int, pa.Table]:
-    """The size of a block, and each source's target, quota and order of dealing."""
+    """The size of a block, and each source's own, its target, quota and order of dealing."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     shares = list(weights(names)) if callable(weights) else [weights.get(n, 0) for n in names]
     if len(shares) != len(names) or any(share < 0 for share in shares):
@@ -260,12 +261,18 @@ def _plan(sizes: dict[str | None, int], weights: Weights, recipe: Recipe) -> tup
     finest = int(sum(targets)) // (_LEAST_BLOCKS_PER_SOURCE * max(1, len(names)))
     block_words = max(1, min(recipe.block_words, finest))
     limits = [math.ceil(cap / block_words) for cap in caps]
-    quotas = sainte_lague(targets, round(sum(targets) / block_words), limits)
+    # A target under one block might win no seat, and a full block could be many times too much.
+    # Smaller blocks for all would let one tiny source cut the whole corpus into single words.
+    short = {i: math.ceil(target) for i, target in enumerate(targets) if 0 < target < block_words}
+    votes = [0 if i in short else target for i, target in enumerate(targets)]
+    seats = sainte_lague(votes, round(sum(votes) / block_words), limits)
+    quotas = [1 if i in short else won for i, won in enumerate(seats)]
 
     rng = random.Random(recipe.seed)
     whole_numbers = {
         "number": range(len(names)),
         "source_size": [sizes[name] for name in names],
+        "block_words": [short.get(i, block_words) for i in range(len(names))],
         "quota": quotas,
         "stride": [_coprime(quota, rng) for quota in quotas],
         "shift": [rng.randrange(max(1, quota)) for quota in quotas],

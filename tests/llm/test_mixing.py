@@ -97,6 +97,19 @@ def test_an_epoch_can_end_among_the_repeats_of_one_row(spark):
     assert Counter(chosen[0].values()) == {1: 500, 2: 500} and chosen[0] == chosen[1]
 
 
+def test_a_source_whose_target_is_under_a_block_gets_that_target(spark):
+    texts = [("w " * 2_000, "large")] * 300 + [("w " * 5, "light")] * 100 + [("w " * 7, "tiny")]
+    docs = spark.createDataFrame([(i, *row, None, None) for i, row in enumerate(texts)], _SCHEMA)
+    mix = mix_sources(docs, {"large": 30_100, "light": 1, "tiny": 1}, Recipe(shard_blocks=500))
+    taken = Counter()
+    for r in mix.taken().collect():
+        taken[r.source] += r.taken
+    assert mix.block_words == 300 and (taken["light"], taken["tiny"]) == (30, 14)
+    assert abs(taken.total() - 1.5 * 600_507) <= mix.block_words / 2
+    kept = Counter(r.source for r in mix.documents().collect())
+    assert (kept["light"], kept["tiny"]) == (6, 2)
+
+
 def test_no_rows_and_no_words(spark):
     empty = mix_sources(spark.createDataFrame([], _SCHEMA), _WEIGHTS)
     assert empty.taken().collect() == empty.documents().collect() == []
